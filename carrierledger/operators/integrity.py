@@ -228,7 +228,7 @@ def lines_of_recent_invoices(lines: DataFrame, invoices: DataFrame, as_of: str,
 
 
 # Reference SQL (DuckDB) written directly from the definitions above.
-_VALIDATED_LINES_CTE = """
+VALIDATED_LINES_CTE = """
 validated AS (
     SELECT l.*, m.recomputed_amount
     FROM invoice_lines l
@@ -271,11 +271,11 @@ LEFT JOIN (
 ) m ON m.invoice_line_id = l.invoice_line_id
 """
 
-FACT_INVOICE_AR_LINE_SQL = "WITH" + _VALIDATED_LINES_CTE + "\nSELECT * FROM fact_lines\n"
+FACT_INVOICE_AR_LINE_SQL = "WITH" + VALIDATED_LINES_CTE + "\nSELECT * FROM fact_lines\n"
 
 DISCREPANCY_REPORT_SQL = (
     "WITH"
-    + _VALIDATED_LINES_CTE
+    + VALIDATED_LINES_CTE
     + """
 SELECT p.partner_name, i.invoice_number,
        CAST(SUM(f.billed_amount) AS DECIMAL(28,6)) AS total_billed,

@@ -401,7 +401,7 @@ ORDER BY w.week_start
 """
 )
 
-_DAILY_OPEN_CTE = """
+DAILY_OPEN_CTE = """
 days AS (
     SELECT CAST(d AS DATE) AS d
     FROM generate_series(DATE '2024-12-31' - INTERVAL 6 MONTH, DATE '2024-12-31', INTERVAL 1 DAY) t(d)
@@ -417,7 +417,7 @@ daily_open AS (
 
 INVOICE_BALANCE_DAILY_SQL = (
     "WITH"
-    + _DAILY_OPEN_CTE
+    + DAILY_OPEN_CTE
     + """
 SELECT date_id, invoice_id, partner_id, due_date, CAST(open_amount AS DECIMAL(28,6)) AS open_amount
 FROM daily_open WHERE open_amount > 0
@@ -426,7 +426,7 @@ FROM daily_open WHERE open_amount > 0
 
 FACT_AR_POSITION_DAILY_SQL = (
     "WITH"
-    + _DAILY_OPEN_CTE
+    + DAILY_OPEN_CTE
     + """,
 aged AS (SELECT *, date_id - due_date AS age FROM daily_open WHERE open_amount > 0)
 SELECT a.date_id, a.partner_id,
@@ -444,7 +444,7 @@ GROUP BY a.date_id, a.partner_id, p.credit_limit_amt
 
 AR_POSITION_REFRESH_SQL = (
     "WITH"
-    + _DAILY_OPEN_CTE
+    + DAILY_OPEN_CTE
     + """,
 aged AS (SELECT *, date_id - due_date AS age FROM daily_open
          WHERE open_amount > 0 AND date_id = DATE '2024-12-31')

@@ -40,14 +40,14 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
-    """Read a Parquet dataset, check it against ``schema`` and project the declared columns.
+    """Read a Parquet dataset with its declared schema, after checking the files carry it.
 
-    The check only reads the file footers. The projection keeps the declared
-    order, so downstream column pruning still reaches the scan.
+    The check only reads the file footers. Reading with the explicit schema
+    keeps the declared column order and types, and column pruning still
+    reaches the scan.
     """
-    df = spark.read.parquet(path)
-    check_schema(df.schema, schema, name)
-    return df.select(*[f.name for f in schema.fields])
+    check_schema(spark.read.parquet(path).schema, schema, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
