@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrierledger.functions.columns import lit_date, month_index, month_start, months_in_range, ratio
+from carrierledger.functions.columns import (
+    lit_date,
+    month_index,
+    month_start,
+    months_in_range,
+    ratio,
+    relative_change,
+)
 from carrierledger.functions.enums import RECONCILIATION_STATUSES
 from carrierledger.operators import integrity, rating
 from carrierledger.sources.schemas import MONEY_SUM, UNITS_SUM
@@ -259,7 +266,52 @@ def invoice_preflight(
     )
 
 
+def usage_trend(cdr: DataFrame) -> DataFrame:
+    """Monthly units and rated revenue per partner and service, with the change on the previous month.
+
+    The change compares with the same group's calendar month immediately
+    before; it is NULL when that month has no usage, a value is NULL, or the
+    previous value is 0. Usage is summed per group and month on the map side;
+    the window then holds one row per month of one group.
+    """
+    monthly = (
+        cdr.filter(F.col("cdr_date").isNotNull())
+        .groupBy("partner_id", "service_type", month_start("cdr_date").alias("month"))
+        .agg(F.sum("total_units").alias("total_units"), F.sum("rated_amount").alias("rated_revenue"))
+    )
+    by_group = Window.partitionBy("partner_id", "service_type").orderBy("month")
+    follows = F.lag("month").over(by_group) == F.add_months(F.col("month"), -1)
+    prev_units = F.when(follows, F.lag("total_units").over(by_group))
+    prev_revenue = F.when(follows, F.lag("rated_revenue").over(by_group))
+    return monthly.select(
+        "partner_id",
+        "service_type",
+        "month",
+        F.col("total_units").cast(UNITS_SUM),
+        F.col("rated_revenue").cast(MONEY_SUM),
+        relative_change(F.col("total_units"), prev_units).alias("units_change"),
+        relative_change(F.col("rated_revenue"), prev_revenue).alias("revenue_change"),
+    )
+
+
 # Reference SQL (DuckDB).
+USAGE_TREND_SQL = """
+WITH m AS (
+    SELECT partner_id, service_type, CAST(date_trunc('month', cdr_date) AS DATE) AS month,
+           SUM(total_units) AS total_units, SUM(rated_amount) AS rated_revenue
+    FROM cdr_aggregates WHERE cdr_date IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT c.partner_id, c.service_type, c.month,
+       CAST(c.total_units AS DECIMAL(30,6)) AS total_units, CAST(c.rated_revenue AS DECIMAL(28,6)) AS rated_revenue,
+       CASE WHEN p.total_units <> 0 THEN CAST(c.total_units - p.total_units AS DOUBLE) / CAST(p.total_units AS DOUBLE)
+       END AS units_change,
+       CASE WHEN p.rated_revenue <> 0
+            THEN CAST(c.rated_revenue - p.rated_revenue AS DOUBLE) / CAST(p.rated_revenue AS DOUBLE) END AS revenue_change
+FROM m c LEFT JOIN m p
+  ON p.partner_id IS NOT DISTINCT FROM c.partner_id AND p.service_type IS NOT DISTINCT FROM c.service_type
+ AND p.month = c.month - INTERVAL 1 MONTH
+"""
+
 INVOICE_BASELINE_ANOMALY_SQL = """
 WITH monthly AS (
     SELECT partner_id, invoice_currency, CAST(date_trunc('month', billing_period_start) AS DATE) AS month,

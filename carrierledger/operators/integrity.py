@@ -291,52 +291,3 @@ HAVING SUM(f.validation_delta) IS NOT NULL AND SUM(f.validation_delta) <> 0
 ORDER BY ABS(SUM(f.validation_delta)) DESC
 """
 )
-
-REVALIDATE_LINES_SQL = """
-WITH stored AS (
-    SELECT l.invoice_line_id, l.invoice_id, l.billed_amount, m.recomputed_amount
-    FROM invoice_lines l
-    LEFT JOIN (
-        SELECT l2.invoice_line_id, SUM(c.rated_amount) AS recomputed_amount
-        FROM invoice_lines l2
-        JOIN invoices i ON i.invoice_id = l2.invoice_id
-        JOIN cdr_aggregates c
-          ON c.partner_id = i.partner_id AND c.service_type = l2.service_type
-         AND c.cdr_date BETWEEN l2.usage_start_date AND l2.usage_end_date
-        WHERE c.created_at < TIMESTAMP '2024-12-01 00:00:00'
-        GROUP BY l2.invoice_line_id
-    ) m ON m.invoice_line_id = l.invoice_line_id
-),
-stored_fact AS (
-    SELECT invoice_line_id, invoice_id, billed_amount,
-           CAST(recomputed_amount AS DECIMAL(18,6)) AS recomputed_amount,
-           CASE WHEN recomputed_amount IS NULL THEN 'NO_USAGE_MATCH'
-                WHEN ABS(billed_amount - recomputed_amount) < 0.01 THEN 'OK'
-                WHEN billed_amount < recomputed_amount THEN 'UNDER_BILLED'
-                WHEN billed_amount > recomputed_amount THEN 'OVER_BILLED'
-                ELSE 'NO_USAGE_MATCH' END AS validation_status,
-           CAST(billed_amount - COALESCE(recomputed_amount, 0) AS DECIMAL(18,6)) AS validation_delta
-    FROM stored
-),
-current_usage AS (
-    SELECT l2.invoice_line_id, SUM(c.rated_amount) AS new_amount
-    FROM invoice_lines l2
-    JOIN invoices i ON i.invoice_id = l2.invoice_id
-    JOIN cdr_aggregates c
-      ON c.partner_id = i.partner_id AND c.service_type = l2.service_type
-     AND c.cdr_date BETWEEN l2.usage_start_date AND l2.usage_end_date
-    GROUP BY l2.invoice_line_id
-)
-SELECT s.invoice_line_id, s.invoice_id, s.billed_amount,
-       CASE WHEN u.invoice_line_id IS NOT NULL THEN CAST(u.new_amount AS DECIMAL(18,6))
-            ELSE s.recomputed_amount END AS recomputed_amount,
-       CASE WHEN u.invoice_line_id IS NULL THEN s.validation_status
-            WHEN ABS(s.billed_amount - u.new_amount) < 0.01 THEN 'OK'
-            WHEN s.billed_amount < u.new_amount THEN 'UNDER_BILLED'
-            WHEN s.billed_amount > u.new_amount THEN 'OVER_BILLED'
-            ELSE 'NO_USAGE_MATCH' END AS validation_status,
-       CASE WHEN u.invoice_line_id IS NOT NULL THEN CAST(s.billed_amount - u.new_amount AS DECIMAL(18,6))
-            ELSE s.validation_delta END AS validation_delta
-FROM stored_fact s
-LEFT JOIN current_usage u ON u.invoice_line_id = s.invoice_line_id
-"""

@@ -27,6 +27,7 @@ from carrierledger.functions.columns import lit_date
 from carrierledger.plans import storage, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.tables import RawReader
+from carrierledger.streaming import usage as usage_stream
 
 AS_OF = "2024-12-31"
 
@@ -391,6 +392,28 @@ def revenue_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def usage_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed's arrival-day batches into a daily usage fact that starts empty."""
+    store = storage.new_run_folder(spark, "usage_daily_upsert")
+    fact, _ = workflows.upsert_usage_batches(spark, _raw(spark, data_dir).cdr_aggregates, store, 0, None)
+    return fact
+
+
+# Streams over the usage feed: the table's file is read as the stream's source.
+def usage_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = storage.new_run_folder(spark, "usage_daily_stream")
+    stream = usage_stream.read_usage_stream(spark, data_dir, "cdr_aggregates.parquet")
+    usage_stream.start_usage_daily(stream, f"{run}/checkpoint", f"{run}/changes").awaitTermination()
+    return usage_stream.current_usage_daily(spark, f"{run}/changes")
+
+
+def late_cdr_stream(spark: SparkSession, data_dir: str, late_hours: int = 48) -> DataFrame:
+    run = storage.new_run_folder(spark, "late_cdr_stream")
+    stream = usage_stream.read_usage_stream(spark, data_dir, "cdr_aggregates.parquet")
+    usage_stream.start_late_records(stream, f"{run}/checkpoint", f"{run}/alerts", late_hours).awaitTermination()
+    return usage_stream.emitted_late_records(spark, f"{run}/alerts")
+
+
 def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """An example question: invoiced, billed, discrepancy and rated usage by partner type, carriers and MVNOs."""
     return metrics.metric_query(
@@ -400,3 +423,7 @@ def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
         where={"partner_type": ["CARRIER", "MVNO"]},
         view="integrity",
     )
+
+
+def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assurance.usage_trend(_raw(spark, data_dir).cdr_aggregates)

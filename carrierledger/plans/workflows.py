@@ -181,3 +181,21 @@ def upsert_usage_batches(
         new_ledger = new_ledger.unionByName(read_table(spark, applied_path)).distinct()
     write_table(new_ledger, f"{store_root}/applied/v{new_version}")
     return read_table(spark, f"{store_root}/fact/v{new_version}", FACT_USAGE_DAILY), new_version
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) t"
+
+
+# Reference SQL (DuckDB): the row count of each published mart for the default as-of date.
+PUBLISH_MARTS_SQL = " UNION ALL ".join(
+    [
+        _count_sql("dim_partner", marts.DIM_PARTNER_SQL),
+        _count_sql("dim_time", marts.DIM_TIME_SQL),
+        _count_sql("fact_invoice_ar", marts.FACT_INVOICE_AR_SQL),
+        _count_sql("fact_invoice_ar_line", integrity.FACT_INVOICE_AR_LINE_SQL),
+        _count_sql("fact_usage_daily", marts.FACT_USAGE_DAILY_SQL),
+        _count_sql("fact_payment_ar", marts.FACT_PAYMENT_AR_SQL),
+        _count_sql("fact_ar_position_daily", receivables.FACT_AR_POSITION_DAILY_SQL),
+    ]
+)

@@ -35,3 +35,14 @@ def append_raw(spark: SparkSession, batch: DataFrame, name: str, stored_path: st
     """
     cast_to_declared(batch, name).write.mode("append").parquet(stored_path)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(stored_path)
+
+
+# Reference SQL (DuckDB): staging returns each raw table unchanged.
+STAGE_PARTNERS_SQL = "SELECT * FROM partners"
+STAGE_CDR_AGGREGATES_SQL = "SELECT * FROM cdr_aggregates"
+STAGE_INVOICES_SQL = "SELECT * FROM invoices"
+STAGE_INVOICE_LINES_SQL = "SELECT * FROM invoice_lines"
+STAGE_PAYMENTS_SQL = "SELECT * FROM payments"
+STAGE_DISPUTES_SQL = "SELECT * FROM disputes"
+STAGE_RATE_CARDS_SQL = "SELECT * FROM rate_cards"
+STAGE_FX_RATES_SQL = "SELECT * FROM fx_rates"
