@@ -10,24 +10,24 @@ work then runs in two levels:
 1. per (group, coarse order, block): one pre-aggregated row; a window over these
    small rows gives each block the total of everything ordered before it;
 2. per block: a window over at most ``width`` rows finishes the job.
+
+The block is addressed by one struct column, so NULL group values match each
+other, and the join that brings block offsets back and the in-block window are
+partitioned the same way: the rows are shuffled once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 16
+_BLOCK = "_block"
+_KEY = "_block_key"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def _ordered(cols: list[str], nulls_last: bool) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in cols]
+def _field(name: str) -> Column:
+    return F.col(_KEY)[name]
 
 
 def sequence_numbers(
@@ -43,20 +43,20 @@ def sequence_numbers(
     n / width rows plus one per order value) pass through a single ordered
     window.
     """
-    blk = "_seq_block"
-    keyed = df.withColumn(blk, F.floor(F.col(id_col) / F.lit(width)))
-    keys = order_cols + [blk]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows"))
-    before = Window.orderBy(*_ordered(keys, nulls_last=True)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, F.coalesce(F.sum("_seq_rows").over(before), F.lit(0)).alias("_seq_offset")
+    key_cols = order_cols + [_BLOCK]
+    keyed = df.withColumn(_BLOCK, F.floor(F.col(id_col) / F.lit(width))).withColumn(
+        _KEY, F.struct(*key_cols)
     )
-    joined = keyed.join(offsets, _null_safe_on(keyed, offsets, keys), "inner").select(
-        keyed["*"], offsets["_seq_offset"]
+    counts = keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*[_field(c).asc_nulls_last() for c in key_cols]).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    in_block = Window.partitionBy(*keys).orderBy(F.col(id_col))
-    return joined.withColumn(out_col, F.col("_seq_offset") + F.row_number().over(in_block)).drop(
-        blk, "_seq_offset"
+    offsets = counts.select(_KEY, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    in_block = Window.partitionBy(_KEY).orderBy(F.col(id_col))
+    return (
+        keyed.join(offsets, _KEY)
+        .withColumn(out_col, F.col("_offset") + F.row_number().over(in_block))
+        .drop(_BLOCK, _KEY, "_offset")
     )
 
 
@@ -75,24 +75,21 @@ def running_total_before(
     within each group of ``group_cols``; NULL group values form groups of their
     own. The sum excludes the row itself and is 0 for the first row.
     """
-    blk = "_rt_block"
-    keyed = df.withColumn(blk, F.floor(F.col(id_col) / F.lit(width)))
-    block_keys = group_cols + coarse_order_cols + [blk]
-    block_sums = keyed.groupBy(*block_keys).agg(F.sum(value_col).alias("_rt_sum"))
+    key_cols = group_cols + coarse_order_cols + [_BLOCK]
+    keyed = df.withColumn(_BLOCK, F.floor(F.col(id_col) / F.lit(width))).withColumn(
+        _KEY, F.struct(*key_cols)
+    )
+    block_sums = keyed.groupBy(_KEY).agg(F.sum(value_col).alias("_sum"))
     before_block = (
-        Window.partitionBy(*group_cols)
-        .orderBy(*[F.col(c) for c in coarse_order_cols + [blk]])
+        Window.partitionBy(*[_field(c) for c in group_cols])
+        .orderBy(*[_field(c) for c in coarse_order_cols + [_BLOCK]])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = block_sums.select(
-        *block_keys,
-        F.coalesce(F.sum("_rt_sum").over(before_block), F.lit(0)).alias("_rt_offset"),
-    )
-    joined = keyed.join(offsets, _null_safe_on(keyed, offsets, block_keys), "inner").select(
-        keyed["*"], offsets["_rt_offset"]
-    )
-    in_block = Window.partitionBy(*block_keys).orderBy(F.col(id_col)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    offsets = block_sums.select(_KEY, F.coalesce(F.sum("_sum").over(before_block), F.lit(0)).alias("_offset"))
+    in_block = Window.partitionBy(_KEY).orderBy(F.col(id_col)).rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(value_col).over(in_block), F.lit(0))
-    return joined.withColumn(out_col, F.col("_rt_offset") + within).drop(blk, "_rt_offset")
+    return (
+        keyed.join(offsets, _KEY)
+        .withColumn(out_col, F.col("_offset") + within)
+        .drop(_BLOCK, _KEY, "_offset")
+    )

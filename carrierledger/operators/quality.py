@@ -168,12 +168,13 @@ def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def dedupe_records(cdr: DataFrame) -> DataFrame:
-    """One row per distinct record_id; repeated deliveries are identical, so any copy is kept.
+    """One row per distinct record_id; repeated deliveries are identical rows, so ``distinct`` keeps one.
 
-    Implemented as an aggregation with partial (map-side) combine, so a record
-    delivered many times is reduced before the shuffle.
+    A hash aggregation over the whole row with partial (map-side) combine: a
+    record delivered many times is reduced before the shuffle, and no column
+    is carried in an aggregation buffer.
     """
-    return cdr.dropDuplicates(["record_id"])
+    return cdr.distinct()
 
 
 def repeated_copies(cdr: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ currency and commitment tier, and hold over [effective_from, effective_to]
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,19 +26,29 @@ def _in_force(on: Column, start: Column, end: Column) -> Column:
     return (start <= on) & (F.coalesce(end, F.lit(OPEN_END).cast(T.DateType())) >= on)
 
 
-def tier_slices(cdr: DataFrame, bands=TIER_BANDS) -> DataFrame:
+RECORD_COLUMNS = ["record_id", "cdr_date", "partner_id", "service_type", "total_units"]
+
+
+def tier_slices(cdr: DataFrame, bands=TIER_BANDS, keep: list[str] | None = None) -> DataFrame:
     """Usage records split over commitment bands by month-to-date volume.
 
     Records are distinct record_ids with a partner, a date and positive units.
     Within (partner, service, month), ordered by date then record_id, a record
     covers [units before it, units before it + its units); each band receives
     the overlap. The running volume is computed block-wise, so one partner's
-    month of traffic is never sorted in a single task. Keeps the record's
-    attributes for re-rating.
+    month of traffic is never sorted in a single task. ``keep`` names further
+    record columns to carry along.
+
+    Repeated deliveries are identical rows, so ``distinct`` over the needed
+    columns removes them: a hash aggregation that collapses copies on the map
+    side, even when one record is delivered very many times.
     """
-    records = cdr.filter(
-        F.col("partner_id").isNotNull() & F.col("cdr_date").isNotNull() & (F.col("total_units") > 0)
-    ).dropDuplicates(["record_id"])
+    columns = RECORD_COLUMNS + [c for c in (keep or []) if c not in RECORD_COLUMNS]
+    records = (
+        cdr.filter(F.col("partner_id").isNotNull() & F.col("cdr_date").isNotNull() & (F.col("total_units") > 0))
+        .select(*columns)
+        .distinct()
+    )
     records = records.withColumn("usage_month", month_start("cdr_date"))
     ordered = running_total_before(
         records,
@@ -83,16 +95,13 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
     record's. The card side per key is a handful of versions and prefixes;
     adaptive execution splits a skewed usage key across tasks.
     """
-    slices = tier_slices(cdr).select(
+    carried = ["destination_country", "currency", "destination_prefix", "rating_version", "rated_amount"]
+    slices = tier_slices(cdr, keep=carried).select(
         "record_id",
         "partner_id",
         "service_type",
-        "destination_country",
-        "currency",
         "cdr_date",
-        "destination_prefix",
-        "rating_version",
-        "rated_amount",
+        *carried,
         "commitment_tier",
         "tier_units",
     )
@@ -110,24 +119,54 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
         F.col("rate_version").alias("card_version"),
     )
     keys = ["partner_id", "service_type", "destination_country", "currency", "commitment_tier"]
-    candidates = slices.join(cards, keys, "inner").filter(
-        _in_force(F.col("cdr_date"), F.col("effective_from"), F.col("effective_to"))
-        & F.col("destination_prefix").startswith(F.col("card_prefix"))
-    )
-    preference = F.struct(F.length("card_prefix"), F.col("effective_from"), F.col("rate_card_id"))
-    chosen = candidates.groupBy("record_id", "commitment_tier").agg(
-        F.max_by(F.struct("rate_per_unit", "card_version"), preference).alias("card")
-    )
-    priced = slices.join(chosen, ["record_id", "commitment_tier"], "left")
-    exact = F.col("tier_units").cast(T.DecimalType(19, 6)) * F.col("card.rate_per_unit")
-    version_differs = F.col("card.card_version").isNull() | F.col("rating_version").isNull() | (
-        F.col("card.card_version") != F.col("rating_version")
+    s, c = slices.alias("s"), cards.alias("c")
+    candidates = s.join(
+        c,
+        [F.col(f"s.{k}") == F.col(f"c.{k}") for k in keys]
+        + [
+            _in_force(F.col("s.cdr_date"), F.col("c.effective_from"), F.col("c.effective_to")),
+            F.col("s.destination_prefix").startswith(F.col("c.card_prefix")),
+        ],
+        "left",
     )
-    per_record = priced.groupBy("record_id").agg(
-        F.first("rated_amount").alias("rated_amount"),
-        F.sum(exact).alias("exact_expected"),
-        F.bool_or(F.col("card").isNull()).alias("missing_rate"),
-        F.bool_or(F.col("card").isNotNull() & version_differs).alias("version_mismatch"),
+    # One group per record: for each band, the preferred card among that band's candidates.
+    preference = F.struct(F.length("c.card_prefix"), F.col("c.effective_from"), F.col("c.rate_card_id"))
+    card = F.struct(F.col("c.rate_per_unit").alias("rate"), F.col("c.card_version").alias("version"))
+    per_band = []
+    for name, _, _ in TIER_BANDS:
+        in_band = F.col("s.commitment_tier") == F.lit(name)
+        per_band += [
+            F.max(F.when(in_band, F.col("s.tier_units"))).alias(f"{name}_units"),
+            F.max_by(F.when(in_band, card), F.when(in_band & F.col("c.rate_card_id").isNotNull(), preference)).alias(
+                f"{name}_card"
+            ),
+        ]
+    # rated_amount and rating_version are the record's own, so they are grouping keys, not buffers.
+    grouped = candidates.groupBy(
+        F.col("s.record_id").alias("record_id"),
+        F.col("s.rated_amount").alias("rated_amount"),
+        F.col("s.rating_version").alias("rating_version"),
+    ).agg(*per_band)
+    exact_terms, missing_terms, mismatch_terms = [], [], []
+    for name, _, _ in TIER_BANDS:
+        units, chosen = F.col(f"{name}_units"), F.col(f"{name}_card")
+        present = units.isNotNull()
+        # units < 1e14 and rates < 1e10, so each exact product fits decimal(36,14); three such
+        # terms add up in decimal(38,14) without Spark dropping a digit.
+        product = (units.cast(T.DecimalType(19, 6)) * chosen["rate"]).cast(T.DecimalType(36, 14))
+        exact_terms.append(F.coalesce(F.when(present, product), F.lit(0).cast(T.DecimalType(36, 14))))
+        missing_terms.append(present & chosen.isNull())
+        differs = chosen["version"].isNull() | F.col("rating_version").isNull() | (
+            chosen["version"] != F.col("rating_version")
+        )
+        mismatch_terms.append(present & chosen.isNotNull() & differs)
+    exact_sum = reduce(lambda a, b: a + b, exact_terms)
+    per_record = grouped.select(
+        "record_id",
+        "rated_amount",
+        exact_sum.alias("exact_expected"),
+        F.coalesce(*[F.when(t, F.lit(True)) for t in missing_terms], F.lit(False)).alias("missing_rate"),
+        F.coalesce(*[F.when(t, F.lit(True)) for t in mismatch_terms], F.lit(False)).alias("version_mismatch"),
     )
     expected = F.when(~F.col("missing_rate"), F.round("exact_expected", 6)).cast(T.DecimalType(38, 6))
     return per_record.select(
