@@ -224,7 +224,7 @@ def invoice_preflight(
     ).select("invoice_id", "partner_id", "invoice_currency", month_start("billing_period_start").alias("month"))
     draft_lines = lines.join(drafts.select("invoice_id"), "invoice_id", "left_semi")
 
-    validated = integrity.fact_invoice_ar_line(draft_lines, invoices, cdr)
+    validated = integrity.fact_invoice_ar_line(draft_lines, invoices, integrity.usage_for_lines(cdr, draft_lines, invoices))
     line_flags = (
         validated.filter(F.col("service_type") != "FEE")
         .groupBy("invoice_id")

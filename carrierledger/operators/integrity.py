@@ -89,6 +89,31 @@ def line_usage_matches(lines: DataFrame, invoices: DataFrame, cdr: DataFrame) ->
     )
 
 
+def usage_for_lines(cdr: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Only the usage rows some of ``lines`` could match: same partner, service and month.
+
+    For a report on a few recent invoices this keeps the usage shuffle to the
+    months those lines bill. The key set is small (one row per line and month)
+    and is matched by a semi-join before any aggregation, so unrelated usage is
+    dropped where it is read.
+    """
+    keys = (
+        lines.select("invoice_id", "service_type", "usage_start_date", "usage_end_date")
+        .join(invoices.select("invoice_id", "partner_id"), "invoice_id", "inner")
+        .select(
+            "partner_id",
+            "service_type",
+            F.explode(months_in_range(F.col("usage_start_date"), F.col("usage_end_date"))).alias("usage_month"),
+        )
+        .distinct()
+    )
+    return (
+        cdr.withColumn("usage_month", month_start("cdr_date"))
+        .join(keys, ["partner_id", "service_type", "usage_month"], "left_semi")
+        .drop("usage_month")
+    )
+
+
 def line_usage_recompute(lines: DataFrame, invoices: DataFrame, cdr: DataFrame) -> DataFrame:
     """Every line with the rated usage it should have billed and the matching row count."""
     matches = line_usage_matches(lines, invoices, cdr)

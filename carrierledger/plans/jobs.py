@@ -128,7 +128,8 @@ def fact_invoice_ar_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def discrepancy_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF, months: int = 1) -> DataFrame:
     raw = _raw(spark, data_dir)
     lines = integrity.lines_of_recent_invoices(raw.invoice_lines, raw.invoices, as_of, months)
-    validated = integrity.fact_invoice_ar_line(lines, raw.invoices, raw.cdr_aggregates)
+    usage = integrity.usage_for_lines(raw.cdr_aggregates, lines, raw.invoices)
+    validated = integrity.fact_invoice_ar_line(lines, raw.invoices, usage)
     return integrity.discrepancy_report(raw.invoices, validated, raw.partners, as_of, months)
 
 

@@ -41,17 +41,36 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
     """
     stored: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = write_and_read(spark, marts.conform(df, MART_SCHEMAS[name]), f"{target}/{name}")
+    def publish(name: str, df: DataFrame, partition: tuple[str, F.Column] | None = None) -> DataFrame:
+        schema = MART_SCHEMAS[name]
+        conformed = marts.conform(df, schema)
+        path = f"{target}/{name}"
+        if partition is None:
+            write_table(conformed, path)
+        else:
+            # Large facts are partitioned by period, so readers prune by date; rebalancing
+            # lets adaptive execution even out file sizes however skewed the periods are.
+            column, value = partition
+            laid_out = conformed.withColumn(column, value).hint("rebalance", column)
+            write_table(laid_out, path, partition_by=[column])
+        stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
     partners = publish("dim_partner", marts.dim_partner(raw.partners))
     publish("dim_time", marts.dim_time(spark, as_of))
     invoices = publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices))
     publish("fact_invoice_ar_line", integrity.fact_invoice_ar_line(raw.invoice_lines, invoices, raw.cdr_aggregates))
-    publish("fact_usage_daily", marts.fact_usage_daily(raw.cdr_aggregates))
+    publish(
+        "fact_usage_daily",
+        marts.fact_usage_daily(raw.cdr_aggregates),
+        ("usage_month", F.trunc("usage_date", "month")),
+    )
     payments = publish("fact_payment_ar", marts.fact_payment_ar(raw.payments))
-    publish("fact_ar_position_daily", receivables.fact_ar_position_daily(invoices, payments, partners, as_of))
+    publish(
+        "fact_ar_position_daily",
+        receivables.fact_ar_position_daily(invoices, payments, partners, as_of),
+        ("date_id", F.col("date_id")),
+    )
     counts = [
         stored[name].agg(F.count(F.lit(1)).cast(T.LongType()).alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count"
