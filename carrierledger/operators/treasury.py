@@ -256,7 +256,55 @@ def netting_settlement(payments: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def allocate_unapplied_cash(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
+def _sweep(points: DataFrame, group: list[str], chunks: int) -> DataFrame:
+    """Carry the current payment and invoice forward over range starts sorted by position.
+
+    A window over a whole (partner, currency) group would put that group in
+    one task. Instead the points are range-partitioned by (group, position)
+    into ``chunks`` ordered chunks, so a large group spans many chunks of
+    bounded size. A small per-chunk summary (last payment and invoice seen,
+    first position) carries state across chunk boundaries, and the rest is a
+    window inside each chunk.
+
+    Range bounds come from sampling, which need not repeat exactly if the
+    points were computed twice; the chunked points are therefore checkpointed
+    once (to the session's reliable checkpoint folder) and both the summary
+    and the rows read that one copy.
+    """
+    ranged = (
+        points.repartitionByRange(chunks, *group, "pos")
+        .checkpoint(eager=True)
+        .withColumn("_chunk", F.spark_partition_id())
+    )
+    summary = ranged.groupBy(*group, "_chunk").agg(
+        F.max_by("payment_id", F.when(F.col("payment_id").isNotNull(), F.col("pos"))).alias("_last_payment"),
+        F.max_by("invoice_id", F.when(F.col("invoice_id").isNotNull(), F.col("pos"))).alias("_last_invoice"),
+        F.min("pos").alias("_first_pos"),
+    )
+    across = Window.partitionBy(*group).orderBy("_chunk")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        *group,
+        "_chunk",
+        F.last("_last_payment", ignorenulls=True).over(earlier).alias("_payment_in"),
+        F.last("_last_invoice", ignorenulls=True).over(earlier).alias("_invoice_in"),
+        F.lead("_first_pos").over(across).alias("_next_chunk_pos"),
+    )
+    within = Window.partitionBy(*group, "_chunk").orderBy("pos")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    end = F.least("cash_total", "owed_total")
+    return ranged.join(carried, group + ["_chunk"]).select(
+        *group,
+        "pos",
+        F.coalesce(F.last("payment_id", ignorenulls=True).over(upto), F.col("_payment_in")).alias("payment_id"),
+        F.coalesce(F.last("invoice_id", ignorenulls=True).over(upto), F.col("_invoice_in")).alias("invoice_id"),
+        F.least(F.coalesce(F.lead("pos").over(within), F.col("_next_chunk_pos"), end), end).alias("next_pos"),
+    )
+
+
+def allocate_unapplied_cash(
+    invoices: DataFrame, payments: DataFrame, as_of: str, chunks: int | None = None
+) -> DataFrame:
     """Spread payments that name no invoice over the partner's open invoices in the same currency.
 
     Within each (partner, currency), open invoices queue by due date (NULL
@@ -268,8 +316,12 @@ def allocate_unapplied_cash(invoices: DataFrame, payments: DataFrame, as_of: str
     Plan: the cumulative ranges come from block-wise running totals. The
     overlaps come from one sweep over the range starts of both sides (a union
     sorted by position, carrying the current invoice and payment forward), so
-    the work is linear in invoices + payments, never a pairwise join.
+    the work is linear in invoices + payments, never a pairwise join. The
+    sweep runs in ``chunks`` range partitions (default: the session's shuffle
+    partitions), so no (partner, currency) group has to fit in one task.
     """
+    if chunks is None:
+        chunks = int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     end = lit_date(as_of)
     cash = payments.filter(
         F.col("invoice_id").isNull() & (F.col("payment_date") <= end) & (F.col("payment_amount") > 0)
@@ -304,18 +356,7 @@ def allocate_unapplied_cash(invoices: DataFrame, payments: DataFrame, as_of: str
         .groupBy(*group, "pos", "cash_total", "owed_total")
         .agg(F.max("payment_id").alias("payment_id"), F.max("invoice_id").alias("invoice_id"))
     )
-    by_pos = Window.partitionBy(*group).orderBy("pos")
-    upto = by_pos.rowsBetween(Window.unboundedPreceding, 0)
-    swept = points.select(
-        *group,
-        "pos",
-        F.last("payment_id", ignorenulls=True).over(upto).alias("payment_id"),
-        F.last("invoice_id", ignorenulls=True).over(upto).alias("invoice_id"),
-        F.least(
-            F.coalesce(F.lead("pos").over(by_pos), F.least("cash_total", "owed_total")),
-            F.least("cash_total", "owed_total"),
-        ).alias("next_pos"),
-    )
+    swept = _sweep(points, group, chunks)
     allocated = (
         swept.filter(
             F.col("payment_id").isNotNull() & F.col("invoice_id").isNotNull() & (F.col("next_pos") > F.col("pos"))

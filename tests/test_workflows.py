@@ -176,6 +176,13 @@ def test_allocation_conserves_cash(spark, sf001):
         assert r.s <= owed[r.invoice_id]
 
 
+def test_allocation_does_not_depend_on_chunking(spark, odd):
+    raw = RawReader(spark, odd)
+    whole = rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=1))
+    for chunks in (3, 17, 200):
+        assert rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=chunks)) == whole
+
+
 def test_tier_slices_add_up_to_units(spark, odd):
     cdr = read_raw(spark, odd, "cdr_aggregates")
     slices = rating.commitment_tiers(cdr).groupBy("record_id").agg(F.sum("tier_units").alias("s"))
