@@ -8,6 +8,8 @@ survives the loss of executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,18 @@ MART_ORDER = [
 ]
 
 
+def run_concurrently(steps: list[Callable[[], object]]) -> list[object]:
+    """Run independent steps that each submit Spark jobs from their own driver thread.
+
+    Spark schedules jobs from several threads side by side; the first error is
+    raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str) -> DataFrame:
     """Build the seven marts for ``as_of`` and fully replace them under ``target``.
 
@@ -56,20 +70,35 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
-    partners = publish("dim_partner", marts.dim_partner(raw.partners))
-    publish("dim_time", marts.dim_time(spark, as_of))
-    invoices = publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices))
-    publish("fact_invoice_ar_line", integrity.fact_invoice_ar_line(raw.invoice_lines, invoices, raw.cdr_aggregates))
-    publish(
-        "fact_usage_daily",
-        marts.fact_usage_daily(raw.cdr_aggregates),
-        ("usage_month", F.trunc("usage_date", "month")),
+    # Marts that depend only on raw tables are written together, then those that read them
+    # back. Each write is its own Spark job; submitting a wave at once keeps the cluster busy
+    # while small marts finish, and a wave fails as a whole if any of its writes fails.
+    run_concurrently(
+        [
+            lambda: publish("dim_partner", marts.dim_partner(raw.partners)),
+            lambda: publish("dim_time", marts.dim_time(spark, as_of)),
+            lambda: publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices)),
+            lambda: publish(
+                "fact_usage_daily",
+                marts.fact_usage_daily(raw.cdr_aggregates),
+                ("usage_month", F.trunc("usage_date", "month")),
+            ),
+            lambda: publish("fact_payment_ar", marts.fact_payment_ar(raw.payments)),
+        ]
     )
-    payments = publish("fact_payment_ar", marts.fact_payment_ar(raw.payments))
-    publish(
-        "fact_ar_position_daily",
-        receivables.fact_ar_position_daily(invoices, payments, partners, as_of),
-        ("date_id", F.col("date_id")),
+    partners, invoices, payments = stored["dim_partner"], stored["fact_invoice_ar"], stored["fact_payment_ar"]
+    run_concurrently(
+        [
+            lambda: publish(
+                "fact_invoice_ar_line",
+                integrity.fact_invoice_ar_line(raw.invoice_lines, invoices, raw.cdr_aggregates),
+            ),
+            lambda: publish(
+                "fact_ar_position_daily",
+                receivables.fact_ar_position_daily(invoices, payments, partners, as_of),
+                ("date_id", F.col("date_id")),
+            ),
+        ]
     )
     counts = [
         stored[name].agg(F.count(F.lit(1)).cast(T.LongType()).alias("row_count")).select(
@@ -147,9 +176,14 @@ def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataF
     failed check. Returns the audit table as stored.
     """
     tables = {name: getattr(raw, name) for name in RAW_SCHEMAS}
-    for name, rows in quality.quarantine_rows(tables).items():
-        write_table(rows, f"{target}/quarantine/{name}")
-    return write_and_read(spark, quality.raw_quality_audit(tables), f"{target}/audit")
+    quarantine = quality.quarantine_rows(tables)
+    steps: list[Callable[[], object]] = [
+        (lambda name=name, rows=rows: write_table(rows, f"{target}/quarantine/{name}"))
+        for name, rows in quarantine.items()
+    ]
+    steps.append(lambda: write_table(quality.raw_quality_audit(tables), f"{target}/audit"))
+    run_concurrently(steps)
+    return read_table(spark, f"{target}/audit")
 
 
 # Incremental daily usage fact.
