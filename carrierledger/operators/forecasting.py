@@ -23,16 +23,6 @@ ZERO = Decimal(0)
 DOUBLE = T.DoubleType()
 
 
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast (its size is one row by construction) and
-    joined on a constant key, so ``df`` is neither shuffled nor compared pairwise.
-    """
-    key = "_scalar_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
-
-
 def learned_delays(
     invoices: DataFrame, payments: DataFrame, partners: DataFrame, as_of: str, history_days: int | None = None
 ) -> DataFrame:
@@ -52,17 +42,17 @@ def learned_delays(
     )
     rated = partners.select("partner_id", "risk_rating").join(own, "partner_id", "left")
     by_rating = rated.groupBy("risk_rating").agg(F.avg("own_delay").alias("rating_delay"))
-    overall = own.agg(F.avg("own_delay").alias("all_delay"))
+    # One number for all partners: a scalar subquery, evaluated once, no join.
+    all_delay = own.agg(F.avg("own_delay")).scalar()
     return (
         rated.join(by_rating, rated["risk_rating"].eqNullSafe(by_rating["risk_rating"]), "left")
         .drop(by_rating["risk_rating"])
-        .transform(lambda df: with_scalars(df, overall))
         .select(
             "partner_id",
-            F.coalesce("own_delay", "rating_delay", "all_delay", F.lit(0.0)).alias("delay_days"),
+            F.coalesce(F.col("own_delay"), F.col("rating_delay"), all_delay, F.lit(0.0)).alias("delay_days"),
             F.when(F.col("own_delay").isNotNull(), F.lit("PARTNER"))
             .when(F.col("rating_delay").isNotNull(), F.lit("RISK_RATING"))
-            .when(F.col("all_delay").isNotNull(), F.lit("ALL_PARTNERS"))
+            .when(all_delay.isNotNull(), F.lit("ALL_PARTNERS"))
             .otherwise(F.lit("NONE"))
             .alias("delay_basis"),
             F.coalesce(F.col("settled_invoices"), F.lit(0)).cast(T.LongType()).alias("settled_invoices"),
@@ -100,9 +90,11 @@ def payment_delay_forecast(
     end = lit_date(as_of)
     delays = learned_delays(invoices, payments, partners, as_of)
     closed = F.col("dispute_status").isin("RESOLVED", "REJECTED") & (F.col("resolution_date") <= end)
-    mean_close = (
+    # Mean days disputes took to close, over all partners: a scalar subquery, evaluated once.
+    close_days = (
         disputes.filter(closed)
-        .agg(F.avg(F.greatest(F.lit(0), F.datediff("resolution_date", "dispute_date")).cast(DOUBLE)).alias("close_days"))
+        .agg(F.avg(F.greatest(F.lit(0), F.datediff("resolution_date", "dispute_date")).cast(DOUBLE)))
+        .scalar()
     )
     open_disputes = (
         disputes.filter(F.col("invoice_id").isNotNull() & (F.col("dispute_date") <= end) & ~F.coalesce(closed, F.lit(False)))
@@ -117,14 +109,13 @@ def payment_delay_forecast(
     )
     dispute_wait = F.when(
         F.col("disputed_since").isNotNull(),
-        F.greatest(F.lit(0.0), F.coalesce(F.col("close_days"), F.lit(0.0)) - F.datediff(end, "disputed_since").cast(DOUBLE)),
+        F.greatest(F.lit(0.0), F.coalesce(close_days, F.lit(0.0)) - F.datediff(end, "disputed_since").cast(DOUBLE)),
     ).otherwise(F.lit(0.0))
     expected_delay = F.coalesce(F.col("delay_days"), F.lit(0.0)) + dispute_wait
     expected = F.date_add(base_due, F.round(expected_delay).cast(T.IntegerType()))
     return (
         owed.join(delays, "partner_id", "left")
         .join(open_disputes, "invoice_id", "left")
-        .transform(lambda df: with_scalars(df, mean_close))
         .select(
             "invoice_id",
             "partner_id",
