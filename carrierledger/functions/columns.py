@@ -7,13 +7,12 @@ code generation; none calls back into Python.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrierledger.sources.schemas import MONEY, MONEY_SUM
+from carrierledger.sources.schemas import MONEY
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -41,14 +40,6 @@ def money(col: Column) -> Column:
     return F.round(col, 6).cast(MONEY)
 
 
-def money_sum(col: Column) -> Column:
-    return col.cast(MONEY_SUM)
-
-
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(Decimal(0)))
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; NULL on a NULL or zero denominator."""
     return F.try_divide(numerator.cast(T.DoubleType()), denominator.cast(T.DoubleType()))
@@ -59,27 +50,11 @@ def relative_change(current: Column, previous: Column) -> Column:
     return ratio(current - previous, previous)
 
 
-def months_between_starts(later: Column, earlier: Column) -> Column:
-    """Whole calendar months between two month starts (a month index difference)."""
-    return (F.year(later) * 12 + F.month(later)) - (F.year(earlier) * 12 + F.month(earlier))
-
-
 def month_index(col: Column) -> Column:
     """A dense month number, usable as a range-window ordering key."""
     return F.year(col) * 12 + F.month(col) - 1
 
 
-def days_in_range(start: Column, end: Column) -> Column:
-    """Array of dates start..end inclusive; empty when either is NULL or end < start.
-
-    ``sequence`` would count backwards on an inverted range, so guard it.
-    """
-    return F.when(
-        start.isNotNull() & end.isNotNull() & (start <= end),
-        F.sequence(start, end, F.expr("INTERVAL 1 DAY")),
-    ).otherwise(F.array().cast("array<date>"))
-
-
 def months_in_range(start: Column, end: Column) -> Column:
     """Array of month starts touched by start..end inclusive; empty when invalid."""
     return F.when(
