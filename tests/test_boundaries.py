@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import pytest
 
 from carrierledger.operators import integrity, marts, metrics, receivables
 from tests.builders import D, day, frame, invoice, line, partner, payment, usage
@@ -329,10 +329,7 @@ def test_metrics_do_not_double_count(spark):
 
 
 def test_metric_query_rejects_unreachable_dimension(spark):
-    import pytest
-
     partners = frame(spark, "partners", [partner(1)])
     found = {"dim_partner": marts.dim_partner(partners)}
     with pytest.raises(metrics.UnknownDimension):
         metrics.metric_query(found, ["total_invoiced"], ["date_id"])
-    assert Decimal(1) == D(1)

@@ -15,7 +15,7 @@ from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
 from carrierledger.sources.tables import RawReader, SchemaMismatch, read_raw
 from carrierledger.streaming import usage as usage_stream
-from tests.builders import D, frame, usage
+from tests.builders import frame, usage
 
 
 def rows_of(df):
@@ -232,4 +232,3 @@ def test_quality_checks_find_planted_faults(spark):
         frame(spark, "invoices", [{"invoice_id": 9, "partner_id": 1}]), "invoice_id", ["invoice_id", "due_date", "status"]
     ).collect()
     assert sorted(r.column_name for r in missing) == ["due_date", "status"]
-    assert D(1) == 1
