@@ -294,7 +294,85 @@ def usage_trend(cdr: DataFrame) -> DataFrame:
     )
 
 
+def revenue_leakage(cdr: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Revenue at risk per partner and month: under-billed lines, over-billed lines and unbilled usage.
+
+    Line amounts come from validation (the absolute gap of UNDER_BILLED lines,
+    the gap of OVER_BILLED lines), placed in the month their usage starts and
+    at the partner of their invoice; unbilled usage is usage no live line
+    covers. leakage_amount = under-billed + unbilled: money the operator did
+    not invoice. One row per (partner, month) where any of them is non-zero.
+    """
+    validated = integrity.fact_invoice_ar_line(lines, invoices, cdr).join(
+        invoices.select("invoice_id", "partner_id"), "invoice_id", "left"
+    )
+    delta = F.col("validation_delta")
+    line_side = validated.groupBy("partner_id", month_start("usage_start_date").alias("month")).agg(
+        F.sum(F.when(F.col("validation_status") == "UNDER_BILLED", F.abs(delta))).alias("under"),
+        F.sum(F.when(F.col("validation_status") == "OVER_BILLED", delta)).alias("over"),
+        F.lit(None).cast(MONEY_SUM).alias("unbilled"),
+    )
+    unbilled_side = (
+        unbilled_usage(cdr, lines, invoices)
+        .groupBy("partner_id", "month")
+        .agg(
+            F.lit(None).cast(MONEY_SUM).alias("under"),
+            F.lit(None).cast(MONEY_SUM).alias("over"),
+            F.sum("unbilled_amount").alias("unbilled"),
+        )
+    )
+    both = line_side.unionByName(unbilled_side).groupBy("partner_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(ZERO)).cast(MONEY_SUM).alias(c) for c in ["under", "over", "unbilled"]]
+    )
+    return both.filter((F.col("under") != 0) | (F.col("over") != 0) | (F.col("unbilled") != 0)).select(
+        "partner_id",
+        "month",
+        F.col("under").alias("under_billed_amount"),
+        F.col("over").alias("over_billed_amount"),
+        F.col("unbilled").alias("unbilled_amount"),
+        (F.col("under") + F.col("unbilled")).cast(MONEY_SUM).alias("leakage_amount"),
+    )
+
+
 # Reference SQL (DuckDB).
+REVENUE_LEAKAGE_SQL = (
+    "WITH"
+    + integrity.VALIDATED_LINES_CTE
+    + """,
+line_side AS (
+    SELECT i.partner_id, CAST(date_trunc('month', f.usage_start_date) AS DATE) AS month,
+           SUM(ABS(f.validation_delta)) FILTER (WHERE f.validation_status = 'UNDER_BILLED') AS under,
+           SUM(f.validation_delta) FILTER (WHERE f.validation_status = 'OVER_BILLED') AS over,
+           CAST(NULL AS DECIMAL(28,6)) AS unbilled
+    FROM fact_lines f LEFT JOIN invoices i ON i.invoice_id = f.invoice_id
+    GROUP BY 1, 2
+),
+unbilled_side AS (
+    SELECT c.partner_id, CAST(date_trunc('month', c.cdr_date) AS DATE) AS month,
+           CAST(NULL AS DECIMAL(28,6)) AS under, CAST(NULL AS DECIMAL(28,6)) AS over,
+           SUM(c.rated_amount) AS unbilled
+    FROM cdr_aggregates c
+    WHERE c.cdr_date IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM invoice_lines l JOIN invoices i ON i.invoice_id = l.invoice_id
+        WHERE (i.status IS NULL OR i.status <> 'CANCELLED')
+          AND i.partner_id = c.partner_id AND l.service_type = c.service_type
+          AND c.cdr_date BETWEEN l.usage_start_date AND l.usage_end_date)
+    GROUP BY 1, 2
+),
+both_sides AS (
+    SELECT partner_id, month,
+           CAST(COALESCE(SUM(under), 0) AS DECIMAL(28,6)) AS under,
+           CAST(COALESCE(SUM(over), 0) AS DECIMAL(28,6)) AS over,
+           CAST(COALESCE(SUM(unbilled), 0) AS DECIMAL(28,6)) AS unbilled
+    FROM (SELECT * FROM line_side UNION ALL SELECT * FROM unbilled_side) u
+    GROUP BY partner_id, month
+)
+SELECT partner_id, month, under AS under_billed_amount, over AS over_billed_amount, unbilled AS unbilled_amount,
+       CAST(under + unbilled AS DECIMAL(28,6)) AS leakage_amount
+FROM both_sides WHERE under <> 0 OR over <> 0 OR unbilled <> 0
+"""
+)
+
 USAGE_TREND_SQL = """
 WITH m AS (
     SELECT partner_id, service_type, CAST(date_trunc('month', cdr_date) AS DATE) AS month,

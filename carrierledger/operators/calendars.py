@@ -34,28 +34,29 @@ def billing_schedule(cdr: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def document_numbers(invoices: DataFrame, prefix: str = "INV", width: int = 6) -> DataFrame:
-    """Consecutive document numbers prefix-year-sequence, ordered by billing period then id.
+def document_numbers(
+    documents: DataFrame,
+    id_col: str = "invoice_id",
+    date_col: str = "billing_period_start",
+    prefix: str = "INV",
+    width: int = 6,
+    first: int = 1,
+) -> DataFrame:
+    """Consecutive document numbers prefix-year-sequence, ordered by a date then id.
 
-    Sequences run 1..n over the whole table with no gaps (NULL periods last).
-    Numbers longer than ``width`` digits keep all their digits.
+    Sequences run first..first+n-1 over the whole table with no gaps (NULL
+    dates last); the year is that of ``date_col``. Numbers longer than
+    ``width`` digits keep all their digits. Invoices use the defaults;
+    payments are numbered with ``("payment_id", "payment_date", "PMT", 8, 0)``.
     """
-    numbered = sequence_numbers(
-        invoices.select("invoice_id", "billing_period_start"),
-        order_cols=["billing_period_start"],
-        id_col="invoice_id",
-    )
-    digits = F.col("sequence").cast(T.StringType())
+    numbered = sequence_numbers(documents.select(id_col, date_col), order_cols=[date_col], id_col=id_col)
+    sequence = (F.col("sequence") + F.lit(first - 1)).cast(T.LongType())
+    digits = sequence.cast(T.StringType())
     padded = F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0"))
     return numbered.select(
-        "invoice_id",
-        F.col("sequence").cast(T.LongType()),
-        F.concat(
-            F.lit(f"{prefix}-"),
-            F.year("billing_period_start").cast(T.StringType()),
-            F.lit("-"),
-            padded,
-        ).alias("doc_number"),
+        id_col,
+        sequence.alias("sequence"),
+        F.concat(F.lit(f"{prefix}-"), F.year(date_col).cast(T.StringType()), F.lit("-"), padded).alias("doc_number"),
     )
 
 

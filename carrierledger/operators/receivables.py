@@ -342,7 +342,106 @@ def ar_position_on(
     )
 
 
+def partner_statement(
+    invoices: DataFrame, payments: DataFrame, partners: DataFrame, as_of: str, months: int = 12
+) -> DataFrame:
+    """Monthly statement of account per partner for the ``months`` months up to ``as_of``.
+
+    invoiced: receivable invoices (known status other than CANCELLED) issued in
+    the month; received: every payment of the partner dated in the month,
+    whether or not it names an invoice (refunds count negative); opening: all
+    invoiced less all received before the month; closing = opening + invoiced
+    - received. Days after ``as_of`` do not count. One row per partner and
+    month, quiet months included; currencies are added unconverted.
+
+    Activity is summed per (partner, month) first; history before the window
+    collapses to one opening figure per partner, and the running balance is a
+    window over one partner's months.
+    """
+    end = lit_date(as_of)
+    last = F.trunc(end, "month")
+    first = F.add_months(last, -(months - 1))
+    billed = receivable_invoices(invoices).filter(F.col("issue_date") <= end).select(
+        "partner_id", F.trunc("issue_date", "month").alias("month"), F.col("invoice_amount").alias("invoiced"),
+        F.lit(None).cast(MONEY).alias("received"),
+    )
+    paid = payments.filter(F.col("payment_date") <= end).select(
+        "partner_id", F.trunc("payment_date", "month").alias("month"), F.lit(None).cast(MONEY).alias("invoiced"),
+        F.col("payment_amount").alias("received"),
+    )
+    activity = billed.unionByName(paid).filter(F.col("month").isNotNull())
+    monthly = (
+        activity.filter(F.col("month") >= first)
+        .groupBy("partner_id", "month")
+        .agg(F.sum("invoiced").alias("invoiced"), F.sum("received").alias("received"))
+    )
+    before = (
+        activity.filter(F.col("month") < first)
+        .groupBy("partner_id")
+        .agg(
+            (F.coalesce(F.sum("invoiced"), F.lit(ZERO)) - F.coalesce(F.sum("received"), F.lit(ZERO))).alias(
+                "carried_in"
+            )
+        )
+    )
+    grid = partners.select("partner_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    rows = (
+        grid.join(monthly, ["partner_id", "month"], "left")
+        .join(before, "partner_id", "left")
+        .select(
+            "partner_id",
+            "month",
+            F.coalesce("carried_in", F.lit(ZERO)).alias("carried_in"),
+            F.coalesce("invoiced", F.lit(ZERO)).alias("invoiced"),
+            F.coalesce("received", F.lit(ZERO)).alias("received"),
+        )
+    )
+    by_partner = Window.partitionBy("partner_id").orderBy("month")
+    net_before = F.coalesce(
+        F.sum(F.col("invoiced") - F.col("received")).over(by_partner.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(ZERO),
+    )
+    opening = F.col("carried_in") + net_before
+    return rows.select(
+        "partner_id",
+        "month",
+        opening.cast(MONEY_SUM).alias("opening_balance"),
+        F.col("invoiced").cast(MONEY_SUM).alias("invoiced"),
+        F.col("received").cast(MONEY_SUM).alias("received"),
+        (opening + F.col("invoiced") - F.col("received")).cast(MONEY_SUM).alias("closing_balance"),
+    )
+
+
 # Reference SQL (DuckDB): the plain definitions, day by day where the operator uses segments.
+PARTNER_STATEMENT_SQL = """
+WITH months AS (
+    SELECT CAST(m AS DATE) AS month
+    FROM generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)
+),
+inv AS (
+    SELECT partner_id, issue_date AS d, invoice_amount AS amount FROM invoices
+    WHERE status IS NOT NULL AND status <> 'CANCELLED' AND issue_date <= DATE '2024-12-31'
+),
+pay AS (SELECT partner_id, payment_date AS d, payment_amount AS amount FROM payments
+        WHERE payment_date <= DATE '2024-12-31'),
+grid AS (SELECT p.partner_id, m.month FROM partners p CROSS JOIN months m),
+calc AS (
+    SELECT g.partner_id, g.month,
+           COALESCE((SELECT SUM(amount) FROM inv WHERE inv.partner_id = g.partner_id AND inv.d < g.month), 0)
+         - COALESCE((SELECT SUM(amount) FROM pay WHERE pay.partner_id = g.partner_id AND pay.d < g.month), 0)
+               AS opening,
+           COALESCE((SELECT SUM(amount) FROM inv WHERE inv.partner_id = g.partner_id
+                     AND inv.d >= g.month AND inv.d < g.month + INTERVAL 1 MONTH), 0) AS invoiced,
+           COALESCE((SELECT SUM(amount) FROM pay WHERE pay.partner_id = g.partner_id
+                     AND pay.d >= g.month AND pay.d < g.month + INTERVAL 1 MONTH), 0) AS received
+    FROM grid g
+)
+SELECT partner_id, month, CAST(opening AS DECIMAL(28,6)) AS opening_balance,
+       CAST(invoiced AS DECIMAL(28,6)) AS invoiced, CAST(received AS DECIMAL(28,6)) AS received,
+       CAST(opening + invoiced - received AS DECIMAL(28,6)) AS closing_balance
+FROM calc
+"""
+
 _OPEN_LIVE_CTE = """
 open_live AS (
     SELECT i.invoice_id, i.partner_id, i.due_date,

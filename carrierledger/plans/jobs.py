@@ -428,3 +428,13 @@ def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.usage_trend(_raw(spark, data_dir).cdr_aggregates)
+
+
+def partner_statement(spark: SparkSession, data_dir: str, as_of: str = AS_OF, months: int = 12) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return receivables.partner_statement(raw.invoices, raw.payments, raw.partners, as_of, months)
+
+
+def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return assurance.revenue_leakage(raw.cdr_aggregates, raw.invoice_lines, raw.invoices)

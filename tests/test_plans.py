@@ -56,6 +56,8 @@ READ_ONLY = [
     "cashflow_summary",
     "revenue_integrity_summary",
     "metric_query",
+    "partner_statement",
+    "revenue_leakage",
 ]
 
 FORBIDDEN = [
