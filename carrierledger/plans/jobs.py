@@ -301,7 +301,8 @@ def dedupe_cdr_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Metrics over the marts, computed from the raw tables for the as-of date.
-def _marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
+def mart_tables(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
+    """The marts the metric layer reads, computed lazily from the raw tables for ``as_of``."""
     raw = _raw(spark, data_dir)
     return {
         "dim_partner": marts.dim_partner(raw.partners),
@@ -315,19 +316,19 @@ def _marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> dict[str,
 
 def invoice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir), ["total_invoiced", "invoice_count"], ["partner_type", "invoice_currency"]
+        mart_tables(spark, data_dir), ["total_invoiced", "invoice_count"], ["partner_type", "invoice_currency"]
     )
 
 
 def payment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir), ["total_payments_received", "payment_count"], ["country_iso2"]
+        mart_tables(spark, data_dir), ["total_payments_received", "payment_count"], ["country_iso2"]
     )
 
 
 def aging_metrics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir, as_of),
+        mart_tables(spark, data_dir, as_of),
         ["total_ar", "total_current", "total_overdue", "total_severely_overdue"],
         ["date_id"],
     )
@@ -335,7 +336,7 @@ def aging_metrics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
 
 def line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir),
+        mart_tables(spark, data_dir),
         [
             "total_billed",
             "total_expected",
@@ -351,14 +352,14 @@ def line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir),
+        mart_tables(spark, data_dir),
         ["total_usage_events", "total_usage_units", "total_rated_revenue"],
         ["partner_type", "service_type"],
     )
 
 
 def cashflow_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    found = _marts(spark, data_dir, as_of)
+    found = mart_tables(spark, data_dir, as_of)
     day = {**found, "fact_ar_position_daily": found["fact_ar_position_daily"].filter(
         found["fact_ar_position_daily"]["date_id"] == lit_date(as_of)
     )}
@@ -379,7 +380,7 @@ def cashflow_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def revenue_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
-        _marts(spark, data_dir),
+        mart_tables(spark, data_dir),
         [
             "total_invoiced",
             "invoice_count",
@@ -418,7 +419,7 @@ def late_cdr_stream(spark: SparkSession, data_dir: str, late_hours: int = 48) ->
 def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """An example question: invoiced, billed, discrepancy and rated usage by partner type, carriers and MVNOs."""
     return metrics.metric_query(
-        _marts(spark, data_dir),
+        mart_tables(spark, data_dir),
         ["total_invoiced", "total_billed", "total_discrepancy", "total_rated_revenue"],
         ["partner_type"],
         where={"partner_type": ["CARRIER", "MVNO"]},
