@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carrierledger.plans import jobs
 
@@ -22,7 +22,9 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__
+        and not name.startswith("_")
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     )
 
 
