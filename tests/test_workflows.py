@@ -68,6 +68,18 @@ def test_publish_marts_replaces_and_reruns_identically(spark, sf001, tmp_path):
     assert first["dim_time"] == 731
 
 
+def test_publish_after_a_stopped_run_equals_a_clean_run(spark, sf001, tmp_path):
+    raw = RawReader(spark, sf001).all()
+    clean, resumed = str(tmp_path / "clean"), str(tmp_path / "resumed")
+    workflows.publish_marts(spark, raw, clean, "2024-12-31").collect()
+    # A stopped run left a stale partner mart (duplicated rows) and nothing else.
+    stale = marts.dim_partner(raw.partners)
+    stale.unionByName(stale).write.parquet(f"{resumed}/dim_partner")
+    workflows.publish_marts(spark, raw, resumed, "2024-12-31").collect()
+    for name in workflows.MART_ORDER:
+        assert rows_of(spark.read.parquet(f"{resumed}/{name}")) == rows_of(spark.read.parquet(f"{clean}/{name}")), name
+
+
 def test_position_refresh_replaces_only_its_day(spark, sf001, tmp_path):
     raw = RawReader(spark, sf001)
     path = str(tmp_path / "snapshot")
