@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from carrierledger.functions.columns import month_start
 from carrierledger.functions.enums import TIER_BANDS
-from carrierledger.functions.sequencing import running_total_before
+from carrierledger.functions.sequencing import DEFAULT_WIDTH, running_total_before
 from carrierledger.sources.schemas import MONEY, RATE, UNITS
 
 OPEN_END = "9999-12-31"
@@ -29,7 +29,9 @@ def _in_force(on: Column, start: Column, end: Column) -> Column:
 RECORD_COLUMNS = ["record_id", "cdr_date", "partner_id", "service_type", "total_units"]
 
 
-def tier_slices(cdr: DataFrame, bands=TIER_BANDS, keep: list[str] | None = None) -> DataFrame:
+def tier_slices(
+    cdr: DataFrame, bands=TIER_BANDS, keep: list[str] | None = None, width: int = DEFAULT_WIDTH
+) -> DataFrame:
     """Usage records split over commitment bands by month-to-date volume.
 
     Records are distinct record_ids with a partner, a date and positive units.
@@ -57,6 +59,7 @@ def tier_slices(cdr: DataFrame, bands=TIER_BANDS, keep: list[str] | None = None)
         id_col="record_id",
         value_col="total_units",
         out_col="units_before",
+        width=width,
     )
     lo, hi = F.col("units_before"), F.col("units_before") + F.col("total_units")
     slices = F.array(
