@@ -38,7 +38,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/carrierledger/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
+) -> None:
+    """Write ``df`` as Parquet at ``path``.
+
+    By default the folder must not exist yet. Only tables a job is defined to
+    replace (published marts and staging tables, the stored validated lines)
+    pass ``mode="overwrite"``, which replaces that table's own folder.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -52,11 +60,17 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_and_read(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
     """Write ``df`` as the table at ``path`` and return the table as read back.
 
     Reading back cuts the lineage: later steps start from the stored files,
     which also survive the loss of the executors that computed them.
     """
-    write_table(df, path, "overwrite", partition_by)
+    write_table(df, path, mode, partition_by)
     return read_table(spark, path, df.schema)

@@ -60,13 +60,13 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
         conformed = marts.conform(df, schema)
         path = f"{target}/{name}"
         if partition is None:
-            write_table(conformed, path)
+            write_table(conformed, path, mode="overwrite")
         else:
             # Large facts are partitioned by period, so readers prune by date; rebalancing
             # lets adaptive execution even out file sizes however skewed the periods are.
             column, value = partition
             laid_out = conformed.withColumn(column, value).hint("rebalance", column)
-            write_table(laid_out, path, partition_by=[column])
+            write_table(laid_out, path, mode="overwrite", partition_by=[column])
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
@@ -118,7 +118,7 @@ def revenue_integrity_check(
     the same table and rows.
     """
     validated = integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, raw.cdr_aggregates)
-    stored = write_and_read(spark, validated, f"{target}/fact_invoice_ar_line")
+    stored = write_and_read(spark, validated, f"{target}/fact_invoice_ar_line", mode="overwrite")
     return integrity.discrepancy_report(raw.invoices, stored, raw.partners, as_of, months)
 
 
