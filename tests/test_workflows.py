@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from carrierledger.operators import assurance, marts, quality, rating, receivables, treasury
+from carrierledger.operators import assurance, integrity, marts, quality, rating, receivables, treasury
 from carrierledger.plans import workflows
 from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
@@ -188,6 +188,18 @@ def test_allocation_conserves_cash(spark, sf001):
         assert r.s <= owed[r.invoice_id]
 
 
+def test_daily_usage_conserves_totals_and_validation_keeps_lines(spark, odd):
+    raw = RawReader(spark, odd)
+    totals = [F.sum("total_events"), F.sum("total_units"), F.sum(F.col("rated_amount"))]
+    fact = marts.fact_usage_daily(raw.cdr_aggregates)
+    assert tuple(fact.agg(F.sum("total_events"), F.sum("total_units"), F.sum("rated_revenue")).first()) == tuple(
+        raw.cdr_aggregates.agg(*totals).first()
+    )
+    lines = integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, raw.cdr_aggregates)
+    assert lines.count() == raw.invoice_lines.count()
+    assert lines.select("invoice_line_id").distinct().count() == raw.invoice_lines.count()
+
+
 def test_allocation_does_not_depend_on_chunking(spark, odd):
     raw = RawReader(spark, odd)
     whole = rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=1))
