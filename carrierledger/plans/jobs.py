@@ -23,7 +23,6 @@ from carrierledger.operators import (
     receivables,
     treasury,
 )
-from carrierledger.functions.columns import lit_date
 from carrierledger.plans import storage, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.tables import RawReader
@@ -359,10 +358,12 @@ def usage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cashflow_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    found = mart_tables(spark, data_dir, as_of)
-    day = {**found, "fact_ar_position_daily": found["fact_ar_position_daily"].filter(
-        found["fact_ar_position_daily"]["date_id"] == lit_date(as_of)
-    )}
+    # Only the as-of day of the snapshot is needed: compute that day directly rather than six months.
+    raw = _raw(spark, data_dir)
+    day = {
+        **mart_tables(spark, data_dir, as_of),
+        "fact_ar_position_daily": receivables.ar_position_on(raw.invoices, raw.payments, raw.partners, as_of),
+    }
     return metrics.metric_query(
         day,
         [

@@ -49,9 +49,8 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
 
     ``target`` is the namespace folder; it is created when absent. Each mart
     overwrites its own folder, so no row of an earlier run survives, and a run
-    stopped part-way and started again leaves the same marts. Later marts read
-    back the earlier ones they depend on. Returns (mart, row_count) from the
-    stored marts.
+    stopped part-way and started again leaves the same marts. Returns
+    (mart, row_count) counted from the stored marts as read back.
     """
     stored: dict[str, DataFrame] = {}
 
@@ -70,32 +69,27 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
-    # Marts that depend only on raw tables are written together, then those that read them
-    # back. Each write is its own Spark job; submitting a wave at once keeps the cluster busy
-    # while small marts finish, and a wave fails as a whole if any of its writes fails.
+    # Every mart is a function of the raw tables alone, so all seven are written at once: each
+    # write is its own Spark job, and submitting them together keeps the cluster busy while the
+    # small marts finish. The run fails as a whole if any write fails.
     run_concurrently(
         [
             lambda: publish("dim_partner", marts.dim_partner(raw.partners)),
             lambda: publish("dim_time", marts.dim_time(spark, as_of)),
             lambda: publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices)),
+            lambda: publish(
+                "fact_invoice_ar_line",
+                integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, raw.cdr_aggregates),
+            ),
             lambda: publish(
                 "fact_usage_daily",
                 marts.fact_usage_daily(raw.cdr_aggregates),
                 ("usage_month", F.trunc("usage_date", "month")),
             ),
             lambda: publish("fact_payment_ar", marts.fact_payment_ar(raw.payments)),
-        ]
-    )
-    partners, invoices, payments = stored["dim_partner"], stored["fact_invoice_ar"], stored["fact_payment_ar"]
-    run_concurrently(
-        [
-            lambda: publish(
-                "fact_invoice_ar_line",
-                integrity.fact_invoice_ar_line(raw.invoice_lines, invoices, raw.cdr_aggregates),
-            ),
             lambda: publish(
                 "fact_ar_position_daily",
-                receivables.fact_ar_position_daily(invoices, payments, partners, as_of),
+                receivables.fact_ar_position_daily(raw.invoices, raw.payments, raw.partners, as_of),
                 ("date_id", F.col("date_id")),
             ),
         ]
