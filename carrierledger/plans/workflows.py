@@ -181,23 +181,36 @@ def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataF
 
 
 # Incremental daily usage fact.
+USAGE_FACT_KEYS = ["usage_date", "partner_id", "service_type", "traffic_dir", "destination", "currency"]
+_MONTH = "usage_month"
+
+
 def merge_usage_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch of raw usage rows to a stored daily usage fact.
+    """Add a batch of raw usage rows to a stored daily usage fact laid out by ``usage_month``.
 
     Groups the batch touches get the batch's sums added (NULLs skipped, NULL
     while every value is NULL); new groups are inserted; other groups keep
     their rows as stored. The batch is summed per group before it meets the
-    stored fact, so the merge shuffles one row per touched group.
+    stored fact, and only the months the batch touches are re-aggregated:
+    rows of other months pass through unchanged without a shuffle.
     """
-    batch_daily = marts.fact_usage_daily(batch)
-    keys = ["usage_date", "partner_id", "service_type", "traffic_dir", "destination", "currency"]
-    both = stored.select(*[f.name for f in FACT_USAGE_DAILY.fields]).unionByName(batch_daily)
-    merged = both.groupBy(*keys).agg(
-        F.sum("total_events").alias("total_events"),
-        F.sum("total_units").alias("total_units"),
-        F.sum("rated_revenue").alias("rated_revenue"),
+    batch_daily = marts.fact_usage_daily(batch).withColumn(_MONTH, F.trunc("usage_date", "month"))
+    touched = batch_daily.select(_MONTH).distinct()
+    on_month = stored[_MONTH].eqNullSafe(touched[_MONTH])
+    kept = stored.join(F.broadcast(touched), on_month, "left_anti")
+    reopened = stored.join(F.broadcast(touched), on_month, "left_semi")
+    merged = (
+        reopened.unionByName(batch_daily)
+        .groupBy(*USAGE_FACT_KEYS)
+        .agg(
+            F.sum("total_events").alias("total_events"),
+            F.sum("total_units").alias("total_units"),
+            F.sum("rated_revenue").alias("rated_revenue"),
+        )
     )
-    return marts.conform(merged, FACT_USAGE_DAILY)
+    columns = [f.name for f in FACT_USAGE_DAILY.fields]
+    merged = marts.conform(merged, FACT_USAGE_DAILY).withColumn(_MONTH, F.trunc("usage_date", "month"))
+    return kept.select(*columns, _MONTH).unionByName(merged)
 
 
 def upsert_usage_batches(
@@ -209,25 +222,28 @@ def upsert_usage_batches(
     A ledger of applied batch dates makes re-applying a batch after a stop a
     no-op, so nothing is counted twice. Version ``version`` of the fact is read
     (an empty fact when 0) and version ``version + 1`` is written beside it, so
-    the stored fact is never overwritten while it is being read. Returns the
-    new fact as stored and its version.
+    the stored fact is never overwritten while it is being read. Versions are
+    partitioned by usage month; a merge re-aggregates only the months its
+    batches touch. Returns the new fact as stored and its version.
     """
+    layout = T.StructType(FACT_USAGE_DAILY.fields + [T.StructField(_MONTH, T.DateType(), True)])
     arrivals = feed.withColumn("batch_date", F.to_date("created_at"))
     if applied_path is not None:
         applied = read_table(spark, applied_path)
         arrivals = arrivals.join(applied, "batch_date", "left_anti")
     if version == 0:
-        stored = spark.createDataFrame([], FACT_USAGE_DAILY)
+        stored = spark.createDataFrame([], layout)
     else:
-        stored = read_table(spark, f"{store_root}/fact/v{version}", FACT_USAGE_DAILY)
+        stored = read_table(spark, f"{store_root}/fact/v{version}", layout)
     merged = merge_usage_batch(stored, arrivals.drop("batch_date"))
     new_version = version + 1
-    write_table(merged, f"{store_root}/fact/v{new_version}")
+    write_table(merged, f"{store_root}/fact/v{new_version}", partition_by=[_MONTH])
     new_ledger = arrivals.select("batch_date").distinct()
     if applied_path is not None:
         new_ledger = new_ledger.unionByName(read_table(spark, applied_path)).distinct()
     write_table(new_ledger, f"{store_root}/applied/v{new_version}")
-    return read_table(spark, f"{store_root}/fact/v{new_version}", FACT_USAGE_DAILY), new_version
+    fact = read_table(spark, f"{store_root}/fact/v{new_version}", layout)
+    return fact.select(*FACT_USAGE_DAILY.fieldNames()), new_version
 
 
 def _count_sql(name: str, sql: str) -> str:

@@ -128,6 +128,9 @@ def _feed(spark):
         usage(5, "2024-01-01", 3, cdr_age_hours=300, created_at="2024-01-13T12:00:00"),
         usage(5, "2024-01-01", 3, cdr_age_hours=300, created_at="2024-01-13T12:00:00"),
         usage(6, "2024-01-02", 1, cdr_age_hours=None, created_at="2024-01-13T13:00:00"),
+        # No usage date: the same NULL-date group arrives in two batches.
+        usage(7, None, 2, created_at="2024-01-01T10:00:00"),
+        usage(8, None, 3, created_at="2024-01-13T14:00:00"),
     ]
     return frame(spark, "cdr_aggregates", rows)
 
