@@ -1,0 +1 @@
+"""Shared column expressions, code lists and skew-safe ordered scans."""

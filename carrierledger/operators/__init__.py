@@ -1,0 +1 @@
+"""DataFrame operators: marts, revenue integrity, receivables, treasury, forecasting, rating, assurance, quality and metrics."""

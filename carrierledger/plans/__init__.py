@@ -1,0 +1 @@
+"""Runnable jobs and the workflows that publish tables."""
