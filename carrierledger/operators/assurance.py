@@ -54,7 +54,7 @@ def invoice_baseline_anomaly(
         "invoice_currency",
         "month",
         "month_total",
-        F.count("month_total").over(prior).cast(T.IntegerType()).alias("baseline_months"),
+        F.count(F.lit(1)).over(prior).cast(T.IntegerType()).alias("baseline_months"),
         F.avg(F.col("month_total").cast(DOUBLE)).over(prior).alias("_mean"),
     )
     baseline = F.when(F.col("baseline_months") >= min_months, F.col("_mean"))
@@ -399,7 +399,7 @@ WITH monthly AS (
 ),
 based AS (
     SELECT m.*,
-           (SELECT COUNT(p.month_total) FROM monthly p
+           (SELECT COUNT(*) FROM monthly p
              WHERE p.partner_id IS NOT DISTINCT FROM m.partner_id
                AND p.invoice_currency IS NOT DISTINCT FROM m.invoice_currency
                AND p.month >= m.month - INTERVAL 6 MONTH AND p.month < m.month) AS baseline_months,
@@ -475,3 +475,46 @@ SELECT partner_id, cdr_source, CAST(COUNT(*) AS BIGINT) AS record_count,
 FROM cdr_aggregates
 GROUP BY partner_id, cdr_source
 """
+
+INVOICE_PREFLIGHT_SQL = (
+    "WITH"
+    + integrity.VALIDATED_LINES_CTE
+    + """,
+drafts AS (
+    SELECT invoice_id, partner_id, invoice_currency, CAST(date_trunc('month', billing_period_start) AS DATE) AS month
+    FROM invoices WHERE issue_date > DATE '2024-12-31' AND (status IS NULL OR status <> 'CANCELLED')
+),
+line_flags AS (
+    SELECT invoice_id, BOOL_OR(validation_status <> 'OK') AS line_flag
+    FROM fact_lines WHERE service_type <> 'FEE' GROUP BY invoice_id
+),
+rate_flags AS (
+    SELECT l.invoice_id, BOOL_OR(a.audit_status = 'OUT_OF_RANGE') AS rate_flag
+    FROM ("""
+    + rating.LINE_RATE_AUDIT_SQL
+    + """) a JOIN invoice_lines l ON l.invoice_line_id = a.invoice_line_id
+    GROUP BY l.invoice_id
+),
+anomalies AS (
+    SELECT DISTINCT partner_id, invoice_currency, month FROM ("""
+    + INVOICE_BASELINE_ANOMALY_SQL
+    + """) b WHERE is_anomaly
+),
+unbilled AS (SELECT DISTINCT partner_id, month FROM ("""
+    + UNBILLED_USAGE_SQL
+    + """) u)
+SELECT d.invoice_id, d.partner_id,
+       COALESCE(lf.line_flag, FALSE) AS line_flag,
+       COALESCE(rf.rate_flag, FALSE) AS rate_flag,
+       an.partner_id IS NOT NULL AS baseline_flag,
+       ub.partner_id IS NOT NULL AS unbilled_flag,
+       CASE WHEN COALESCE(lf.line_flag, FALSE) OR COALESCE(rf.rate_flag, FALSE)
+                 OR an.partner_id IS NOT NULL OR ub.partner_id IS NOT NULL THEN 'HOLD' ELSE 'RELEASE' END AS decision
+FROM drafts d
+LEFT JOIN line_flags lf ON lf.invoice_id = d.invoice_id
+LEFT JOIN rate_flags rf ON rf.invoice_id = d.invoice_id
+LEFT JOIN anomalies an ON an.partner_id = d.partner_id AND an.invoice_currency = d.invoice_currency
+                      AND an.month = d.month
+LEFT JOIN unbilled ub ON ub.partner_id = d.partner_id AND ub.month = d.month
+"""
+)
