@@ -8,13 +8,14 @@ mean of partners with the same risk rating, then to the mean of all partners.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrierledger.functions.columns import lit_date, month_start
+from carrierledger.functions.columns import as_date, lit_date, month_start
 from carrierledger.operators.receivables import receivable_invoices
 from carrierledger.operators.treasury import invoice_settlement
 from carrierledger.sources.schemas import MONEY_SUM
@@ -129,6 +130,62 @@ def payment_delay_forecast(
     )
 
 
+def payment_delay_backtest(
+    invoices: DataFrame,
+    payments: DataFrame,
+    partners: DataFrame,
+    disputes: DataFrame,
+    as_of: str,
+    holdout_days: int = 180,
+    near_days: int = 7,
+) -> DataFrame:
+    """How well the learned payment delays would have forecast the last ``holdout_days``.
+
+    The forecast is rerun as of the cut-off ``as_of - holdout_days`` from what
+    was known then: invoices issued by the cut-off and payments and disputes
+    dated by it (partner attributes are today's). Every invoice open at the
+    cut-off is then scored against when it was actually settled by ``as_of``,
+    beside the naive forecast "paid on the due date" (moved, like the model's,
+    to the day after the cut-off when already past). Errors are forecast minus
+    actual in days, so a positive bias means the forecast was too late.
+
+    One row per partner with an invoice open at the cut-off: the basis of its
+    learned delay, how many of its open invoices were settled in the holdout
+    (and their open amount) and how many were not, mean absolute and mean
+    signed errors of both forecasts, and the share within ``near_days``.
+    """
+    cutoff = (as_date(as_of) - dt.timedelta(days=holdout_days)).isoformat()
+    known = invoices.filter(F.col("issue_date") <= lit_date(cutoff))
+    forecast = payment_delay_forecast(known, payments, partners, disputes, cutoff)
+    actual = (
+        invoice_settlement(invoices, payments, as_of)
+        .filter(F.col("settled_date") > lit_date(cutoff))
+        .select("invoice_id", "settled_date")
+    )
+    scored = forecast.join(actual, "invoice_id", "left")
+    day_after = F.date_add(lit_date(cutoff), 1)
+    naive_date = F.greatest(F.coalesce(F.col("due_date"), day_after), day_after)
+    model_error = F.datediff("expected_payment_date", "settled_date")
+    naive_error = F.datediff(naive_date, "settled_date")
+    settled = F.col("settled_date").isNotNull()
+
+    def near(error: Column) -> Column:
+        return F.avg(F.when(settled, (F.abs(error) <= near_days).cast(DOUBLE)))
+
+    return scored.groupBy("partner_id").agg(
+        F.max("delay_basis").alias("delay_basis"),
+        F.count(F.when(settled, F.lit(1))).alias("settled_invoices"),
+        F.coalesce(F.sum(F.when(settled, F.col("open_amount"))), F.lit(ZERO)).cast(MONEY_SUM).alias("settled_open_amount"),
+        F.count(F.when(~settled, F.lit(1))).alias("unsettled_invoices"),
+        F.avg(F.abs(model_error).cast(DOUBLE)).alias("model_mae_days"),
+        F.avg(F.abs(naive_error).cast(DOUBLE)).alias("naive_mae_days"),
+        F.avg(model_error.cast(DOUBLE)).alias("model_bias_days"),
+        F.avg(naive_error.cast(DOUBLE)).alias("naive_bias_days"),
+        near(model_error).alias("model_near_share"),
+        near(naive_error).alias("naive_near_share"),
+    )
+
+
 def cash_forecast_monthly(
     invoices: DataFrame,
     payments: DataFrame,

@@ -215,6 +215,11 @@ def payment_delay_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_O
     return forecasting.payment_delay_forecast(raw.invoices, raw.payments, raw.partners, raw.disputes, as_of)
 
 
+def payment_delay_backtest(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return forecasting.payment_delay_backtest(raw.invoices, raw.payments, raw.partners, raw.disputes, as_of)
+
+
 # Rating.
 def commitment_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating.commitment_tiers(_raw(spark, data_dir).cdr_aggregates)

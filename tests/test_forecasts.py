@@ -122,3 +122,77 @@ def test_monthly_cash_forecast_parts_and_invoice_share(spark, sf01):
             expected[(inv.partner_id, month)] += open_amount
     got = {(r.partner_id, r.forecast_month): r.expected_from_invoices for r in forecast if r.expected_from_invoices}
     assert got == {k: v for k, v in expected.items() if v}
+
+
+def test_payment_backtest_learns_only_from_before_the_cutoff(spark):
+    """Made-up payment history: partner 1 pays ten days late until the cut-off, then thirty days late once.
+
+    If the backtest learned from the holdout, partner 1's delay would move off ten days.
+    """
+    from tests.builders import frame, invoice, partner, payment
+
+    invoices = frame(
+        spark,
+        "invoices",
+        [
+            invoice(1, issue="2024-01-05", due="2024-02-04"),
+            invoice(2, issue="2024-02-05", due="2024-03-06"),
+            invoice(3, issue="2024-03-20", due="2024-04-19"),
+            invoice(4, issue="2024-03-25", due="2024-04-24"),
+            invoice(5, issue="2024-05-01", due="2024-05-31"),
+            invoice(6, issue="2024-03-10", due="2024-04-09"),
+            invoice(7, partner_id=2, issue="2024-03-01", due="2024-03-31"),
+            invoice(8, issue="2024-03-01", due="2024-03-31", status="CANCELLED"),
+            invoice(9, partner_id=3, issue="2024-05-01", due="2024-05-31"),
+        ],
+    )
+    payments = frame(
+        spark,
+        "payments",
+        [
+            payment(1, 1, 100, date="2024-02-14"),
+            payment(2, 2, 100, date="2024-03-16"),
+            payment(3, 3, 100, date="2024-05-19"),
+            payment(4, 5, 100, date="2024-06-05"),
+            payment(5, 6, 40, date="2024-03-30"),
+            payment(6, 6, 60, date="2024-04-19"),
+            payment(7, 7, 100, date="2024-04-10", partner_id=2),
+        ],
+    )
+    partners = frame(spark, "partners", [partner(1), partner(2), partner(3, risk_rating="C")])
+    disputes = frame(spark, "disputes", [])
+    got = {
+        r.partner_id: r
+        for r in forecasting.payment_delay_backtest(
+            invoices, payments, partners, disputes, "2024-06-30", holdout_days=90
+        ).collect()
+    }
+    assert set(got) == {1, 2}
+    one, two = got[1], got[2]
+    assert (one.delay_basis, one.settled_invoices, one.unsettled_invoices) == ("PARTNER", 2, 1)
+    assert one.settled_open_amount == Decimal("160")
+    assert (one.model_mae_days, one.naive_mae_days) == (10.0, 20.0)
+    assert (one.model_bias_days, one.naive_bias_days) == (-10.0, -20.0)
+    assert (one.model_near_share, one.naive_near_share) == (0.5, 0.0)
+    assert (two.delay_basis, two.settled_invoices, two.unsettled_invoices) == ("RISK_RATING", 1, 0)
+    assert (two.model_mae_days, two.naive_mae_days, two.naive_bias_days) == (0.0, 8.0, -8.0)
+    assert (two.model_near_share, two.naive_near_share) == (1.0, 0.0)
+
+
+def test_payment_backtest_scores_every_open_invoice_and_beats_due_dates(spark, sf01):
+    raw = RawReader(spark, sf01)
+    backtest = forecasting.payment_delay_backtest(
+        raw.invoices, raw.payments, raw.partners, raw.disputes, "2024-12-31", holdout_days=180
+    )
+    known = raw.invoices.filter("issue_date <= DATE '2024-07-04'")
+    open_at_cutoff = forecasting.payment_delay_forecast(known, raw.payments, raw.partners, raw.disputes, "2024-07-04")
+    totals = backtest.agg(
+        F.sum(F.col("settled_invoices") + F.col("unsettled_invoices")).alias("scored"),
+        F.sum("settled_invoices").alias("n"),
+        (F.sum(F.col("model_mae_days") * F.col("settled_invoices")) / F.sum("settled_invoices")).alias("model"),
+        (F.sum(F.col("naive_mae_days") * F.col("settled_invoices")) / F.sum("settled_invoices")).alias("naive"),
+    ).first()
+    assert totals.scored == open_at_cutoff.count()
+    assert backtest.count() == open_at_cutoff.select("partner_id").distinct().count()
+    assert totals.n > 20
+    assert totals.model < totals.naive

@@ -32,6 +32,7 @@ READ_ONLY = [
     "fx_exposure",
     "cash_forecast_monthly",
     "payment_delay_forecast",
+    "payment_delay_backtest",
     "commitment_tiers",
     "rerate_usage",
     "line_rate_audit",
