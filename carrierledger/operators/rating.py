@@ -30,7 +30,11 @@ RECORD_COLUMNS = ["record_id", "cdr_date", "partner_id", "service_type", "total_
 
 
 def tier_slices(
-    cdr: DataFrame, bands=TIER_BANDS, keep: list[str] | None = None, width: int = DEFAULT_WIDTH
+    cdr: DataFrame,
+    bands=TIER_BANDS,
+    keep: list[str] | None = None,
+    width: int = DEFAULT_WIDTH,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Usage records split over commitment bands by month-to-date volume.
 
@@ -39,7 +43,8 @@ def tier_slices(
     covers [units before it, units before it + its units); each band receives
     the overlap. The running volume is computed block-wise, so one partner's
     month of traffic is never sorted in a single task. ``keep`` names further
-    record columns to carry along.
+    record columns to carry along; ``block_col`` keeps each record's block (see
+    ``running_total_before``), under which all slices of a record sit together.
 
     Repeated deliveries are identical rows, so ``distinct`` over the needed
     columns removes them: a hash aggregation that collapses copies on the map
@@ -60,6 +65,7 @@ def tier_slices(
         value_col="total_units",
         out_col="units_before",
         width=width,
+        block_col=block_col,
     )
     lo, hi = F.col("units_before"), F.col("units_before") + F.col("total_units")
     slices = F.array(
@@ -97,9 +103,14 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
     card; VERSION_MISMATCH when a chosen card's version differs from the
     record's. The card side per key is a handful of versions and prefixes;
     adaptive execution splits a skewed usage key across tasks.
+
+    The per-record aggregation groups by (block, record_id): when the cards are
+    broadcast, the slices still sit partitioned and sorted that way from the
+    running volume, so the aggregation needs neither a shuffle nor a sort.
     """
     carried = ["destination_country", "currency", "destination_prefix", "rating_version", "rated_amount"]
-    slices = tier_slices(cdr, keep=carried).select(
+    slices = tier_slices(cdr, keep=carried, block_col="block").select(
+        "block",
         "record_id",
         "partner_id",
         "service_type",
@@ -144,12 +155,12 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
                 f"{name}_card"
             ),
         ]
-    # rated_amount and rating_version are the record's own, so they are grouping keys, not buffers.
-    grouped = candidates.groupBy(
-        F.col("s.record_id").alias("record_id"),
-        F.col("s.rated_amount").alias("rated_amount"),
-        F.col("s.rating_version").alias("rating_version"),
-    ).agg(*per_band)
+    # rated_amount and rating_version are the record's own, the same on each of its slices.
+    grouped = candidates.groupBy(F.col("s.block").alias("block"), F.col("s.record_id").alias("record_id")).agg(
+        F.max("s.rated_amount").alias("rated_amount"),
+        F.max("s.rating_version").alias("rating_version"),
+        *per_band,
+    )
     exact_terms, missing_terms, mismatch_terms = [], [], []
     for name, _, _ in TIER_BANDS:
         units, chosen = F.col(f"{name}_units"), F.col(f"{name}_card")
