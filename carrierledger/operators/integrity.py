@@ -59,11 +59,33 @@ def usage_by_partner_service_day(cdr: DataFrame) -> DataFrame:
     )
 
 
-def line_usage_matches(lines: DataFrame, invoices: DataFrame, cdr: DataFrame) -> DataFrame:
+def usage_by_partner_service_day_from_grain(grain: DataFrame) -> DataFrame:
+    """``usage_by_partner_service_day`` rolled up from the daily usage grain (see marts).
+
+    A day's amount is NULL only when every group of the day sums to NULL, that
+    is when every usage row's amount is NULL, as when summed from the rows.
+    """
+    return (
+        grain.filter(
+            F.col("partner_id").isNotNull()
+            & F.col("service_type").isNotNull()
+            & F.col("cdr_date").isNotNull()
+        )
+        .groupBy("partner_id", "service_type", "cdr_date")
+        .agg(F.sum("rated_revenue").alias("rated_amount"), F.sum("usage_rows").alias("usage_rows"))
+        .withColumn("usage_month", month_start("cdr_date"))
+    )
+
+
+def line_usage_matches(
+    lines: DataFrame, invoices: DataFrame, cdr: DataFrame | None, usage: DataFrame | None = None
+) -> DataFrame:
     """Per line with at least one matching usage row: summed amount and row count.
 
     Lines whose invoice is missing, whose dates are NULL or whose range is
-    inverted explode to no month and so match nothing.
+    inverted explode to no month and so match nothing. ``usage``, when given,
+    is the usage already summed per (partner, service, day) and replaces
+    ``cdr``.
     """
     line_keys = (
         lines.select("invoice_line_id", "invoice_id", "service_type", "usage_start_date", "usage_end_date")
@@ -79,7 +101,8 @@ def line_usage_matches(lines: DataFrame, invoices: DataFrame, cdr: DataFrame) ->
             ),
         )
     )
-    usage = usage_by_partner_service_day(cdr)
+    if usage is None:
+        usage = usage_by_partner_service_day(cdr)
     joined = line_keys.join(usage, ["partner_id", "service_type", "usage_month"], "inner").filter(
         F.col("cdr_date").between(F.col("usage_start_date"), F.col("usage_end_date"))
     )
@@ -137,14 +160,20 @@ def validation_status(billed: Column, recomputed: Column, tolerance: Decimal = T
 
 
 def fact_invoice_ar_line(
-    lines: DataFrame, invoices: DataFrame, cdr: DataFrame, tolerance: Decimal = TOLERANCE
+    lines: DataFrame,
+    invoices: DataFrame,
+    cdr: DataFrame | None,
+    tolerance: Decimal = TOLERANCE,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """Validate every invoice line against rated usage.
 
     The delta is billed minus the recomputed amount, a missing recomputation
     counting as 0, so an unmatched line shows its whole billed amount.
+    ``usage`` optionally replaces ``cdr`` with usage already summed per
+    (partner, service, day).
     """
-    matches = line_usage_matches(lines, invoices, cdr)
+    matches = line_usage_matches(lines, invoices, cdr, usage)
     recomputed = F.col("recomputed_amount")
     billed = F.col("billed_amount")
     return (

@@ -107,6 +107,22 @@ def fact_usage_daily(cdr: DataFrame) -> DataFrame:
     return conform(shape_usage_daily(grouped), FACT_USAGE_DAILY)
 
 
+def usage_daily_grain(cdr: DataFrame) -> DataFrame:
+    """The daily fact's groups with their raw sums and the number of usage rows in each.
+
+    Everything built from usage at day grain or coarser can start here rather
+    than from the usage records: the daily fact drops the row count, and line
+    validation rolls it up to (partner, service, day). Publishing both then
+    reads the largest table once.
+    """
+    return cdr.groupBy(*USAGE_DAILY_KEYS).agg(*usage_daily_sums(), F.count(F.lit(1)).alias("usage_rows"))
+
+
+def fact_usage_daily_from_grain(grain: DataFrame) -> DataFrame:
+    """The daily usage fact from ``usage_daily_grain``: the same rows as ``fact_usage_daily``."""
+    return conform(shape_usage_daily(grain.drop("usage_rows")), FACT_USAGE_DAILY)
+
+
 def dim_time(
     spark: SparkSession,
     as_of: str = "2024-12-31",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carrierledger.operators import integrity, marts, quality, receivables
-from carrierledger.plans.storage import read_table, write_and_read, write_table
+from carrierledger.plans.storage import new_run_folder, read_table, write_and_read, write_table
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, MART_SCHEMAS, RAW_SCHEMAS
 from carrierledger.sources.tables import RawTables
 
@@ -69,23 +69,42 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
-    # Every mart is a function of the raw tables alone, so all seven are written at once: each
-    # write is its own Spark job, and submitting them together keeps the cluster busy while the
+    # Every mart is a function of the raw tables alone, so the marts are written together: each
+    # write is its own Spark job, and submitting them at once keeps the cluster busy while the
     # small marts finish. The run fails as a whole if any write fails.
+    #
+    # The two marts built from usage both start from one daily pre-aggregate of the usage
+    # records, written once as a table in a fresh folder of the shared folder and read back,
+    # so the largest table is read once rather than once per mart, and the usage marts restart
+    # from stored files if executors are lost.
+    def publish_usage_marts() -> None:
+        grain_path = f"{new_run_folder(spark, 'publish_marts')}/usage_daily_grain"
+        grain = write_and_read(spark, marts.usage_daily_grain(raw.cdr_aggregates), grain_path)
+        run_concurrently(
+            [
+                lambda: publish(
+                    "fact_invoice_ar_line",
+                    integrity.fact_invoice_ar_line(
+                        raw.invoice_lines,
+                        raw.invoices,
+                        None,
+                        usage=integrity.usage_by_partner_service_day_from_grain(grain),
+                    ),
+                ),
+                lambda: publish(
+                    "fact_usage_daily",
+                    marts.fact_usage_daily_from_grain(grain),
+                    ("usage_month", F.trunc("usage_date", "month")),
+                ),
+            ]
+        )
+
     run_concurrently(
         [
+            publish_usage_marts,
             lambda: publish("dim_partner", marts.dim_partner(raw.partners)),
             lambda: publish("dim_time", marts.dim_time(spark, as_of)),
             lambda: publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices)),
-            lambda: publish(
-                "fact_invoice_ar_line",
-                integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, raw.cdr_aggregates),
-            ),
-            lambda: publish(
-                "fact_usage_daily",
-                marts.fact_usage_daily(raw.cdr_aggregates),
-                ("usage_month", F.trunc("usage_date", "month")),
-            ),
             lambda: publish("fact_payment_ar", marts.fact_payment_ar(raw.payments)),
             lambda: publish(
                 "fact_ar_position_daily",

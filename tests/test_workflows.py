@@ -203,6 +203,18 @@ def test_daily_usage_conserves_totals_and_validation_keeps_lines(spark, odd):
     assert lines.select("invoice_line_id").distinct().count() == raw.invoice_lines.count()
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_usage_marts_from_the_daily_grain_equal_those_from_records(spark, scale):
+    raw = RawReader(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    grain = marts.usage_daily_grain(raw.cdr_aggregates)
+    assert rows_of(marts.fact_usage_daily_from_grain(grain)) == rows_of(marts.fact_usage_daily(raw.cdr_aggregates))
+    from_grain = integrity.fact_invoice_ar_line(
+        raw.invoice_lines, raw.invoices, None, usage=integrity.usage_by_partner_service_day_from_grain(grain)
+    )
+    direct = integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, raw.cdr_aggregates)
+    assert rows_of(from_grain) == rows_of(direct)
+
+
 def test_allocation_does_not_depend_on_chunking(spark, odd):
     raw = RawReader(spark, odd)
     whole = rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=1))
