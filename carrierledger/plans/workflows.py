@@ -122,6 +122,17 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The marts published under ``target`` by ``publish_marts``, read back with their declared columns.
+
+    The metric layer can take these in place of marts computed from the raw
+    tables: a question then reads the stored marts, a few rows per partner and
+    day, instead of aggregating the usage records again. Filters on the
+    partitioned facts' period (usage month, snapshot day) prune folders.
+    """
+    return {name: marts.conform(read_table(spark, f"{target}/{name}"), MART_SCHEMAS[name]) for name in MART_ORDER}
+
+
 def revenue_integrity_check(
     spark: SparkSession, raw: RawTables, target: str, as_of: str, months: int = 1
 ) -> DataFrame:

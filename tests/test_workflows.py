@@ -68,6 +68,23 @@ def test_publish_marts_replaces_and_reruns_identically(spark, sf001, tmp_path):
     assert first["dim_time"] == 731
 
 
+def test_metrics_over_stored_marts_equal_metrics_over_computed_marts(spark, sf001, tmp_path):
+    from carrierledger.operators import metrics
+    from carrierledger.plans import jobs
+
+    target = str(tmp_path / "marts")
+    workflows.publish_marts(spark, RawReader(spark, sf001).all(), target, "2024-12-31").collect()
+    stored = workflows.stored_marts(spark, target)
+    computed = jobs.mart_tables(spark, sf001, "2024-12-31")
+    questions = [
+        (["total_invoiced", "invoice_count", "total_ar"], ["partner_name"]),
+        (["total_billed", "total_discrepancy", "error_line_count", "total_rated_revenue"], ["partner_id"]),
+        (["total_ar", "total_overdue"], ["date_id"]),
+    ]
+    for names, by in questions:
+        assert rows_of(metrics.metric_query(stored, names, by)) == rows_of(metrics.metric_query(computed, names, by))
+
+
 def test_publish_after_a_stopped_run_equals_a_clean_run(spark, sf001, tmp_path):
     raw = RawReader(spark, sf001).all()
     clean, resumed = str(tmp_path / "clean"), str(tmp_path / "resumed")
