@@ -144,26 +144,39 @@ def raw_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per raw table, its rows that fail any audit check, tagged with the check's name.
 
-    A row failing several checks appears once per check.
+    A row failing several checks appears once per check. Each table is read
+    once: the checks become flags on its rows (repeated ids and dangling
+    references by left joins to one row per key), and each row is then
+    repeated once per failed check.
     """
     out: dict[str, DataFrame] = {}
     for name, id_col in TABLE_IDS.items():
         df = tables[name]
-        repeated = check_unique(df.select(id_col), [id_col]).select(id_col)
-        parts = [
-            df.join(repeated, id_col, "left_semi").withColumn("check_name", F.lit(f"unique_{name}")),
-            df.filter(F.col(id_col).isNull()).withColumn("check_name", F.lit(f"not_null_{name}")),
+        repeated = check_unique(df.select(id_col), [id_col]).select(
+            F.col(id_col).alias("_repeated_id"), F.lit(True).alias("_repeated")
+        )
+        flagged = df.join(repeated, df[id_col] == repeated["_repeated_id"], "left")
+        checks = [
+            (f"unique_{name}", F.coalesce(F.col("_repeated"), F.lit(False))),
+            (f"not_null_{name}", F.col(id_col).isNull()),
         ]
         for table, column, values in ACCEPTED_VALUES:
             if table == name:
-                bad = df.filter(F.col(column).isNotNull() & ~F.col(column).isin(values))
-                parts.append(bad.withColumn("check_name", F.lit(f"accepted_{name}_{column}")))
-        for child, column, parent, pcol in REFERENCES:
+                checks.append((f"accepted_{name}_{column}", F.col(column).isNotNull() & ~F.col(column).isin(values)))
+        for i, (child, column, parent, pcol) in enumerate(REFERENCES):
             if child == name:
-                parents = tables[parent].select(F.col(pcol).alias(column))
-                bad = df.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
-                parts.append(bad.select(*df.columns).withColumn("check_name", F.lit(f"ref_{child}_{column}")))
-        out[name] = _union_all([p.select(*df.columns, "check_name") for p in parts])
+                key, found = f"_parent_key_{i}", f"_parent_found_{i}"
+                parents = (
+                    tables[parent]
+                    .filter(F.col(pcol).isNotNull())
+                    .select(F.col(pcol).alias(key))
+                    .distinct()
+                    .withColumn(found, F.lit(True))
+                )
+                flagged = flagged.join(parents, flagged[column] == parents[key], "left")
+                checks.append((f"ref_{child}_{column}", F.col(column).isNotNull() & F.col(found).isNull()))
+        failed = F.array_compact(F.array(*[F.when(cond, F.lit(check)) for check, cond in checks]))
+        out[name] = flagged.select(*[df[c] for c in df.columns], F.explode(failed).alias("check_name"))
     return out
 
 

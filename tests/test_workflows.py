@@ -232,6 +232,34 @@ def test_usage_marts_from_the_daily_grain_equal_those_from_records(spark, scale)
     assert rows_of(from_grain) == rows_of(direct)
 
 
+def test_quarantine_in_one_pass_equals_one_branch_per_check(spark, odd):
+    from carrierledger.functions.enums import ACCEPTED_VALUES, REFERENCES
+
+    tables = RawReader(spark, odd).all()
+    tables = {name: getattr(tables, name) for name in RAW_SCHEMAS}
+    got = quality.quarantine_rows(tables)
+    for name, id_col in quality.TABLE_IDS.items():
+        df = tables[name]
+        repeated = df.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+        parts = [
+            df.join(repeated, id_col, "left_semi").withColumn("check_name", F.lit(f"unique_{name}")),
+            df.filter(F.col(id_col).isNull()).withColumn("check_name", F.lit(f"not_null_{name}")),
+        ]
+        for table, column, values in ACCEPTED_VALUES:
+            if table == name:
+                bad = df.filter(F.col(column).isNotNull() & ~F.col(column).isin(values))
+                parts.append(bad.withColumn("check_name", F.lit(f"accepted_{name}_{column}")))
+        for child, column, parent, pcol in REFERENCES:
+            if child == name:
+                parents = tables[parent].select(F.col(pcol).alias(column))
+                bad = df.filter(F.col(column).isNotNull()).join(parents, column, "left_anti").select(*df.columns)
+                parts.append(bad.withColumn("check_name", F.lit(f"ref_{child}_{column}")))
+        expected = Counter()
+        for part in parts:
+            expected += rows_of(part.select(*df.columns, "check_name"))
+        assert rows_of(got[name]) == expected, name
+
+
 def test_allocation_does_not_depend_on_chunking(spark, odd):
     raw = RawReader(spark, odd)
     whole = rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=1))
