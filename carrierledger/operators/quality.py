@@ -180,6 +180,31 @@ def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def table_check_names(name: str) -> list[str]:
+    """The audit checks run on one raw table, in audit order."""
+    return (
+        [f"unique_{name}", f"not_null_{name}"]
+        + [f"accepted_{name}_{column}" for table, column, _ in ACCEPTED_VALUES if table == name]
+        + [f"ref_{child}_{column}" for child, column, _, _ in REFERENCES if child == name]
+    )
+
+
+def audit_from_quarantine(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """The audit counts (one row per check, 0 when clean) from the tables of ``quarantine_rows``.
+
+    Each check's violation count is the number of rows quarantined under it,
+    so once the offending rows are stored the audit reads only them, not the
+    raw tables again.
+    """
+    per_table = []
+    for name in TABLE_IDS:
+        names = table_check_names(name)
+        summary = quarantined[name].agg(*[F.count_if(F.col("check_name") == c).alias(c) for c in names])
+        stacked = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
+        per_table.append(summary.selectExpr(f"stack({len(names)}, {stacked}) AS (check_name, violations)"))
+    return _union_all(per_table)
+
+
 def dedupe_records(cdr: DataFrame) -> DataFrame:
     """One row per distinct record_id; repeated deliveries are identical rows, so ``distinct`` keeps one.
 

@@ -197,16 +197,20 @@ def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataF
     """Run every check over the whole raw input, write the audit and the offending rows.
 
     Offending rows go to one quarantine table per raw table, tagged with the
-    failed check. Returns the audit table as stored.
+    failed check; each raw table is read once for it. The audit counts are
+    then taken from the stored quarantine tables, which hold only offending
+    rows. Returns the audit table as stored.
     """
     tables = {name: getattr(raw, name) for name in RAW_SCHEMAS}
     quarantine = quality.quarantine_rows(tables)
-    steps: list[Callable[[], object]] = [
-        (lambda name=name, rows=rows: write_table(rows, f"{target}/quarantine/{name}"))
-        for name, rows in quarantine.items()
-    ]
-    steps.append(lambda: write_table(quality.raw_quality_audit(tables), f"{target}/audit"))
-    run_concurrently(steps)
+    run_concurrently(
+        [
+            (lambda name=name, rows=rows: write_table(rows, f"{target}/quarantine/{name}"))
+            for name, rows in quarantine.items()
+        ]
+    )
+    stored = {name: read_table(spark, f"{target}/quarantine/{name}") for name in quarantine}
+    write_table(quality.audit_from_quarantine(stored), f"{target}/audit")
     return read_table(spark, f"{target}/audit")
 
 

@@ -260,6 +260,14 @@ def test_quarantine_in_one_pass_equals_one_branch_per_check(spark, odd):
         assert rows_of(got[name]) == expected, name
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_audit_from_quarantine_equals_audit_from_raw_tables(spark, scale):
+    raw = RawReader(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).all()
+    tables = {name: getattr(raw, name) for name in RAW_SCHEMAS}
+    from_rows = quality.audit_from_quarantine(quality.quarantine_rows(tables))
+    assert rows_of(from_rows) == rows_of(quality.raw_quality_audit(tables))
+
+
 def test_allocation_does_not_depend_on_chunking(spark, odd):
     raw = RawReader(spark, odd)
     whole = rows_of(treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31", chunks=1))
