@@ -17,14 +17,18 @@ BLOCK_SCHEMA = "gram long, content long, doc_id long, text_key int, first int, l
 
 
 def shared_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks whose gram occurs in another block."""
+    """The blocks whose gram occurs in another block, with gram and content together as ``block``.
+
+    Later steps group and join by ``block``, so that the rows of a frequent
+    gram are dealt out anew and do not stay in one task.
+    """
     grams = blocks.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    return blocks.join(grams, "gram", "left_semi")
+    return blocks.join(grams, "gram", "left_semi").select(F.struct("gram", "content").alias("block"), *PLACE)
 
 
 def block_classes(shared: DataFrame) -> DataFrame:
     """One row per distinct block: its copies (``n``) and the place of the earliest one."""
-    return shared.groupBy("gram", "content").agg(
+    return shared.groupBy("block").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("place")
     )
 

@@ -27,10 +27,20 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 SLICE_BYTES = 1 << 16
 
 
+#: Stands for a missing id inside joins, so that no join has to filter NULLs and all can share one shuffle of the texts.
+NO_ID = -(2**63)
+
+
 def texts_by_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, text_key, text: NULL texts count as empty; the key tells apart texts under a repeated id."""
+    """doc_id, text_key, text: NULL texts count as empty; the key tells apart texts under a repeated or missing id."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"))
+    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID).cast("long"))
+    return docs.select(doc_id.alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text"))
+
+
+def with_missing_ids(result: DataFrame) -> DataFrame:
+    """The rows of a result with NULL again where ``texts_by_key`` found no id."""
+    return result.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

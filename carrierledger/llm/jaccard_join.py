@@ -63,7 +63,7 @@ def similar_documents(
     folder = storage.new_run_folder(spark, "similar_documents")
     runs = runs_needed(similarity, recall)
     sets = storage.write_and_read(
-        spark, texts.where("doc_id IS NOT NULL").mapInArrow(_sets(runs, similarity), SET_SCHEMA), f"{folder}/sets"
+        spark, texts.where(F.col("doc_id") != arrays.NO_ID).mapInArrow(_sets(runs, similarity), SET_SCHEMA), f"{folder}/sets"
     )
     classes = sets.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.countDistinct("doc_id").alias("copies"), F.first("picks").alias("picks")
@@ -87,7 +87,7 @@ def similar_documents(
         .select("set_key", F.coalesce("component", "item").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     member = sets.join(found, "set_key").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
-    ids = texts.select("doc_id")
+    ids = docs.select(F.col(id_col).cast("long").alias("doc_id"))
     return ids.join(member, "doc_id", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),

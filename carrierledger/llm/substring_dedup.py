@@ -36,8 +36,8 @@ def remove_repeated_words(
 
     The first occurrence stays: the one in the document with the smallest id,
     and there the leftmost. NULL texts have no words. Rows that repeat another
-    row count as the same document; rows without an id come first and keep
-    their text. Other columns of ``docs`` are not read. ``window`` is 4 or more.
+    row count as the same document, and documents without an id come before
+    all others. Other columns of ``docs`` are not read. ``window`` is 4 or more.
     """
     texts = arrays.texts_by_key(docs, id_col, text_col)
     folder = storage.new_run_folder(spark, "repeated_words")
@@ -48,12 +48,13 @@ def remove_repeated_words(
     classes = anchors.block_classes(shared)
     place = F.struct(*anchors.PLACE)
     copies = (
-        shared.join(classes.where("n > 1").drop("n"), ["gram", "content"])
+        shared.join(classes.where("n > 1").drop("n"), "block")
         .where(place > F.col("place"))
         .select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     )
-    differing = classes.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    firsts = classes.join(differing, "gram", "left_semi").select("place.*")
+    by_gram = classes.select(F.col("block.gram").alias("gram"), "place.*")
+    differing = by_gram.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    firsts = by_gram.join(differing, "gram", "left_semi")
     windows = anchors.with_texts(texts, firsts, ["first", "last"]).mapInArrow(_windows(window), WINDOW_SCHEMA)
     earliest = (
         windows.groupBy("hash1", "hash2")
@@ -66,7 +67,7 @@ def remove_repeated_words(
         .where(F.struct("doc_id", "text_key", "start") > F.col("place"))
         .select("doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
     )
-    return anchors.with_spans(texts, copies.unionByName(repeats)).mapInArrow(_cut, RESULT_SCHEMA)
+    return arrays.with_missing_ids(anchors.with_spans(texts, copies.unionByName(repeats)).mapInArrow(_cut, RESULT_SCHEMA))
 
 
 def _blocks(window: int):

@@ -47,9 +47,8 @@ def remove_repeated_bytes(
     """Per document: how many bytes go, the removed [start, end) spans, and a digest of what is left.
 
     NULL texts count as empty. Texts shorter than ``window`` keep everything.
-    A row that repeats another is a copy of it, so both lose their text. Rows
-    without an id count as copies of others but keep their own text.
-    Other columns of ``docs`` are not read. ``window`` is at least 32.
+    A row that repeats another is a copy of it, so both lose their text, with
+    or without an id. Other columns of ``docs`` are not read. ``window`` is at least 32.
     """
     texts = arrays.texts_by_key(docs, id_col, text_col)
     folder = storage.new_run_folder(spark, "repeated_bytes")
@@ -57,16 +56,17 @@ def remove_repeated_bytes(
         spark, texts.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA), f"{folder}/blocks"
     )
     shared = anchors.shared_blocks(blocks)
-    classes = anchors.block_classes(shared).select("gram", "content", "n", "place.*")
+    classes = anchors.block_classes(shared).select("block.*", "n", "place.*")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = anchors.with_texts(texts, classes, ["gram", "content", "n", "first", "last", "anchor"]).mapInArrow(
         _sorted_runs(window, buckets), RUN_SCHEMA
     )
     found = runs.groupBy("bucket").applyInArrow(_merge_bucket(window), FOUND_SCHEMA)
-    spans = shared.join(found, ["gram", "content"]).select(
+    found = found.select(F.struct("gram", "content").alias("block"), "back", "ahead")
+    spans = shared.join(found, "block").select(
         "doc_id", "text_key", (F.col("anchor") - F.col("back")).alias("start"), (F.col("anchor") + F.col("ahead")).alias("end")
     )
-    return anchors.with_spans(texts, spans).mapInArrow(_cut, RESULT_SCHEMA)
+    return arrays.with_missing_ids(anchors.with_spans(texts, spans).mapInArrow(_cut, RESULT_SCHEMA))
 
 
 def _blocks(window: int):

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierledger.llm import arrays
@@ -76,7 +76,7 @@ def encode_texts(
     pieces = storage.write_and_read(spark, texts.mapInArrow(_long_run_pieces(piece_bytes), PIECE_SCHEMA), f"{folder}/pieces")
     direct = texts.mapInArrow(_encode_plain(vocabulary, piece_bytes), IDS_SCHEMA)
     if pieces.isEmpty():
-        return direct
+        return arrays.with_missing_ids(direct)
     encoded = pieces.repartition("doc_id", "text_key", "place").mapInArrow(
         _encode_pieces(vocabulary), "doc_id long, text_key int, place int, joined boolean, ids array<int>"
     )
@@ -85,10 +85,8 @@ def encode_texts(
         .agg(F.sort_array(F.collect_set(F.struct("place", "joined", "ids"))).alias("pieces"))
         .mapInArrow(_join_pieces(vocabulary), "doc_id long, text_key int, long_ids array<int>")
     )
-    same = direct["doc_id"].eqNullSafe(whole["doc_id"]) & (direct["text_key"] == whole["text_key"])
-    return direct.join(whole, same, "left").select(
-        direct["doc_id"], direct["text_key"], F.coalesce("ids", "long_ids").alias("ids")
-    )
+    every = direct.join(whole, ["doc_id", "text_key"], "left")
+    return arrays.with_missing_ids(every.select("doc_id", "text_key", F.coalesce("ids", "long_ids").alias("ids")))
 
 
 def has_long_run(data: np.ndarray, limit: int) -> bool:
@@ -241,7 +239,7 @@ def _join_pieces(vocabulary: str):
 
 
 def decode_ids(ids: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, and ``packed``, the ids as little-endian 32-bit integers."""
+    """doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit integers) and ``decoded``, the text of the ids."""
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
 
@@ -262,7 +260,3 @@ def decode_ids(ids: DataFrame, tokenizer_file: str) -> DataFrame:
             )
 
     return ids.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded string")
-
-
-def text_digest(text: Column) -> Column:
-    return F.sha2(F.encode(text, "UTF-8"), 256)
