@@ -9,7 +9,7 @@ member needs to be looked at in detail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACE = ["doc_id", "text_key", "first", "last", "anchor"]
@@ -33,6 +33,36 @@ def block_classes(shared: DataFrame) -> DataFrame:
     )
 
 
+def frequent_grams(sampled_blocks: DataFrame, most: int = 10_000, least: int = 20) -> DataFrame:
+    """The grams seen most often in a sample, ``most`` at the most. Any other gram has a small share of all blocks."""
+    counts = sampled_blocks.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    rows = counts.orderBy(F.desc("n"), "gram").limit(most).select("gram").collect()
+    return sampled_blocks.sparkSession.createDataFrame(rows, "gram long")
+
+
+def copies_and_firsts(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Places of blocks that copy an earlier one (``copy``), and of first copies whose gram also stands in another block.
+
+    All blocks of a gram meet in one task, which needs a single shuffle. The
+    blocks of ``frequent`` grams, a bounded list, are counted and joined
+    instead, so that none of those grams has to fit one task.
+    """
+    frequent = F.broadcast(frequent)
+    by_content = Window.partitionBy("gram", "content").orderBy("doc_id", "text_key", "first")
+    by_gram = Window.partitionBy("gram")
+    met = (
+        blocks.join(frequent, "gram", "left_anti")
+        .withColumn("copy", F.row_number().over(by_content) > 1)
+        .withColumn("differs", F.min("content").over(by_gram) != F.max("content").over(by_gram))
+        .where("copy OR differs")
+        .select("copy", *PLACE)
+    )
+    hot = blocks.join(frequent, "gram", "left_semi").select(F.struct("gram", "content").alias("block"), *PLACE)
+    first = hot.groupBy("block").agg(F.min(F.struct(*PLACE)).alias("place"))
+    hot = hot.join(first, "block").select((F.struct(*PLACE) > F.col("place")).alias("copy"), *PLACE)
+    return met.unionByName(hot)
+
+
 def with_texts(texts: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
     """Each text with the list of the places that name it; texts without any are left out."""
     listed = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*columns)).alias("places"))

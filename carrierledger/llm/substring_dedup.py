@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from carrierledger.llm import anchors, arrays
 from carrierledger.plans import storage
 
-GRAM = 4
+GRAM = 8
+#: One document in so many shows which grams are frequent.
+SAMPLE = 64
 #: A second base, for hashes of 128 bits where single windows are counted.
 SECOND_BASE = np.uint64(0xD6E8FEB86659FD93)
 WINDOW_SCHEMA = "hash1 long, hash2 long, doc_id long, text_key int, start int"
@@ -37,24 +39,17 @@ def remove_repeated_words(
     The first occurrence stays: the one in the document with the smallest id,
     and there the leftmost. NULL texts have no words. Rows that repeat another
     row count as the same document, and documents without an id come before
-    all others. Other columns of ``docs`` are not read. ``window`` is 4 or more.
+    all others. Other columns of ``docs`` are not read. ``window`` is 8 or more.
     """
     texts = arrays.texts_by_key(docs, id_col, text_col)
-    folder = storage.new_run_folder(spark, "repeated_words")
-    blocks = storage.write_and_read(
-        spark, texts.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA), f"{folder}/blocks"
+    blocks = texts.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SAMPLE)) == 0)
+    frequent = anchors.frequent_grams(sample.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA))
+    found = storage.write_and_read(
+        spark, anchors.copies_and_firsts(blocks, frequent), storage.new_run_folder(spark, "repeated_words")
     )
-    shared = anchors.shared_blocks(blocks)
-    classes = anchors.block_classes(shared)
-    place = F.struct(*anchors.PLACE)
-    copies = (
-        shared.join(classes.where("n > 1").drop("n"), "block")
-        .where(place > F.col("place"))
-        .select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
-    )
-    by_gram = classes.select(F.col("block.gram").alias("gram"), "place.*")
-    differing = by_gram.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    firsts = by_gram.join(differing, "gram", "left_semi")
+    copies = found.where("copy").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+    firsts = found.where("NOT copy")
     windows = anchors.with_texts(texts, firsts, ["first", "last"]).mapInArrow(_windows(window), WINDOW_SCHEMA)
     earliest = (
         windows.groupBy("hash1", "hash2")

@@ -1,12 +1,13 @@
 """Find embeddings that point in nearly the same direction.
 
-A filter is a spherical cap: all vectors whose product with the filter's
-direction exceeds a threshold. Close vectors are likely to fall into the same
-caps. Directions come from random product codes: the rotated vector is divided
-into blocks, each with its own random code words, and every combination of one
-word per block is a direction. So there are hundreds of millions of caps, yet
-all those that hold a vector are listed from a few tables of partial products.
-Vectors that share a cap are compared exactly.
+A filter is a spherical cap around a direction: it holds the vectors whose
+product with the direction exceeds a threshold. Close vectors are likely to
+fall into the same caps. Directions come from random product codes: the rotated
+vector is divided into blocks, each with its own random code words, and every
+combination of one word per block is a direction. So there are millions of
+caps, yet those that hold a vector are listed from a few tables of partial
+products. The threshold is set for each vector so that a fixed number of caps
+holds it. Vectors that share a cap are compared exactly.
 """
 
 from __future__ import annotations
@@ -29,35 +30,33 @@ BLOCKS = 4
 class Caps:
     """The caps of one random rotation for vectors of ``dims`` numbers."""
 
-    def __init__(self, dims: int, words: int, height: float, seed: int):
+    def __init__(self, dims: int, words: int, seed: int):
         rng = np.random.default_rng([seed, dims])
         self.rotation = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
         self.parts = np.array_split(np.arange(dims), BLOCKS)
         codes = [rng.normal(size=(len(part), words)) for part in self.parts]
-        self.codes = [c / np.maximum(np.linalg.norm(c, axis=0), 1e-12) / BLOCKS**0.5 for c in codes]
-        self.least, self.words = height / dims**0.5, words
+        self.codes = [c / np.maximum(np.linalg.norm(c, axis=0), 1e-12) for c in codes]
+        self.words = words
 
-    def holding(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """For each unit vector the numbers of all caps it lies in."""
+    def holding(self, units: np.ndarray, caps: int) -> np.ndarray:
+        """For each unit vector the numbers of the ``caps`` caps that it lies deepest in."""
         turned = units @ self.rotation
-        partial = [turned[:, part] @ code for part, code in zip(self.parts, self.codes)]
-        for a, b, c, d in zip(*partial):
+        out = np.empty((len(units), caps), np.int64)
+        for row, (a, b, c, d) in enumerate(zip(*(turned[:, part] @ code for part, code in zip(self.parts, self.codes)))):
             left, right = np.add.outer(a, b).ravel(), np.add.outer(c, d).ravel()
-            i, j = np.flatnonzero(left >= self.least - right.max()), np.flatnonzero(right >= self.least - left.max())
-            j = j[np.argsort(-right[j])]
-            counts = np.searchsorted(-right[j], left[i] - self.least, "right")
-            first = np.repeat(i, counts)
-            place = np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield first * self.words**2 + j[place]
+            i, j = np.argpartition(-left, caps)[:caps], np.argpartition(-right, caps)[:caps]
+            best = np.argpartition(-np.add.outer(left[i], right[j]).ravel(), caps)[:caps]
+            out[row] = i[best // caps] * self.words**2 + j[best % caps]
+        return out
 
 
 def similar_vectors(
     spark: SparkSession,
     vectors: DataFrame,
     cosine: float = 0.9,
-    rotations: int = 2,
-    words: int = 128,
-    height: float = 5.0,
+    rotations: int = 3,
+    words: int = 64,
+    caps: int = 32,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -67,9 +66,11 @@ def similar_vectors(
     in double precision; ``component_id`` is the smallest id connected by such
     links. NULL, empty and zero vectors and those with NULL or non-finite
     numbers link with nothing, nor do vectors of different length, nor rows
-    without an id. Rows that repeat an id count as one vector. ``height`` is a
-    cap's distance from the centre in standard deviations: higher caps hold
-    fewer vectors, and need more ``words`` to keep as many caps per vector.
+    without an id. Rows that repeat an id count as one vector.
+
+    Each of the ``rotations`` has ``words ** 4`` caps. For many more than ten
+    million vectors take more words, so that caps stay small; more ``caps`` per
+    vector or more rotations find more of the pairs close to the threshold.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = rows.where(
@@ -84,7 +85,7 @@ def similar_vectors(
     classes = keyed.groupBy("vector_key").agg(F.min("vec_id").alias("item"), F.countDistinct("vec_id").alias("copies"))
     classes = storage.write_and_read(spark, classes, f"{folder}/classes")
     firsts = keyed.join(classes, "vector_key").where("vec_id = item").dropDuplicates(["item", "vector_key"]).select("item", "copies", "vector")
-    members = firsts.mapInArrow(_caps(rotations, words, height), "bucket long, item long").distinct()
+    members = firsts.mapInArrow(_caps(rotations, words, caps), "bucket long, item long").distinct()
     linked = bucket_join.linked_items(spark, members, lambda items: firsts.join(items, "item"), _cosine(cosine))
     linked = storage.write_and_read(spark, linked, f"{folder}/links")
     groups = connected_components(spark, linked.where("other IS NOT NULL").select(F.col("item").alias("a"), F.col("other").alias("b")))
@@ -124,9 +125,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("vec_id"), pa.array(keys, pa.binary()), batch.column("vector")], ["vec_id", "vector_key", "vector"])
 
 
-def _caps(rotations: int, words: int, height: float):
+def _caps(rotations: int, words: int, caps: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caps: dict[tuple[int, int], Caps] = {}
+        known: dict[tuple[int, int], Caps] = {}
         for batch in batches:
             values, begin = matrix(batch.column("vector"))
             items, sizes = batch.column("item").to_numpy(), np.diff(begin)
@@ -134,13 +135,11 @@ def _caps(rotations: int, words: int, height: float):
                 rows = np.flatnonzero(sizes == dims)
                 unit = units(values[begin[rows][:, None] + np.arange(dims)])
                 for turn in range(rotations):
-                    if (turn, dims) not in caps:
-                        caps[turn, dims] = Caps(dims, words, height, turn)
-                    for part in range(0, len(rows), 1000):
-                        found = list(caps[turn, dims].holding(unit[part : part + 1000]))
-                        item = np.repeat(items[rows[part : part + 1000]], [len(f) for f in found])
-                        number = arrays.mixed(np.concatenate(found).astype(np.uint64) * np.uint64(rotations) + np.uint64(turn) ^ np.uint64(dims << 48))
-                        yield pa.record_batch([arrays.signed(number), pa.array(item)], ["bucket", "item"])
+                    if (turn, dims) not in known:
+                        known[turn, dims] = Caps(dims, words, turn)
+                    found = known[turn, dims].holding(unit, caps).astype(np.uint64)
+                    number = arrays.mixed(found * np.uint64(rotations) + np.uint64(turn) ^ np.uint64(dims << 40))
+                    yield pa.record_batch([arrays.signed(number.ravel()), pa.array(np.repeat(items[rows], caps))], ["bucket", "item"])
 
     return run
 

@@ -51,7 +51,7 @@ def test_bytes_that_stand_twice_go_everywhere(spark, seed):
 
 @pytest.mark.parametrize("seed", range(3))
 def test_later_repeats_of_words_go(spark, seed):
-    window, docs = 6, made_up_documents(seed)
+    window, docs = 9, made_up_documents(seed)
     seen: set[tuple[bytes, ...]] = set()
     want = {}
     for i, text in docs:
