@@ -23,6 +23,7 @@ from carrierledger.llm import anchors, arrays
 from carrierledger.plans import storage
 
 GRAM = 8
+BLOCK_SCHEMA = anchors.BLOCK_SCHEMA + ", again boolean"
 #: One document in so many shows which grams are frequent.
 SAMPLE = 64
 #: A second base, for hashes of 128 bits where single windows are counted.
@@ -42,13 +43,19 @@ def remove_repeated_words(
     all others. Other columns of ``docs`` are not read. ``window`` is 8 or more.
     """
     texts = arrays.texts_by_key(docs, id_col, text_col)
-    blocks = texts.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SAMPLE)) == 0)
-    frequent = anchors.frequent_grams(sample.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA))
+    folder = storage.new_run_folder(spark, "repeated_words")
+    blocks = storage.write_and_read(spark, texts.mapInArrow(_blocks(window), BLOCK_SCHEMA), f"{folder}/blocks")
+    once = blocks.where("NOT again").drop("again")
+    sample = once.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SAMPLE)) == 0)
     found = storage.write_and_read(
-        spark, anchors.copies_and_firsts(blocks, frequent), storage.new_run_folder(spark, "repeated_words")
+        spark, anchors.copies_and_firsts(once, anchors.frequent_grams(sample)), f"{folder}/found"
+    )
+    copies = (
+        found.where("copy")
+        .select("doc_id", "text_key", "first", "last")
+        .unionByName(blocks.where("again").select("doc_id", "text_key", "first", "last"))
+        .select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     )
-    copies = found.where("copy").select("doc_id", "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     firsts = found.where("NOT copy")
     windows = anchors.with_texts(texts, firsts, ["first", "last"]).mapInArrow(_windows(window), WINDOW_SCHEMA)
     earliest = (
@@ -66,6 +73,8 @@ def remove_repeated_words(
 
 
 def _blocks(window: int):
+    """Blocks of windows; ``again`` marks those that repeat an earlier block of their own document."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.utf8(batch.column("text"))
@@ -77,10 +86,12 @@ def _blocks(window: int):
                     continue
                 row = np.searchsorted(bounds, first, "right") - 1
                 places = [pa.array((x - bounds[row]).astype(np.int32)) for x in (first, last, anchor)]
-                at = pa.array(row + i)
+                at, content = pa.array(row + i), arrays.span_hashes(words, first, last + window)
+                again = np.ones(len(first), bool)
+                again[np.unique(arrays.mixed(arrays.mixed(gram * arrays.BASE + content) + row.astype(np.uint64)), return_index=True)[1]] = False
                 yield pa.record_batch(
-                    [arrays.signed(gram), arrays.signed(arrays.span_hashes(words, first, last + window)), ids.take(at), keys.take(at), *places],
-                    ["gram", "content", *anchors.PLACE],
+                    [arrays.signed(gram), arrays.signed(content), ids.take(at), keys.take(at), *places, pa.array(again)],
+                    ["gram", "content", *anchors.PLACE, "again"],
                 )
 
     return run
