@@ -33,8 +33,12 @@ def block_classes(shared: DataFrame) -> DataFrame:
     )
 
 
-def frequent_grams(sampled_blocks: DataFrame, most: int = 10_000, least: int = 20) -> DataFrame:
-    """The grams seen most often in a sample, ``most`` at the most. Any other gram has a small share of all blocks."""
+def frequent_grams(sampled_blocks: DataFrame, most: int = 10_000, least: int = 2_000) -> DataFrame:
+    """The grams seen most often in a sample, ``most`` at the most.
+
+    Any other gram either has a small share of all blocks or so few that one
+    task handles them easily.
+    """
     counts = sampled_blocks.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     rows = counts.orderBy(F.desc("n"), "gram").limit(most).select("gram").collect()
     return sampled_blocks.sparkSession.createDataFrame(rows, "gram long")
