@@ -9,7 +9,7 @@ the embedding then find items for item-sized windows of a text, and the walks
 are repeated until the wanted recall. Each candidate is verified by its exact
 edit distance.
 
-Windows are only taken where so many word pairs of some item stand together
+Windows are only taken where so many word triples of the items stand together
 that an item within the allowed distance is possible at all.
 """
 
@@ -118,13 +118,18 @@ class Matcher:
         self.ids, self.items = [i for i, _ in kept], [w for _, w in kept]
         self.allowed = [int((1 - similarity) * len(w) + 1e-9) for w in self.items]
         self.walks = math.ceil(math.log(1 - recall) / math.log(1 - EQUAL_PLACES**KEY_PLACES) / KEYS_PER_WALK)
-        self.pairs = np.zeros(1 << 22, bool)
+        self.triples = np.zeros(1 << 22, bool)
         self.groups: dict[int, tuple[list[np.ndarray], list[dict[int, list[int]]]]] = {}
-        self.window, self.least = 12, 12
+        self.window, self.least = 24, 24
         for number, words in enumerate(self.items):
-            self.pairs[self._pairs(words)] = True
+            self.triples[self._triples(words)] = True
             n, d = len(words), self.allowed[number]
-            self.least = min(self.least, math.ceil(max(0, n - 1 - 2 * d) / math.ceil((n + d) / self.window)))
+            self.least = min(self.least, math.ceil(max(0, n - 2 - 3 * d) / math.ceil((n + d) / self.window)))
+        hashes = [np.unique(self._triples(w)) for w in self.items]
+        self.triple_hash = np.concatenate([*hashes, np.empty(0, np.int64)])
+        self.triple_item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+        spare = [len(w) - 2 - len(h) for w, h in zip(self.items, hashes)]  # triples that an item repeats
+        self.needed = np.array([len(w) - 2 - 3 * d - r for w, d, r in zip(self.items, self.allowed, spare)])
         for size in sorted({self._size(w) for w in self.items}):
             rng = np.random.default_rng(size)
             places = [rng.integers(0, 2 * size, (KEYS_PER_WALK, KEY_PLACES)) for _ in range(self.walks)]
@@ -144,8 +149,9 @@ class Matcher:
         return 1 << (len(words).bit_length() - 1)
 
     @staticmethod
-    def _pairs(words: np.ndarray) -> np.ndarray:
-        return (arrays.mixed(words[:-1] * arrays.BASE + words[1:]) >> np.uint64(42)).astype(np.int64)
+    def _triples(words: np.ndarray) -> np.ndarray:
+        """A 22-bit hash of every three consecutive words; an edit changes three of them at most."""
+        return (arrays.mixed((words[:-2] * arrays.BASE + words[1:-1]) * arrays.BASE + words[2:]) >> np.uint64(42)).astype(np.int64)
 
     def _keys(self, rows: np.ndarray, size: int, places: list[np.ndarray]) -> Iterator[np.ndarray]:
         for seed, chosen in enumerate(places):
@@ -161,9 +167,9 @@ class Matcher:
         if self.least <= 0:
             yield from ((row, a, b) for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if b > a)
             return
-        if len(words) < 2:
+        if len(words) < 3:
             return
-        known = self.pairs[self._pairs(words)]
+        known = self.triples[self._triples(words)]
         total = np.r_[0, np.cumsum(known)]
         ends = np.minimum(np.arange(len(known)) + self.window, len(known))
         dense = np.flatnonzero(total[ends] - total[:-1] >= self.least)
@@ -177,20 +183,30 @@ class Matcher:
             yield r, max(int(bounds[r]), a - reach), min(int(bounds[r + 1]), b + reach)
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(item id, distance, start, end) of the items found in one stretch of words."""
-        candidates: set[int] = set()
+        """(item id, distance, start, end) of the items found in one stretch of words.
+
+        Only items of which enough triples occur are looked for. The walks go on
+        until each has shared a key with some window and been verified.
+        """
+        seen = self._triples(words)
+        near = np.bincount(self.triple_item[np.isin(self.triple_hash, seen)], minlength=len(self.items))
+        possible = np.flatnonzero(near >= self.needed)
         for size, (places, tables) in self.groups.items():
+            waiting = {i for i in possible.tolist() if self._size(self.items[i]) == size}
+            if not waiting:
+                continue
             rows = np.lib.stride_tricks.sliding_window_view(np.pad(words, (0, 2 * size)), 2 * size)[: len(words)]
             for keys, table in zip(self._keys(rows, size, places), tables):
-                for key in set(keys.tolist()) & table.keys():
-                    candidates.update(table[key])
-        for i in sorted(candidates):
-            distance = edit_matches(self.items[i], words)
-            end = int(distance.argmin())
-            if distance[end] <= self.allowed[i]:
-                back = edit_matches(self.items[i][::-1], words[: end + 1][::-1])
-                start = end - int(back.argmin())
-                yield self.ids[i], int(distance[end]), start, end + 1
+                candidates = {i for key in set(keys.tolist()) & table.keys() for i in table[key]} & waiting
+                for i in sorted(candidates):
+                    distance = edit_matches(self.items[i], words)
+                    end = int(distance.argmin())
+                    if distance[end] <= self.allowed[i]:
+                        back = edit_matches(self.items[i][::-1], words[: end + 1][::-1])
+                        yield self.ids[i], int(distance[end]), end - int(back.argmin()), end + 1
+                waiting -= candidates
+                if not waiting:
+                    break
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,7 +46,7 @@ def similar_documents(
     docs: DataFrame,
     similarity: float = 0.8,
     recall: float = 0.999,
-    large: int = 100,
+    large: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -71,7 +71,7 @@ def similar_documents(
     classes = storage.write_and_read(
         spark, classes.select("set_key", F.col("first.doc_id").alias("item"), F.col("first.text_key").alias("text_key"), "copies", "picks"), f"{folder}/classes"
     )
-    members = chosen_paths(classes.select("item", "picks"), large)
+    members = chosen_paths(spark, classes.select("item", "picks"), large, f"{folder}/paths")
 
     def shingles_of(items: DataFrame) -> DataFrame:
         wanted = classes.join(items, "item").select(F.col("item").alias("doc_id"), "text_key", "copies")
@@ -96,14 +96,14 @@ def similar_documents(
     )
 
 
-def chosen_paths(picks: DataFrame, large: int) -> DataFrame:
+def chosen_paths(spark: SparkSession, picks: DataFrame, large: int, folder: str) -> DataFrame:
     """The (bucket, item) pairs in which paths end: small buckets, and all at the last level."""
     steps = picks.select("item", F.explode("picks").alias("pick")).select("item", "pick.*")
     open_ = steps.where("level = 0").select("item", "run", F.xxhash64("run", "shingle").alias("bucket"))
     ended = None
     for level in range(1, LEVELS + 1):
         sizes = open_.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        sized = open_.join(sizes, "bucket")
+        sized = storage.write_and_read(spark, open_.join(sizes, "bucket"), f"{folder}/level-{level}")
         done = (sized.where(F.col("n") <= large) if level < LEVELS else sized).select("bucket", "item")
         ended = done if ended is None else ended.unionByName(done)
         if level < LEVELS:
