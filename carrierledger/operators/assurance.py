@@ -300,12 +300,13 @@ def revenue_leakage(cdr: DataFrame, lines: DataFrame, invoices: DataFrame) -> Da
     Line amounts come from validation (the absolute gap of UNDER_BILLED lines,
     the gap of OVER_BILLED lines), placed in the month their usage starts and
     at the partner of their invoice; unbilled usage is usage no live line
-    covers. leakage_amount = under-billed + unbilled: money the operator did
+    covers. Lines of cancelled invoices are left out: their usage is unbilled. leakage_amount = under-billed + unbilled: money the operator did
     not invoice. One row per (partner, month) where any of them is non-zero.
     """
     validated = integrity.fact_invoice_ar_line(lines, invoices, cdr).join(
-        invoices.select("invoice_id", "partner_id"), "invoice_id", "left"
+        invoices.select("invoice_id", "partner_id", "status"), "invoice_id", "left"
     )
+    validated = validated.filter(F.coalesce(F.col("status") != "CANCELLED", F.lit(True)))
     delta = F.col("validation_delta")
     line_side = validated.groupBy("partner_id", month_start("usage_start_date").alias("month")).agg(
         F.sum(F.when(F.col("validation_status") == "UNDER_BILLED", F.abs(delta))).alias("under"),
@@ -345,6 +346,7 @@ line_side AS (
            SUM(f.validation_delta) FILTER (WHERE f.validation_status = 'OVER_BILLED') AS over,
            CAST(NULL AS DECIMAL(28,6)) AS unbilled
     FROM fact_lines f LEFT JOIN invoices i ON i.invoice_id = f.invoice_id
+    WHERE i.status IS NULL OR i.status <> 'CANCELLED'
     GROUP BY 1, 2
 ),
 unbilled_side AS (

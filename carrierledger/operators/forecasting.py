@@ -229,20 +229,16 @@ def cash_forecast_monthly(
         .agg((F.coalesce(F.sum("rated_amount"), F.lit(ZERO)) / F.lit(3)).alias("monthly_rate"))
     )
     last_invoiced = invoices.groupBy("partner_id").agg(F.max(month_start("billing_period_start")).alias("last_billed"))
+    first_unbilled = F.coalesce(F.add_months("last_billed", 1), F.add_months(first_month, -3))
     unbilled_months = (
         trailing.join(last_invoiced, "partner_id", "left")
         .select(
             "partner_id",
             "monthly_rate",
             F.explode(
-                F.sequence(
-                    F.coalesce(F.add_months("last_billed", 1), F.add_months(first_month, -3)),
-                    last_month,
-                    F.expr("INTERVAL 1 MONTH"),
-                )
+                F.when(first_unbilled <= last_month, F.sequence(first_unbilled, F.greatest(first_unbilled, last_month), F.expr("INTERVAL 1 MONTH")))
             ).alias("usage_month"),
         )
-        .filter(F.col("usage_month") <= last_month)
         .join(partners.select("partner_id", "payment_terms_days"), "partner_id", "left")
         .join(delays, "partner_id", "left")
     )

@@ -7,6 +7,8 @@ to the columns each mart needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,18 +129,13 @@ def dim_time(
     spark: SparkSession,
     as_of: str = "2024-12-31",
     start: str = "2023-01-01",
-    days: int = 1100,
 ) -> DataFrame:
-    """One row per day from ``start`` for ``days`` days, cut at ``as_of``.
-
-    Weeks are ISO weeks. The day count is small and fixed by the caller, so the
-    range is generated on the executors without touching any table.
-    """
+    """One row per day from ``start`` to ``as_of``. Weeks are ISO weeks."""
+    days = max(0, (dt.date.fromisoformat(as_of) - dt.date.fromisoformat(start)).days + 1)
     date = F.date_add(lit_date(start), F.col("id").cast(T.IntegerType()))
     return (
         spark.range(days)
         .select(date.alias("date_id"))
-        .filter(F.col("date_id") <= lit_date(as_of))
         .select(
             "date_id",
             F.year("date_id").alias("year"),

@@ -160,8 +160,7 @@ def cash_forecast_weekly(
         .agg(F.sum("open_amount").alias("expected_cash_in"))
     )
     return (
-        F.broadcast(calendar)
-        .join(due, "week_start", "left")
+        calendar.join(due, "week_start", "left")
         .select("week_start", "week_end", F.col("expected_cash_in").cast(MONEY_SUM))
         .orderBy("week_start")
     )

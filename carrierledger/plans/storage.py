@@ -45,9 +45,10 @@ def write_table(
 
     By default the folder must not exist yet. Only tables a job is defined to
     replace (published marts and staging tables, the stored validated lines)
-    pass ``mode="overwrite"``, which replaces that table's own folder.
+    pass ``mode="overwrite"``, which replaces that table's own folder as a
+    whole, whatever the session says about partitions.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

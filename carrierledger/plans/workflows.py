@@ -164,18 +164,13 @@ def refresh_position_day(
 ) -> DataFrame:
     """Recompute one day of the daily position and replace just that day in the stored snapshot.
 
-    The snapshot is partitioned by ``date_id``; a dynamic partition overwrite
-    replaces only the as-of partition, leaving the other days' files untouched,
-    and a rerun for the same day gives the same table. The day is computed
+    The snapshot is partitioned by ``date_id``; only the as-of partition is
+    replaced, also by an empty one if nothing is open that day. The other days'
+    files stay untouched, and a rerun for the same day gives the same table. The day is computed
     from invoices and payments, never from the snapshot itself.
     """
     day = receivables.ar_position_on(invoices, payments, partners, as_of)
-    (
-        day.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_id")
-        .parquet(snapshot_path)
-    )
+    write_table(day.drop("date_id"), f"{snapshot_path}/date_id={as_of}", mode="overwrite")
     schema = MART_SCHEMAS["fact_ar_position_daily"]
     stored = read_table(spark, snapshot_path)
     return stored.filter(F.col("date_id") == F.lit(as_of).cast(T.DateType())).select(

@@ -7,6 +7,7 @@ the read, instead of Spark quietly filling NULLs or re-interpreting values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,18 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read a Parquet dataset with its declared schema, after checking the files carry it.
 
-    The check only reads the file footers. Reading with the explicit schema
-    keeps the declared column order and types, and column pruning still
-    reaches the scan.
+    Every file's footer is checked, a few at a time, because Spark infers a
+    table's schema from one file and fills what another lacks with NULL.
+    Reading with the explicit schema keeps the declared column order and types,
+    and column pruning still reaches the scan.
     """
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    table = spark.read.parquet(path)
+    check_schema(table.schema, schema, name)
+    files = table.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                check_schema(found, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 

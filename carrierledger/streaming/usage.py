@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carrierledger.operators.marts import USAGE_DAILY_KEYS, conform, shape_usage_daily, usage_daily_sums
@@ -23,7 +24,10 @@ LATE_COLUMNS = ["record_id", "partner_id", "cdr_date", "cdr_source", "cdr_age_ho
 def read_usage_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    """The usage feed as a stream: Parquet files under ``source_dir`` with the declared schema."""
+    """The usage feed as a stream: the Parquet files of ``source_dir`` with the declared schema.
+
+    ``source_dir`` may be a pattern, which also takes a table stored as one file.
+    """
     return (
         spark.readStream.schema(CDR_AGGREGATES)
         .option("pathGlobFilter", file_glob)
@@ -70,32 +74,41 @@ def current_usage_daily(spark: SparkSession, changes_dir: str) -> DataFrame:
     return conform(shape_usage_daily(flat), FACT_USAGE_DAILY)
 
 
+def _write_new_alerts(path: str):
+    """Write a batch's records unless an earlier batch did. Copies share their arrival day, so only those days are read."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["record_id"]).withColumn("arrived_on", F.to_date("created_at"))
+        if batch_id > 0:
+            schema = batch.schema.add("batch_id", "long")
+            stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+            batch = batch.join(stored.select("arrived_on", "record_id"), ["arrived_on", "record_id"], "left_anti")
+        batch.select(*LATE_COLUMNS, "arrived_on").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("arrived_on").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
 def start_late_records(
     stream: DataFrame,
     checkpoint_dir: str,
     alerts_dir: str,
     late_hours: int = 48,
-    copy_window: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Emit each usage record that arrived more than ``late_hours`` after its usage day, once.
 
-    Repeated deliveries of a record are identical, arrival time included, so
-    de-duplicating on record_id within a watermark on ``created_at`` drops
-    the copies while keeping the de-duplication state to ``copy_window`` of
-    arrivals. Records with no age are not late.
+    Repeated deliveries of a record are identical, arrival time included, so a
+    record is compared with the stored alerts of its arrival day. There is no
+    watermark and no state: files may come in any order, however late. Records
+    with no age are not late.
     """
-    late = (
-        stream.filter(F.col("cdr_age_hours") > F.lit(late_hours))
-        .withColumn("arrived_at", F.col("created_at").cast("timestamp"))
-        .withWatermark("arrived_at", copy_window)
-        .dropDuplicatesWithinWatermark(["record_id"])
-        .select(*LATE_COLUMNS)
-    )
+    late = stream.filter(F.col("cdr_age_hours") > F.lit(late_hours)).select(*LATE_COLUMNS)
     writer = (
         late.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_batch(alerts_dir))
+        .foreachBatch(_write_new_alerts(alerts_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -103,7 +116,9 @@ def start_late_records(
 
 def emitted_late_records(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """All alerts written so far, one row per record."""
-    return spark.read.parquet(alerts_dir).select(*LATE_COLUMNS)
+    columns = [CDR_AGGREGATES[c] for c in LATE_COLUMNS]
+    schema = T.StructType(columns).add("arrived_on", "date").add("batch_id", "long")
+    return spark.read.schema(schema).parquet(alerts_dir).select(*LATE_COLUMNS)
 
 
 # Reference SQL (DuckDB): every late record once (repeated deliveries are identical rows).
