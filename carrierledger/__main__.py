@@ -33,17 +33,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding <table>.parquet for each raw table")
     parser.add_argument("--as-of", help="business date replacing 'today' (YYYY-MM-DD)")
+    parser.add_argument("--target", help="folder of the tables that the job keeps up to date")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"carrierledger-{args.job}").getOrCreate()
     job = getattr(jobs, args.job)
-    kwargs = {}
-    if args.as_of is not None:
-        if "as_of" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} takes no as-of date")
-        kwargs["as_of"] = args.as_of
+    kwargs = {name: value for name, value in (("as_of", args.as_of), ("target", args.target)) if value is not None}
+    for name in kwargs:
+        if name not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
     result = job(spark, args.data_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

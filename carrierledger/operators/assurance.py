@@ -208,6 +208,29 @@ def cdr_age_approx(cdr: DataFrame, late_hours: int = 48, accuracy: int = 10_000)
     return _cdr_age(cdr, late_hours, F.percentile_approx(F.col("cdr_age_hours"), 0.95, accuracy))
 
 
+def invoice_terms_audit(invoices: DataFrame, lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """Hold every live invoice header against its lines, the partner's terms and its own due date.
+
+    A flag is NULL when one of the values it compares is missing. Lines are
+    summed per invoice first, in their own currency; an invoice without lines
+    has a sum of 0.
+    """
+    live = invoices.filter(F.col("status").isNull() | (F.col("status") != "CANCELLED"))
+    billed = lines.groupBy("invoice_id").agg(F.sum("billed_amount").alias("billed"))
+    terms = partners.select("partner_id", F.col("payment_terms_days").alias("agreed_days"))
+    lines_amount = F.coalesce(F.col("billed"), F.lit(0)).cast(MONEY_SUM)
+    gap = (F.col("invoice_amount") - lines_amount).cast(MONEY_SUM)
+    return live.join(billed, "invoice_id", "left").join(terms, "partner_id", "left").select(
+        "invoice_id",
+        "partner_id",
+        lines_amount.alias("lines_amount"),
+        gap.alias("amount_gap"),
+        (F.abs(gap) >= F.lit("0.01").cast(MONEY_SUM)).alias("amount_mismatch"),
+        (F.col("payment_terms_days") != F.col("agreed_days")).alias("terms_overridden"),
+        (F.col("due_date") != F.date_add("issue_date", F.col("payment_terms_days").cast("int"))).alias("due_date_mismatch"),
+    )
+
+
 def invoice_preflight(
     invoices: DataFrame, lines: DataFrame, cdr: DataFrame, rate_cards: DataFrame, as_of: str
 ) -> DataFrame:
@@ -217,14 +240,14 @@ def invoice_preflight(
     rate is out of the cards' range; baseline_flag: the invoice's partner month
     is an anomaly; unbilled_flag: the partner has unbilled usage in the
     invoice's billing month. Validation and rate audit run only on the draft
-    invoices' lines, and unbilled usage only over the draft partners' months.
+    invoices' lines, and unbilled usage only over the months they bill.
     """
     drafts = invoices.filter(
         (F.col("issue_date") > lit_date(as_of)) & (F.col("status").isNull() | (F.col("status") != "CANCELLED"))
     ).select("invoice_id", "partner_id", "invoice_currency", month_start("billing_period_start").alias("month"))
     draft_lines = lines.join(drafts.select("invoice_id"), "invoice_id", "left_semi")
 
-    validated = integrity.fact_invoice_ar_line(draft_lines, invoices, integrity.usage_for_lines(cdr, draft_lines, invoices))
+    validated = integrity.fact_invoice_ar_line(draft_lines, invoices, integrity.usage_for_lines(cdr, draft_lines))
     line_flags = (
         validated.filter(F.col("service_type") != "FEE")
         .groupBy("invoice_id")
@@ -237,10 +260,7 @@ def invoice_preflight(
     anomalies = invoice_baseline_anomaly(invoices).filter("is_anomaly").select(
         "partner_id", "invoice_currency", "month", F.lit(True).alias("baseline_flag")
     )
-    draft_months = drafts.select("partner_id", F.col("month").alias("usage_month")).distinct()
-    draft_usage = cdr.withColumn("usage_month", month_start("cdr_date")).join(
-        draft_months, ["partner_id", "usage_month"], "left_semi"
-    ).drop("usage_month")
+    draft_usage = integrity.usage_between(cdr, drafts.withColumn("month_end", F.last_day("month")), "month", "month_end")
     unbilled = (
         unbilled_usage(draft_usage, lines, invoices)
         .select("partner_id", "month")
@@ -520,3 +540,16 @@ LEFT JOIN anomalies an ON an.partner_id = d.partner_id AND an.invoice_currency =
 LEFT JOIN unbilled ub ON ub.partner_id = d.partner_id AND ub.month = d.month
 """
 )
+
+INVOICE_TERMS_AUDIT_SQL = """
+WITH billed AS (SELECT invoice_id, SUM(billed_amount) AS amount FROM invoice_lines GROUP BY invoice_id)
+SELECT i.invoice_id, i.partner_id, CAST(COALESCE(b.amount, 0) AS DECIMAL(28,6)) AS lines_amount,
+       CAST(i.invoice_amount - COALESCE(b.amount, 0) AS DECIMAL(28,6)) AS amount_gap,
+       ABS(i.invoice_amount - COALESCE(b.amount, 0)) >= 0.01 AS amount_mismatch,
+       i.payment_terms_days <> p.payment_terms_days AS terms_overridden,
+       i.due_date <> i.issue_date + CAST(i.payment_terms_days AS INTEGER) AS due_date_mismatch
+FROM invoices i
+LEFT JOIN billed b ON b.invoice_id = i.invoice_id
+LEFT JOIN partners p ON p.partner_id = i.partner_id
+WHERE i.status IS NULL OR i.status <> 'CANCELLED'
+"""

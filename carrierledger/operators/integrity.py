@@ -112,29 +112,24 @@ def line_usage_matches(
     )
 
 
-def usage_for_lines(cdr: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Only the usage rows some of ``lines`` could match: same partner, service and month.
+def usage_between(cdr: DataFrame, days: DataFrame, first: str, last: str) -> DataFrame:
+    """The usage from the earliest ``first`` to the latest ``last`` day in ``days``.
 
-    For a report on a few recent invoices this keeps the usage shuffle to the
-    months those lines bill. The key set is small (one row per line and month)
-    and is matched by a semi-join before any aggregation, so unrelated usage is
-    dropped where it is read.
+    Both limits are scalar subqueries, so the date filter reaches the scan of
+    the usage table and older files are skipped.
     """
-    keys = (
-        lines.select("invoice_id", "service_type", "usage_start_date", "usage_end_date")
-        .join(invoices.select("invoice_id", "partner_id"), "invoice_id", "inner")
-        .select(
-            "partner_id",
-            "service_type",
-            F.explode(months_in_range(F.col("usage_start_date"), F.col("usage_end_date"))).alias("usage_month"),
-        )
-        .distinct()
-    )
-    return (
-        cdr.withColumn("usage_month", month_start("cdr_date"))
-        .join(keys, ["partner_id", "service_type", "usage_month"], "left_semi")
-        .drop("usage_month")
-    )
+    span = days.agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    return cdr.filter(F.col("cdr_date").between(span.select("first").scalar(), span.select("last").scalar()))
+
+
+def usage_for_lines(cdr: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only the usage of days that some of ``lines`` bill.
+
+    For a report on a few recent invoices this leaves the months before them
+    unread. What remains is summed per partner, service and day before it meets
+    the lines, so no usage record is shuffled.
+    """
+    return usage_between(cdr, lines, "usage_start_date", "usage_end_date")
 
 
 def line_usage_recompute(lines: DataFrame, invoices: DataFrame, cdr: DataFrame) -> DataFrame:

@@ -29,6 +29,27 @@ INVOICE_REQUIRED = [
 
 USAGE_DAILY_DECLARED_KEY = ["usage_date", "partner_id", "service_type", "traffic_dir", "destination"]
 
+# The declared key of each published mart, and the columns that refer to another mart's key.
+MART_KEYS = {
+    "dim_partner": ["partner_id"],
+    "dim_time": ["date_id"],
+    "fact_invoice_ar": ["invoice_id"],
+    "fact_invoice_ar_line": ["invoice_line_id"],
+    "fact_payment_ar": ["payment_id"],
+    "fact_usage_daily": USAGE_DAILY_DECLARED_KEY,
+    "fact_ar_position_daily": ["date_id", "partner_id"],
+}
+MART_REFERENCES = [
+    ("fact_invoice_ar", "partner_id", "dim_partner"),
+    ("fact_usage_daily", "partner_id", "dim_partner"),
+    ("fact_payment_ar", "partner_id", "dim_partner"),
+    ("fact_ar_position_daily", "partner_id", "dim_partner"),
+    ("fact_invoice_ar_line", "invoice_id", "fact_invoice_ar"),
+    ("fact_payment_ar", "invoice_id", "fact_invoice_ar"),
+    ("fact_usage_daily", "usage_date", "dim_time"),
+    ("fact_ar_position_daily", "date_id", "dim_time"),
+]
+
 # Each raw table's identifying column (its first column).
 TABLE_IDS = {
     "partners": "partner_id",
@@ -86,6 +107,49 @@ def check_references(tables: dict[str, DataFrame], relations=REFERENCES) -> Data
     return _union_all(frames)
 
 
+def check_mart_keys(marts: dict[str, DataFrame]) -> DataFrame:
+    """check_name and violations: repeated keys, empty keys and references without a parent, over all marts.
+
+    ``unique_<mart>`` counts key values that several rows hold, ``not_null_<mart>``
+    rows with a NULL in their key, and ``ref_<mart>_<column>`` rows whose
+    non-NULL value no row of the parent has. A clean check counts 0.
+    """
+    counts = []
+    for name, keys in MART_KEYS.items():
+        empty = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        counts.append((f"unique_{name}", check_unique(marts[name], keys).agg(F.count(F.lit(1)).alias("violations"))))
+        counts.append((f"not_null_{name}", marts[name].agg(F.count_if(empty).alias("violations"))))
+    for name, column, parent in MART_REFERENCES:
+        missing = dangling_references(marts[name], column, marts[parent], MART_KEYS[parent][0])
+        counts.append((f"ref_{name}_{column}", missing.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("violations"))))
+    return _union_all(
+        [df.select(F.lit(check).alias("check_name"), F.col("violations").cast(T.LongType())) for check, df in counts]
+    )
+
+
+def double_loaded_payments(payments: DataFrame) -> DataFrame:
+    """Payments that repeat a bank line under a new payment id, with the payment they repeat.
+
+    A bank line is known by its partner, date, amount, currency and reference;
+    without a reference two equal payments may both be real. The lowest
+    payment id of a line is the original. Lines are matched by a group-by, so
+    a partner with many payments is spread over all tasks.
+    """
+    line = ["partner_id", "payment_date", "payment_amount", "payment_currency", "reference"]
+    originals = (
+        payments.filter(F.col("reference").isNotNull())
+        .groupBy(*line)
+        .agg(F.min("payment_id").alias("original_payment_id"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+        .drop("n")
+    )
+    ours, first = payments.alias("ours"), originals.alias("first")
+    same = reduce(lambda a, b: a & b, [F.col(f"ours.{c}").eqNullSafe(F.col(f"first.{c}")) for c in line])
+    return ours.join(first, same & (F.col("ours.payment_id") > F.col("original_payment_id"))).select(
+        "ours.payment_id", "original_payment_id", "ours.partner_id", "ours.invoice_id", *[f"ours.{c}" for c in line[1:]]
+    )
+
+
 def check_accepted_values(tables: dict[str, DataFrame], lists=ACCEPTED_VALUES) -> DataFrame:
     """Values outside each documented list, compared exactly; NULL is not a violation."""
     frames = [
@@ -280,3 +344,14 @@ RAW_QUALITY_AUDIT_SQL = " UNION ALL ".join(
 )
 
 DEDUPE_CDR_FEED_SQL = "SELECT DISTINCT * FROM cdr_aggregates"
+
+PAYMENT_DOUBLE_LOADS_SQL = """
+SELECT y.payment_id, o.original_payment_id, y.partner_id, y.invoice_id, y.payment_date, y.payment_amount,
+       y.payment_currency, y.reference
+FROM payments y
+JOIN (SELECT *, MIN(payment_id) OVER (PARTITION BY partner_id, payment_date, payment_amount,
+                                      payment_currency, reference) AS original_payment_id
+      FROM payments WHERE reference IS NOT NULL) o
+  ON o.payment_id = y.payment_id
+WHERE y.payment_id > o.original_payment_id
+"""

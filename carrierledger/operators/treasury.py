@@ -407,6 +407,43 @@ def fx_exposure(invoices: DataFrame, payments: DataFrame, fx: DataFrame, as_of:
     )
 
 
+def realized_fx_result(payments: DataFrame, invoices: DataFrame, fx: DataFrame) -> DataFrame:
+    """What exchange rates changed between issuing an invoice and being paid, per partner, month and currency.
+
+    Each payment of an invoice is valued in USD at the rate of the issue date
+    and at its own rate (its recorded one, else that of the payment date).
+    Payments that lack either rate are counted and left out of the sums.
+    """
+    issued = invoices.filter(F.col("issue_date").isNotNull()).select("invoice_id", "issue_date")
+    paid = payments.select(
+        "partner_id", "invoice_id", "payment_date", "payment_amount", "payment_currency", "fx_rate_to_usd"
+    ).join(issued, "invoice_id")
+    last = F.greatest(F.max("issue_date"), F.max("payment_date"))
+    end = paid.agg(last).first()[0]
+    if end is None:
+        end = "1970-01-01"
+    rated = with_rate_on(paid, "issue_date", "payment_currency", fx, end, "issue_rate")
+    rated = with_rate_on(rated, "payment_date", "payment_currency", fx, end, "day_rate")
+    own = F.coalesce("fx_rate_to_usd", "day_rate")
+    has_both = F.col("issue_rate").isNotNull() & own.isNotNull()
+    valued = rated.select(
+        "partner_id",
+        month_start("payment_date").alias("month"),
+        "payment_currency",
+        F.when(has_both, F.col("payment_amount")).alias("paid"),
+        F.when(has_both, F.round(F.col("payment_amount") * F.col("issue_rate"), 6)).cast("decimal(28,6)").alias("at_issue"),
+        F.when(has_both, F.round(F.col("payment_amount") * own, 6)).cast("decimal(28,6)").alias("at_payment"),
+        (~has_both).alias("unrated"),
+    )
+    return valued.groupBy("partner_id", "month", "payment_currency").agg(
+        F.sum("paid").cast("decimal(28,6)").alias("paid_amount"),
+        F.sum("at_issue").cast("decimal(38,6)").alias("usd_at_issue"),
+        F.sum("at_payment").cast("decimal(38,6)").alias("usd_at_payment"),
+        (F.sum("at_payment") - F.sum("at_issue")).cast("decimal(38,6)").alias("fx_result"),
+        F.count_if("unrated").alias("unrated_payments"),
+    )
+
+
 # Reference SQL (DuckDB), written in the plainest form: correlated sums and pairwise overlaps.
 _SETTLEMENT_CTE = """
 scoped AS (
@@ -608,3 +645,35 @@ SELECT invoice_id, partner_id, invoice_currency, CAST(open_amount AS DECIMAL(28,
 FROM valued
 """
 )
+
+REALIZED_FX_RESULT_SQL = """
+WITH paid AS (
+    SELECT y.*, i.issue_date FROM payments y JOIN invoices i ON i.invoice_id = y.invoice_id
+    WHERE i.issue_date IS NOT NULL
+),
+rated AS (
+    SELECT p.*,
+           (SELECT f.exchange_rate FROM fx_rates f
+            WHERE f.to_currency = 'USD' AND f.from_currency = p.payment_currency AND f.rate_date <= p.issue_date
+            ORDER BY f.rate_date DESC, f.created_at DESC, f.exchange_rate DESC LIMIT 1) AS issue_rate,
+           COALESCE(p.fx_rate_to_usd,
+                    (SELECT f.exchange_rate FROM fx_rates f
+                     WHERE f.to_currency = 'USD' AND f.from_currency = p.payment_currency
+                       AND f.rate_date <= p.payment_date
+                     ORDER BY f.rate_date DESC, f.created_at DESC, f.exchange_rate DESC LIMIT 1)) AS paid_rate
+    FROM paid p
+),
+valued AS (
+    SELECT *, issue_rate IS NOT NULL AND paid_rate IS NOT NULL AS has_both,
+           ROUND(CAST(payment_amount AS DECIMAL(18,6)) * CAST(issue_rate AS DECIMAL(18,8)), 6) AS at_issue,
+           ROUND(CAST(payment_amount AS DECIMAL(18,6)) * CAST(paid_rate AS DECIMAL(18,8)), 6) AS at_payment
+    FROM rated
+)
+SELECT partner_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, payment_currency,
+       CAST(SUM(payment_amount) FILTER (has_both) AS DECIMAL(28,6)) AS paid_amount,
+       CAST(SUM(at_issue) FILTER (has_both) AS DECIMAL(38,6)) AS usd_at_issue,
+       CAST(SUM(at_payment) FILTER (has_both) AS DECIMAL(38,6)) AS usd_at_payment,
+       CAST(SUM(at_payment - at_issue) FILTER (has_both) AS DECIMAL(38,6)) AS fx_result,
+       CAST(COUNT(*) FILTER (NOT has_both) AS BIGINT) AS unrated_payments
+FROM valued GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carrierledger.functions.columns import lit_date
 from carrierledger.operators import (
     assurance,
     calendars,
@@ -94,9 +95,17 @@ def fact_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_usage_daily(_raw(spark, data_dir).cdr_aggregates)
 
 
-def publish_marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    target = storage.new_run_folder(spark, "publish_marts")
-    return workflows.publish_marts(spark, _raw(spark, data_dir).all(), f"{target}/marts", as_of)
+def publish_marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
+    """Replace the marts under ``target``; without one they go to a new folder of the shared folder."""
+    target = target or f"{storage.new_run_folder(spark, 'publish_marts')}/marts"
+    return workflows.publish_marts(spark, _raw(spark, data_dir).all(), target, as_of)
+
+
+def mart_key_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
+    """Publish the marts for ``as_of``, then check their keys as stored."""
+    target = target or f"{storage.new_run_folder(spark, 'mart_key_checks')}/marts"
+    publish_marts(spark, data_dir, as_of, target)
+    return workflows.mart_key_checks(spark, target)
 
 
 # Calendars.
@@ -127,7 +136,7 @@ def fact_invoice_ar_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def discrepancy_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF, months: int = 1) -> DataFrame:
     raw = _raw(spark, data_dir)
     lines = integrity.lines_of_recent_invoices(raw.invoice_lines, raw.invoices, as_of, months)
-    usage = integrity.usage_for_lines(raw.cdr_aggregates, lines, raw.invoices)
+    usage = integrity.usage_for_lines(raw.cdr_aggregates, lines)
     validated = integrity.fact_invoice_ar_line(lines, raw.invoices, usage)
     return integrity.discrepancy_report(raw.invoices, validated, raw.partners, as_of, months)
 
@@ -198,6 +207,11 @@ def allocate_unapplied_cash(spark: SparkSession, data_dir: str, as_of: str = AS_
     return treasury.allocate_unapplied_cash(raw.invoices, raw.payments, as_of)
 
 
+def realized_fx_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return treasury.realized_fx_result(raw.payments, raw.invoices, raw.fx_rates)
+
+
 def fx_exposure(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     raw = _raw(spark, data_dir)
     return treasury.fx_exposure(raw.invoices, raw.payments, raw.fx_rates, as_of)
@@ -266,6 +280,11 @@ def cdr_age_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.cdr_age_approx(_raw(spark, data_dir).cdr_aggregates)
 
 
+def invoice_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return assurance.invoice_terms_audit(raw.invoices, raw.invoice_lines, raw.partners)
+
+
 def invoice_preflight(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     raw = _raw(spark, data_dir)
     return assurance.invoice_preflight(raw.invoices, raw.invoice_lines, raw.cdr_aggregates, raw.rate_cards, as_of)
@@ -304,6 +323,12 @@ def dedupe_cdr_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflows.dedupe_usage_feed(spark, _raw(spark, data_dir).cdr_aggregates, target)
 
 
+def payment_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payments without double loads, and the double loads aside; return the latter as stored."""
+    target = storage.new_run_folder(spark, "payment_double_loads")
+    return workflows.split_double_loads(spark, _raw(spark, data_dir).payments, target)
+
+
 # Metrics over the marts, computed from the raw tables for the as-of date.
 def mart_tables(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """The marts the metric layer reads, computed lazily from the raw tables for ``as_of``."""
@@ -354,6 +379,23 @@ def line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filtered_cashflow_metrics(
+    spark: SparkSession, data_dir: str, since: str = "2024-03-01", min_amount: int = 10_000
+) -> DataFrame:
+    """Invoiced and received for large unsettled invoices issued since a date, by currency and status."""
+    return metrics.metric_query(
+        mart_tables(spark, data_dir),
+        ["total_invoiced", "invoice_count", "total_payments_received", "payment_count"],
+        ["invoice_currency", "status"],
+        where={
+            "issue_date": lambda day: day >= lit_date(since),
+            "invoice_amount": lambda amount: amount > min_amount,
+            "status": ["OPEN", "PARTIALLY_PAID", "DISPUTED", None],
+        },
+        view="cashflow",
+    )
+
+
 def usage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(
         mart_tables(spark, data_dir),
@@ -400,11 +442,10 @@ def revenue_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usage_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's arrival-day batches into a daily usage fact that starts empty."""
-    store = storage.new_run_folder(spark, "usage_daily_upsert")
-    fact, _ = workflows.upsert_usage_batches(spark, _raw(spark, data_dir).cdr_aggregates, store, 0, None)
-    return fact
+def usage_daily_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the feed's arrival days into the daily usage fact under ``target`` (by default a new, empty one)."""
+    store = target or storage.new_run_folder(spark, "usage_daily_upsert")
+    return workflows.upsert_usage(spark, _raw(spark, data_dir).cdr_aggregates, store)
 
 
 # Streams over the usage feed: the table's file is read as the stream's source.

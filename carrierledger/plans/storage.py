@@ -39,16 +39,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_table(
-    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+    only_partitions: bool = False,
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
     By default the folder must not exist yet. Only tables a job is defined to
     replace (published marts and staging tables, the stored validated lines)
     pass ``mode="overwrite"``, which replaces that table's own folder as a
-    whole, whatever the session says about partitions.
+    whole, whatever the session says about partitions. With ``only_partitions``
+    just the partitions that ``df`` has rows for are replaced.
     """
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -8,6 +8,7 @@ survives the loss of executors.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
@@ -54,18 +55,16 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
     """
     stored: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame, partition: tuple[str, F.Column] | None = None) -> DataFrame:
+    def publish(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         schema = MART_SCHEMAS[name]
         conformed = marts.conform(df, schema)
         path = f"{target}/{name}"
         if partition is None:
             write_table(conformed, path, mode="overwrite")
         else:
-            # Large facts are partitioned by period, so readers prune by date; rebalancing
-            # lets adaptive execution even out file sizes however skewed the periods are.
-            column, value = partition
-            laid_out = conformed.withColumn(column, value).hint("rebalance", column)
-            write_table(laid_out, path, mode="overwrite", partition_by=[column])
+            # The snapshot is partitioned by day, so one day can be replaced; rebalancing
+            # lets adaptive execution even out file sizes however skewed the days are.
+            write_table(conformed.hint("rebalance", partition), path, mode="overwrite", partition_by=[partition])
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
@@ -93,8 +92,8 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
                 ),
                 lambda: publish(
                     "fact_usage_daily",
-                    marts.fact_usage_daily_from_grain(grain),
-                    ("usage_month", F.trunc("usage_date", "month")),
+                    # In date order, so readers prune by the dates in each file's footer.
+                    marts.fact_usage_daily_from_grain(grain).repartitionByRange("usage_date", "partner_id"),
                 ),
             ]
         )
@@ -109,7 +108,7 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
             lambda: publish(
                 "fact_ar_position_daily",
                 receivables.fact_ar_position_daily(raw.invoices, raw.payments, raw.partners, as_of),
-                ("date_id", F.col("date_id")),
+                "date_id",
             ),
         ]
     )
@@ -128,11 +127,16 @@ def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     The metric layer can take these in place of marts computed from the raw
     tables: a question then reads the stored marts, a few rows per partner and
     day, instead of aggregating the usage records again. Filters on the
-    partitioned facts' period (usage month, snapshot day) prune folders.
+    usage date or the snapshot day skip files.
     """
     return {name: marts.conform(read_table(spark, f"{target}/{name}"), MART_SCHEMAS[name]) for name in MART_ORDER}
 
 
+def mart_key_checks(spark: SparkSession, target: str) -> DataFrame:
+    """Check the keys of the marts published under ``target``, as they are stored: one violation count per check."""
+    return quality.check_mart_keys(stored_marts(spark, target))
+
+
 def revenue_integrity_check(
     spark: SparkSession, raw: RawTables, target: str, as_of: str, months: int = 1
 ) -> DataFrame:
@@ -188,6 +192,16 @@ def dedupe_usage_feed(spark: SparkSession, cdr: DataFrame, target: str) -> DataF
     return deduped.select(*[f.name for f in RAW_SCHEMAS["cdr_aggregates"].fields])
 
 
+def split_double_loads(spark: SparkSession, payments: DataFrame, target: str) -> DataFrame:
+    """Write payments loaded twice to a quarantine table and all others to the cleaned table.
+
+    Returns the quarantined payments as stored.
+    """
+    doubles = write_and_read(spark, quality.double_loaded_payments(payments), f"{target}/quarantine_double_loads")
+    write_table(payments.join(doubles.select("payment_id"), "payment_id", "left_anti"), f"{target}/payments")
+    return doubles
+
+
 def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     """Run every check over the whole raw input, write the audit and the offending rows.
 
@@ -212,67 +226,81 @@ def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataF
 # Incremental daily usage fact.
 USAGE_FACT_KEYS = ["usage_date", "partner_id", "service_type", "traffic_dir", "destination", "currency"]
 _MONTH = "usage_month"
+_STORED_FACT = T.StructType(FACT_USAGE_DAILY.fields + [T.StructField(_MONTH, T.DateType(), True)])
+_STORED_BATCH = T.StructType(_STORED_FACT.fields + [T.StructField("arrived_on", T.DateType(), True)])
 
 
-def merge_usage_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch of raw usage rows to a stored daily usage fact laid out by ``usage_month``.
+def merge_usage_days(spark: SparkSession, arrivals: DataFrame, store: str) -> None:
+    """Merge usage that arrived on some days into the daily fact kept under ``store``.
 
-    Groups the batch touches get the batch's sums added (NULLs skipped, NULL
-    while every value is NULL); new groups are inserted; other groups keep
-    their rows as stored. The batch is summed per group before it meets the
-    stored fact, and only the months the batch touches are re-aggregated:
-    rows of other months pass through unchanged without a shuffle.
+    ``arrivals`` holds every usage row of those arrival days that has come in
+    so far. The sums of each arrival day are a partition of their own, which
+    this replaces; then the usage months that these days touch are added up
+    again from the sums of all arrival days. Both writes give the same files
+    when repeated, so a merge that stopped anywhere is simply run again, a day
+    merged before its last rows came in is merged again, and nothing counts
+    twice. Other months keep their files.
     """
-    batch_daily = marts.fact_usage_daily(batch).withColumn(_MONTH, F.trunc("usage_date", "month"))
-    touched = batch_daily.select(_MONTH).distinct()
-    on_month = stored[_MONTH].eqNullSafe(touched[_MONTH])
-    kept = stored.join(F.broadcast(touched), on_month, "left_anti")
-    reopened = stored.join(F.broadcast(touched), on_month, "left_semi")
-    merged = (
-        reopened.unionByName(batch_daily)
-        .groupBy(*USAGE_FACT_KEYS)
-        .agg(
-            F.sum("total_events").alias("total_events"),
-            F.sum("total_units").alias("total_units"),
-            F.sum("rated_revenue").alias("rated_revenue"),
-        )
+    by_day = arrivals.withColumn("arrived_on", F.to_date("created_at")).groupBy("arrived_on", *marts.USAGE_DAILY_KEYS)
+    sums = by_day.agg(*marts.usage_daily_sums())
+    batches = sums.select("*", F.trunc("cdr_date", "month").alias(_MONTH)).select(
+        F.col("cdr_date").alias("usage_date"),
+        "partner_id",
+        "service_type",
+        F.col("traffic_direction").alias("traffic_dir"),
+        F.col("destination_country").alias("destination"),
+        "total_events",
+        "total_units",
+        "rated_revenue",
+        "currency",
+        _MONTH,
+        "arrived_on",
     )
-    columns = [f.name for f in FACT_USAGE_DAILY.fields]
-    merged = marts.conform(merged, FACT_USAGE_DAILY).withColumn(_MONTH, F.trunc("usage_date", "month"))
-    return kept.select(*columns, _MONTH).unionByName(merged)
-
-
-def upsert_usage_batches(
-    spark: SparkSession, feed: DataFrame, store_root: str, version: int, applied_path: str | None
-) -> tuple[DataFrame, int]:
-    """Merge the feed's arrival-day batches that are not yet applied into the stored daily fact.
-
-    Batches are the feed's rows grouped by the calendar date of ``created_at``.
-    A ledger of applied batch dates makes re-applying a batch after a stop a
-    no-op, so nothing is counted twice. Version ``version`` of the fact is read
-    (an empty fact when 0) and version ``version + 1`` is written beside it, so
-    the stored fact is never overwritten while it is being read. Versions are
-    partitioned by usage month; a merge re-aggregates only the months its
-    batches touch. Returns the new fact as stored and its version.
+    write_table(
+        marts.conform(batches, _STORED_BATCH).hint("rebalance", "arrived_on"),
+        f"{store}/arrivals",
+        mode="overwrite",
+        partition_by=["arrived_on"],
+        only_partitions=True,
+    )
+    stored = read_table(spark, f"{store}/arrivals", _STORED_BATCH)
+    merged_days = arrivals.select(F.to_date("created_at").alias("arrived_on")).distinct()
+    # One row per calendar month at most.
+    months = [r[0] for r in stored.join(F.broadcast(merged_days), "arrived_on", "left_semi").select(_MONTH).distinct().collect()]
+    touched = F.col(_MONTH).isin([m for m in months if m is not None])
+    if None in months:
+        touched = F.coalesce(touched, F.lit(True))
+    fact = stored.filter(touched).groupBy(*USAGE_FACT_KEYS, _MONTH).agg(
+        *[F.sum(c).alias(c) for c in ("total_events", "total_units", "rated_revenue")]
+    )
+    write_table(
+        marts.conform(fact, _STORED_FACT).hint("rebalance", _MONTH),
+        f"{store}/fact",
+        mode="overwrite",
+        partition_by=[_MONTH],
+        only_partitions=True,
+    )
+
+
+def upsert_usage(spark: SparkSession, feed: DataFrame, store: str, days_per_merge: int = 200) -> DataFrame:
+    """Merge the arrival days of ``feed`` into the stored daily fact, oldest first, and return the fact.
+
+    Give it the raw usage table, or all rows of the days that are new or have
+    grown. A backlog is merged in steps of ``days_per_merge`` arrival days.
     """
-    layout = T.StructType(FACT_USAGE_DAILY.fields + [T.StructField(_MONTH, T.DateType(), True)])
-    arrivals = feed.withColumn("batch_date", F.to_date("created_at"))
-    if applied_path is not None:
-        applied = read_table(spark, applied_path)
-        arrivals = arrivals.join(applied, "batch_date", "left_anti")
-    if version == 0:
-        stored = spark.createDataFrame([], layout)
-    else:
-        stored = read_table(spark, f"{store_root}/fact/v{version}", layout)
-    merged = merge_usage_batch(stored, arrivals.drop("batch_date"))
-    new_version = version + 1
-    write_table(merged, f"{store_root}/fact/v{new_version}", partition_by=[_MONTH])
-    new_ledger = arrivals.select("batch_date").distinct()
-    if applied_path is not None:
-        new_ledger = new_ledger.unionByName(read_table(spark, applied_path)).distinct()
-    write_table(new_ledger, f"{store_root}/applied/v{new_version}")
-    fact = read_table(spark, f"{store_root}/fact/v{new_version}", layout)
-    return fact.select(*FACT_USAGE_DAILY.fieldNames()), new_version
+    arrived_on = F.to_date("created_at")
+    days = [r[0] for r in feed.select(arrived_on.alias("day")).distinct().orderBy("day").collect()]
+    for at in range(0, len(days), days_per_merge):
+        step = days[at : at + days_per_merge]
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (step[0], step[-1] + dt.timedelta(days=1)))
+        created = F.col("created_at")
+        merge_usage_days(spark, feed.filter((created >= F.lit(start).cast("timestamp_ntz")) & (created < F.lit(end).cast("timestamp_ntz"))), store)
+    return stored_usage_fact(spark, store)
+
+
+def stored_usage_fact(spark: SparkSession, store: str) -> DataFrame:
+    """The daily usage fact that ``upsert_usage`` keeps under ``store``."""
+    return read_table(spark, f"{store}/fact", _STORED_FACT).select(*FACT_USAGE_DAILY.fieldNames())
 
 
 def _count_sql(name: str, sql: str) -> str:

@@ -321,9 +321,9 @@ def test_metrics_do_not_double_count(spark):
     assert (both[0].total_invoiced, both[0].total_payments_received) == (D(100), D(50))
     alone = metrics.metric_query(found, ["total_invoiced"], ["partner_id"]).collect()
     assert alone[0].total_invoiced == D(100)
-    # 100 open on each of three days (1 to 3 June) with no date dimension adds up to 300.
+    # 100 open on each of three days (1 to 3 June) is a debt of 100, not of 300.
     ar = metrics.metric_query(found, ["total_ar"], ["partner_type"]).collect()
-    assert ar[0].total_ar == D(300)
+    assert ar[0].total_ar == D(100)
     by_day = metrics.metric_query(found, ["total_ar"], ["date_id"]).collect()
     assert sorted(r.total_ar for r in by_day) == [D(100)] * 3
 

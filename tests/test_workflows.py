@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrierledger.operators import assurance, integrity, marts, quality, rating, receivables, treasury
-from carrierledger.plans import workflows
+from carrierledger.plans import jobs, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
 from carrierledger.sources.tables import RawReader, SchemaMismatch, read_raw
 from carrierledger.streaming import usage as usage_stream
-from tests.builders import frame, usage
+from tests.builders import D, frame, payment, usage
 
 
 def rows_of(df):
@@ -70,7 +70,6 @@ def test_publish_marts_replaces_and_reruns_identically(spark, sf001, tmp_path):
 
 def test_metrics_over_stored_marts_equal_metrics_over_computed_marts(spark, sf001, tmp_path):
     from carrierledger.operators import metrics
-    from carrierledger.plans import jobs
 
     target = str(tmp_path / "marts")
     workflows.publish_marts(spark, RawReader(spark, sf001).all(), target, "2024-12-31").collect()
@@ -156,13 +155,72 @@ def test_upsert_by_arrival_day_equals_full_rebuild(spark, tmp_path):
     feed = _feed(spark)
     store = str(tmp_path / "store")
     first_day = feed.filter(F.to_date("created_at") == F.lit("2024-01-01").cast("date"))
-    fact1, v1 = workflows.upsert_usage_batches(spark, first_day, store, 0, None)
-    assert rows_of(fact1) == rows_of(marts.fact_usage_daily(first_day))
-    fact2, v2 = workflows.upsert_usage_batches(spark, feed, store, v1, f"{store}/applied/v{v1}")
-    assert rows_of(fact2) == rows_of(marts.fact_usage_daily(feed))
-    # Re-applying every batch after a stop changes nothing.
-    fact3, _ = workflows.upsert_usage_batches(spark, feed, store, v2, f"{store}/applied/v{v2}")
-    assert rows_of(fact3) == rows_of(fact2)
+    assert rows_of(workflows.upsert_usage(spark, first_day, store)) == rows_of(marts.fact_usage_daily(first_day))
+    # One arrival day per merge; then every day once more, as after a stop.
+    for _ in range(2):
+        fact = workflows.upsert_usage(spark, feed, store, days_per_merge=1)
+        assert rows_of(fact) == rows_of(marts.fact_usage_daily(feed))
+
+
+def test_upsert_counts_rows_that_come_later_on_a_merged_day_and_leaves_other_months(spark, tmp_path):
+    store = str(tmp_path / "store")
+    january, february = usage(1, "2024-01-10", 10), usage(2, "2024-02-10", 20)
+    workflows.upsert_usage(spark, frame(spark, "cdr_aggregates", [january, february]), store)
+    untouched = {p: p.stat().st_mtime_ns for p in (tmp_path / "store/fact/usage_month=2024-01-01").iterdir()}
+    later = usage(3, "2024-02-10", 5, created_at="2024-02-10T20:00:00")
+    fact = workflows.upsert_usage(spark, frame(spark, "cdr_aggregates", [february, later]), store)
+    assert {r.usage_date.month: r.rated_revenue for r in fact.collect()} == {1: D(10), 2: D(25)}
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "store/fact/usage_month=2024-01-01").iterdir()} == untouched
+
+
+def test_merge_repeated_after_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    feed = _feed(spark)
+    write = workflows.write_table
+
+    def stops(df, path, **options):
+        if path.endswith("/fact"):
+            raise KeyboardInterrupt
+        write(df, path, **options)
+
+    monkeypatch.setattr(workflows, "write_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        workflows.upsert_usage(spark, feed, store)
+    monkeypatch.setattr(workflows, "write_table", write)
+    assert rows_of(workflows.upsert_usage(spark, feed, store)) == rows_of(marts.fact_usage_daily(feed))
+
+
+def test_key_checks_find_what_is_planted_in_stored_marts(spark, sf001, tmp_path):
+    target = str(tmp_path / "marts")
+    before = {r.check_name: r.violations for r in jobs.mart_key_checks(spark, sf001, target=target).collect()}
+    assert len(before) == 22 and before["unique_fact_invoice_ar"] == before["not_null_dim_partner"] == 0
+    stored = spark.read.parquet(f"{target}/fact_invoice_ar")
+    one = stored.limit(1)
+    planted = one.unionByName(one.withColumn("invoice_id", F.lit(None).cast("long")))
+    spark.createDataFrame(planted.collect(), stored.schema).write.mode("append").parquet(f"{target}/fact_invoice_ar")
+    after = {r.check_name: r.violations for r in workflows.mart_key_checks(spark, target).collect()}
+    assert after["unique_fact_invoice_ar"] == 1 and after["not_null_fact_invoice_ar"] == 1
+
+
+def test_publishing_an_earlier_date_leaves_only_that_date(spark, sf001, tmp_path):
+    target = str(tmp_path / "marts")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for as_of in ("2024-12-31", "2024-06-30"):
+            jobs.publish_marts(spark, sf001, as_of, target)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    stored = workflows.stored_marts(spark, target)
+    assert str(stored["fact_ar_position_daily"].agg(F.max("date_id")).first()[0]) == "2024-06-30"
+    assert spark.read.parquet(f"{target}/fact_usage_daily").columns == stored["fact_usage_daily"].columns
+
+
+def test_payments_without_double_loads_and_double_loads_are_all_payments(spark, tmp_path):
+    rows = [payment(i, None, 5, reference=ref) for i, ref in [(1, "A"), (2, "A"), (3, "A"), (4, None), (5, None), (6, "a")]]
+    payments = frame(spark, "payments", rows)
+    doubles = workflows.split_double_loads(spark, payments, str(tmp_path / "split"))
+    assert sorted((r.payment_id, r.original_payment_id) for r in doubles.collect()) == [(2, 1), (3, 1)]
+    assert sorted(r.payment_id for r in spark.read.parquet(str(tmp_path / "split/payments")).collect()) == [1, 4, 5, 6]
 
 
 def test_streams_absorb_late_rows_restart_and_alert_once(spark, tmp_path):
