@@ -665,8 +665,8 @@ rated AS (
 ),
 valued AS (
     SELECT *, issue_rate IS NOT NULL AND paid_rate IS NOT NULL AS has_both,
-           ROUND(CAST(payment_amount AS DECIMAL(18,6)) * CAST(issue_rate AS DECIMAL(18,8)), 6) AS at_issue,
-           ROUND(CAST(payment_amount AS DECIMAL(18,6)) * CAST(paid_rate AS DECIMAL(18,8)), 6) AS at_payment
+           ROUND(CAST(payment_amount AS DECIMAL(22,6)) * CAST(issue_rate AS DECIMAL(16,8)), 6) AS at_issue,
+           ROUND(CAST(payment_amount AS DECIMAL(22,6)) * CAST(paid_rate AS DECIMAL(16,8)), 6) AS at_payment
     FROM rated
 )
 SELECT partner_id, CAST(date_trunc('month', payment_date) AS DATE) AS month, payment_currency,
