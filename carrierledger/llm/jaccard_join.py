@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierledger.llm import arrays, bucket_join
@@ -97,9 +97,15 @@ def similar_documents(
 
 
 def chosen_paths(spark: SparkSession, picks: DataFrame, large: int, folder: str) -> DataFrame:
-    """The (bucket, item) pairs in which paths end: small buckets, and all at the last level."""
-    steps = picks.select("item", F.explode("picks").alias("pick")).select("item", "pick.*")
-    open_ = steps.where("level = 0").select("item", "run", F.xxhash64("run", "shingle").alias("bucket"))
+    """The (bucket, item) pairs in which paths end: small buckets, and all at the last level.
+
+    An item's open paths are gathered before they meet its next picks, so that
+    this join has one row per item, however many paths stay open.
+    """
+    open_ = (
+        picks.select("item", F.explode(_picks_at(0)).alias("pick"))
+        .select("item", "pick.run", F.xxhash64("pick.run", "pick.shingle").alias("bucket"))
+    )
     ended = None
     for level in range(1, LEVELS + 1):
         sizes = open_.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -107,15 +113,20 @@ def chosen_paths(spark: SparkSession, picks: DataFrame, large: int, folder: str)
         done = (sized.where(F.col("n") <= large) if level < LEVELS else sized).select("bucket", "item")
         ended = done if ended is None else ended.unionByName(done)
         if level < LEVELS:
-            next_ = steps.where(F.col("level") == level).select("item", "run", "shingle")
+            paths = sized.where(F.col("n") > large).groupBy("item").agg(F.collect_list(F.struct("run", "bucket")).alias("paths"))
             open_ = (
-                sized.where(F.col("n") > large)
-                .join(next_, ["item", "run"])
-                .select("item", "run", F.xxhash64("bucket", "shingle").alias("bucket"))
+                paths.join(picks.select("item", _picks_at(level).alias("next")), "item")
+                .select("item", "next", F.explode("paths").alias("path"))
+                .select("item", "path", F.explode(F.filter("next", lambda pick: pick["run"] == F.col("path.run"))).alias("pick"))
+                .select("item", "path.run", F.xxhash64("path.bucket", "pick.shingle").alias("bucket"))
             )
     return ended.distinct()
 
 
+def _picks_at(level: int) -> Column:
+    return F.filter("picks", lambda pick: pick["level"] == level)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of some texts in order, and where each text's begin."""
     words, bounds = arrays.word_hashes(data, offsets)
