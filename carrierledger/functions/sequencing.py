@@ -5,11 +5,13 @@ task. When one partner or one month can hold a third of a table, that task
 holds a third of the table. These helpers split each group's ordering into
 blocks of at most ``width`` consecutive ids (``id div width``): a block holds at
 most ``width`` rows however skewed the group is, because ids are unique. The
-work then runs in two levels:
+work then runs in three levels:
 
-1. per (group, coarse order, block): one pre-aggregated row; a window over these
-   small rows gives each block the total of everything ordered before it;
-2. per block: a window over at most ``width`` rows finishes the job.
+1. per (group, coarse order, branch): a branch is ``FAN_OUT`` consecutive blocks;
+   a window over one row per branch gives each the total of everything before it;
+2. per branch: a window over its blocks, at most ``FAN_OUT`` of them, however
+   thinly the ids of a group are spread;
+3. per block: a window over at most ``width`` rows finishes the job.
 
 The block is addressed by one struct column, so NULL group values match each
 other, and the join that brings block offsets back and the in-block window are
@@ -22,14 +24,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 16
+FAN_OUT = 1 << 16
 _BLOCK = "_block"
 _KEY = "_block_key"
+_BRANCH = "_branch"
 
 
 def _field(name: str) -> Column:
     return F.col(_KEY)[name]
 
 
+def _offsets(sums: DataFrame, group_cols: list[str], order_cols: list[str], ascending=Column.asc) -> DataFrame:
+    """Per block of ``sums`` (the block key, ``_sum``): ``_offset``, the sum of the group's blocks before it."""
+    fields = group_cols + order_cols
+    branch = F.struct(*[_field(c).alias(c) for c in fields], F.floor(_field(_BLOCK) / F.lit(FAN_OUT)).alias(_BLOCK))
+    in_branch = Window.partitionBy(_BRANCH).orderBy(_field(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sums.withColumn(_BRANCH, branch).withColumn("_inner", F.coalesce(F.sum("_sum").over(in_branch), F.lit(0)))
+    total = blocks.schema["_inner"].dataType
+    before = (
+        Window.partitionBy(*[F.col(_BRANCH)[c] for c in group_cols])
+        .orderBy(*[ascending(F.col(_BRANCH)[c]) for c in order_cols + [_BLOCK]])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    branches = (
+        blocks.groupBy(_BRANCH)
+        .agg(F.sum("_sum").alias("_sum"))
+        .select(_BRANCH, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_outer"))
+    )
+    return blocks.join(branches, _BRANCH).select(_KEY, (F.col("_outer") + F.col("_inner")).cast(total).alias("_offset"))
+
+
 def sequence_numbers(
     df: DataFrame,
     order_cols: list[str],
@@ -39,19 +63,16 @@ def sequence_numbers(
 ) -> DataFrame:
     """Number all rows 1..n by (order_cols, id_col) with no gaps, NULL order values last.
 
-    ``id_col`` must be unique and non-NULL. Only the per-block counts (about
-    n / width rows plus one per order value) pass through a single ordered
-    window.
+    ``id_col`` must be unique and non-NULL. Only the counts per order value and
+    branch (one per order value while ids stay below width * FAN_OUT) pass
+    through a single ordered window.
     """
     key_cols = order_cols + [_BLOCK]
     keyed = df.withColumn(_BLOCK, F.floor(F.col(id_col) / F.lit(width))).withColumn(
         _KEY, F.struct(*key_cols)
     )
-    counts = keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*[_field(c).asc_nulls_last() for c in key_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(_KEY, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    counts = keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_sum"))
+    offsets = _offsets(counts, [], order_cols, Column.asc_nulls_last)
     in_block = Window.partitionBy(_KEY).orderBy(F.col(id_col))
     return (
         keyed.join(offsets, _KEY)
@@ -86,12 +107,7 @@ def running_total_before(
         _KEY, F.struct(*key_cols)
     )
     block_sums = keyed.groupBy(_KEY).agg(F.sum(value_col).alias("_sum"))
-    before_block = (
-        Window.partitionBy(*[_field(c) for c in group_cols])
-        .orderBy(*[_field(c) for c in coarse_order_cols + [_BLOCK]])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = block_sums.select(_KEY, F.coalesce(F.sum("_sum").over(before_block), F.lit(0)).alias("_offset"))
+    offsets = _offsets(block_sums, group_cols, coarse_order_cols)
     in_block = Window.partitionBy(_KEY).orderBy(F.col(id_col)).rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(value_col).over(in_block), F.lit(0))
     result = keyed.join(offsets, _KEY).withColumn(out_col, F.col("_offset") + within).drop(_BLOCK, "_offset")
