@@ -91,6 +91,35 @@ def test_later_runs_of_lines_go(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_later_lines_of_many_words_go_without_a_long_run(spark, seed):
+    lines, words, docs = 3, 6, made_up_documents(seed)
+    seen: set[tuple[str, ...]] = set()
+    want = {}
+    for i, text in docs:
+        parts = (text or "").split("\n")
+        gone = [False] * len(parts)
+        for a in range(len(parts)):
+            for b in range(a + 1, min(a + lines, len(parts)) + 1):
+                run = tuple(parts[a:b])
+                if b - a == lines or sum(len(p.split()) for p in run) >= words:
+                    if run in seen:
+                        gone[a:b] = [True] * (b - a)
+                    seen.add(run)
+        kept = "\n".join(p for p, out in zip(parts, gone) if not out)
+        want[i] = (0 if text is None else len(parts), sum(gone), hashlib.sha256(kept.encode()).hexdigest())
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r[0]: tuple(r)[1:] for r in line_dedup.line_report(spark, df, min_lines=lines, min_words=words).collect()}
+    assert got == want
+
+
+def test_a_long_line_that_stands_earlier_goes(spark):
+    paragraph = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, f"a\n{paragraph}\nb"), (2, f"c\n{paragraph}\nd")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark, df).collect()}
+    assert got == {1: f"a\n{paragraph}\nb", 2: "c\nd"}
+
+
 def test_line_removal_keeps_rows_and_columns_with_clashing_names(spark):
     rows = [(1, "a\nb\nc\nd", "x"), (2, "e\na\nb\nc", "y"), (2, "e\na\nb\nc", "y"), (None, "a\nb\nc", None), (3, None, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, runs string")
