@@ -49,14 +49,15 @@ def copies_and_firsts(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
 
     All blocks of a gram meet in one task, which needs a single shuffle. The
     blocks of ``frequent`` grams, a bounded list, are counted and joined
-    instead, so that none of those grams has to fit one task.
+    instead, so that none of those grams has to fit one task. Blocks at the same
+    place, from a row that repeats another, are all first copies or none is.
     """
     frequent = F.broadcast(frequent)
     by_content = Window.partitionBy("gram", "content").orderBy("doc_id", "text_key", "first")
     by_gram = Window.partitionBy("gram")
     met = (
         blocks.join(frequent, "gram", "left_anti")
-        .withColumn("copy", F.row_number().over(by_content) > 1)
+        .withColumn("copy", F.rank().over(by_content) > 1)
         .withColumn("differs", F.min("content").over(by_gram) != F.max("content").over(by_gram))
         .where("copy OR differs")
         .select("copy", *PLACE)

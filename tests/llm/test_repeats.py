@@ -138,6 +138,13 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sum(r.n_removed for r in removed) == 4 * len(passage)
 
 
+def test_repeated_rows_keep_the_first_occurrence(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, passage), (1, passage), (2, passage)], "doc_id long, text string")
+    got = Counter((r.doc_id, r.n_removed) for r in substring_dedup.remove_repeated_words(spark, df).collect())
+    assert got == {(1, 0): 2, (2, 30): 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeated_bytes(spark, empty).count() == 0
