@@ -14,12 +14,17 @@ of suffixes that never compares a known common prefix twice:
    by comparing two numbers.
 4. Neighbours in the merged order give the common prefix of any two suffixes.
    With the bytes left of the anchor they tell which windows are repeated.
+
+A phrase that is frequent in ever new surroundings would put a share of the
+corpus into one bucket. Around such grams Spark counts hashes instead, first of
+half windows and then of the windows that hold a repeated half.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +38,13 @@ from carrierledger.plans import storage
 GRAM = 16
 #: Entries a task sorts together before it sends a run.
 RUN_ENTRIES = 50_000
+#: One document in so many shows which grams are frequent.
+SAMPLE = 64
+#: Hashes that are sent together.
+BATCH_ROWS = 50_000
 RUN_SCHEMA = "bucket int, n int, shared binary, rest binary, before binary, facts binary"
 FOUND_SCHEMA = "gram long, content long, back int, ahead int"
+DIGEST_SCHEMA = "digest binary, " + anchors.BLOCK_SCHEMA
 RESULT_SCHEMA = (
     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
     "spans array<struct<start:int,end:int>>"
@@ -57,11 +67,18 @@ def remove_repeated_bytes(
     )
     shared = anchors.shared_blocks(blocks)
     classes = anchors.block_classes(shared).select("block.*", "n", "place.*")
+    sample = blocks.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SAMPLE)) == 0)
+    frequent = anchors.frequent_grams(sample)
+    counted = None
+    if not frequent.isEmpty():
+        counted = _counted_windows(spark, texts, classes.join(F.broadcast(frequent), "gram", "left_semi"), window, folder)
+        classes = classes.join(F.broadcast(frequent), "gram", "left_anti")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = anchors.with_texts(texts, classes, ["gram", "content", "n", "first", "last", "anchor"]).mapInArrow(
         _sorted_runs(window, buckets), RUN_SCHEMA
     )
     found = runs.groupBy("bucket").applyInArrow(_merge_bucket(window), FOUND_SCHEMA)
+    found = found if counted is None else found.unionByName(counted)
     found = found.select(F.struct("gram", "content").alias("block"), "back", "ahead")
     spans = shared.join(found, "block").select(
         "doc_id", "text_key", (F.col("anchor") - F.col("back")).alias("start"), (F.col("anchor") + F.col("ahead")).alias("end")
@@ -97,6 +114,73 @@ def _blocks(window: int):
     return run
 
 
+def _counted_windows(spark: SparkSession, texts: DataFrame, classes: DataFrame, window: int, folder: str) -> DataFrame:
+    """How far around its anchor each block is covered by repeated windows, for blocks of frequent grams.
+
+    Every window holds half its length before its anchor or after it. Blocks
+    that share such a half with another are looked at window by window. Only
+    hashes are counted and joined, so no gram or passage has to fit one task.
+    """
+    columns = ["gram", "content", "first", "last", "anchor"]
+    back = (F.col("anchor") - F.col("first")).alias("back")
+    ahead = (F.col("last") + window - F.col("anchor")).alias("ahead")
+    places = classes
+    for name, parts in (("halves", _halves(window)), ("windows", _single_windows(window))):
+        digests = anchors.with_texts(texts, places, columns).mapInArrow(_digests(parts), DIGEST_SCHEMA)
+        digests = storage.write_and_read(spark, digests, f"{folder}/{name}")
+        repeated = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+        places = digests.join(repeated, "digest", "left_semi")
+    copied = classes.where("n > 1").select("gram", "content", back, ahead)
+    return places.select("gram", "content", back, ahead).unionByName(copied).groupBy("gram", "content").agg(
+        F.max("back").alias("back"), F.max("ahead").alias("ahead")
+    )
+
+
+def _halves(window: int):
+    """The half after the anchor and the one before it, each with the window starts of the block that hold it."""
+    half = window // 2
+
+    def parts(first: int, last: int, anchor: int) -> Iterator[tuple[int, int, int, int]]:
+        split = anchor - half
+        if last >= split:
+            yield anchor, split + window, max(first, split), last
+        if first < split:
+            yield split, anchor + GRAM, first, min(last, split - 1)
+
+    return parts
+
+
+def _single_windows(window: int):
+    def parts(first: int, last: int, anchor: int) -> Iterator[tuple[int, int, int, int]]:
+        return ((at, at + window, at, at) for at in range(first, last + 1))
+
+    return parts
+
+
+def _digests(parts: Callable[[int, int, int], Iterator[tuple[int, int, int, int]]]):
+    """A digest of each part of the blocks, with the block narrowed to the windows that the part stands for."""
+    types = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
+    names = ["digest", "gram", "content", *anchors.PLACE]
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        data, offsets = arrays.utf8(batch.column("text"))
+        raw = memoryview(data)
+        keys = zip(offsets.tolist(), batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), batch.column("places"))
+        for at, doc_id, text_key, places in keys:
+            for p in places.as_py():
+                for start, end, first, last in parts(p["first"], p["last"], p["anchor"]):
+                    digest = xxhash.xxh3_128_digest(raw[at + start : at + end])
+                    yield digest, p["gram"], p["content"], doc_id, text_key, first, last, p["anchor"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = rows(batch)
+            while part := list(islice(found, BATCH_ROWS)):
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*part), types)], names)
+
+    return run
+
+
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two strings that share their first ``known`` bytes."""
     end = min(len(a), len(b))

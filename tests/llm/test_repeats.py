@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from carrierledger.llm import arrays, line_dedup, substring_dedup, suffix_dedup
+from carrierledger.llm import anchors, arrays, line_dedup, substring_dedup, suffix_dedup
 
 
 def made_up_documents(seed: int) -> list[tuple[int | None, str | None]]:
@@ -33,9 +34,7 @@ def covered(length: int, starts: list[int], window: int) -> list[bool]:
     return marks
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_bytes_that_stand_twice_go_everywhere(spark, seed):
-    window, docs = 40, made_up_documents(seed)
+def without_repeated_bytes(docs: list[tuple[int | None, str | None]], window: int) -> dict[int | None, tuple]:
     texts = {i: (t or "").encode() for i, t in docs}
     counts = Counter(t[a : a + window] for t in texts.values() for a in range(len(t) - window + 1))
     want = {}
@@ -44,9 +43,41 @@ def test_bytes_that_stand_twice_go_everywhere(spark, seed):
         kept = bytes(b for b, gone in zip(t, marks) if not gone)
         spans = sum(gone and (k == 0 or not marks[k - 1]) for k, gone in enumerate(marks))
         want[i] = (len(t), sum(marks), spans, hashlib.sha256(kept).hexdigest())
+    return want
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_bytes_that_stand_twice_go_everywhere(spark, seed):
+    window, docs = 40, made_up_documents(seed)
     df = spark.createDataFrame(docs, "doc_id long, text string")
     got = {r[0]: tuple(r)[1:5] for r in suffix_dedup.remove_repeated_bytes(spark, df, window=window).collect()}
-    assert got == want
+    assert got == without_repeated_bytes(docs, window)
+
+
+def test_suffixes_of_a_frequent_phrase_do_not_meet_in_one_task(spark, monkeypatch):
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    phrase, passage = letters(30), letters(90)
+    docs = [(i, letters(60) + phrase + letters(60)) for i in range(300)]
+    docs += [(i, letters(50) + passage[i % 40 :] + letters(50)) for i in range(300, 400)]
+    docs += [(400 + i, text) for i, (_, text) in enumerate(made_up_documents(1)[:55])]
+    merge_bucket = suffix_dedup._merge_bucket
+
+    def bounded(window):
+        merge = merge_bucket(window)
+
+        def run(table):
+            assert sum(table.column("n").to_pylist()) < 100, "too many suffixes in one task"
+            return merge(table)
+
+        return run
+
+    monkeypatch.setattr(suffix_dedup, "_merge_bucket", bounded)
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 1, raising=False)
+    monkeypatch.setattr(anchors, "frequent_grams", partial(anchors.frequent_grams, least=10))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r[0]: tuple(r)[1:5] for r in suffix_dedup.remove_repeated_bytes(spark, df, window=40).collect()}
+    assert got == without_repeated_bytes(docs, 40)
 
 
 @pytest.mark.parametrize("seed", range(3))
