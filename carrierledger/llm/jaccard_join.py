@@ -2,11 +2,12 @@
 
 The join follows chosen paths. In each run a set picks about one of its
 shingles at random, in the same way as every other set, and joins the bucket of
-each shingle it picked. A bucket that is still large, because many texts quote
-the same passage, is divided by the next shingle its members pick. Small
-buckets are compared by brute force. Similar sets share most shingles, so they
-are likely to pick the same; the runs are repeated until the wanted share of
-similar pairs has met in some bucket.
+each shingle it picked. Small buckets are compared by brute force. Similar sets
+share most shingles, so they are likely to pick the same; the runs are repeated
+until the wanted share of similar pairs has met in some bucket. Members of
+large buckets, because many texts quote the same passage, go through further
+runs, in which a large bucket is divided by the next shingle its members pick.
+These have to agree in several picks, so they get more runs.
 """
 
 from __future__ import annotations
@@ -30,15 +31,15 @@ LEVELS = 3
 SET_SCHEMA = "doc_id long, text_key int, set_key binary, picks array<struct<run:int,level:int,shingle:long>>"
 
 
-def runs_needed(similarity: float, recall: float) -> int:
-    """How many runs bring a pair of just this similarity together with probability ``recall``.
+def runs_needed(levels: int, recall: float) -> int:
+    """How many runs bring a similar pair together with probability ``recall`` if it must share picks at ``levels`` levels.
 
-    A set picks each shingle with probability 1 / (similarity * size), so a
-    pair shares 2 / (1 + similarity) picks on average at each level, and meets
-    at one level unless it shares none.
+    A set picks each shingle with probability 1 / (similarity * size). A
+    similar pair shares at least similarity * size shingles of its larger set,
+    so at each level it shares one pick on average or more, whatever its sizes.
     """
-    meets = 1 - math.exp(-2 / (1 + similarity))
-    return math.ceil(math.log(1 - recall) / math.log(1 - meets**2))
+    meets = 1 - math.exp(-1)
+    return math.ceil(math.log(1 - recall) / math.log(1 - meets**levels))
 
 
 def similar_documents(
@@ -61,9 +62,11 @@ def similar_documents(
     """
     texts = arrays.texts_by_key(docs, id_col, text_col)
     folder = storage.new_run_folder(spark, "similar_documents")
-    runs = runs_needed(similarity, recall)
+    # A pair can be missed by the first runs or by the further ones; each may miss half of what is allowed.
+    recall = (1 + recall) / 2
+    first, further = runs_needed(1, recall), runs_needed(LEVELS, recall)
     sets = storage.write_and_read(
-        spark, texts.where(F.col("doc_id") != arrays.NO_ID).mapInArrow(_sets(runs, similarity), SET_SCHEMA), f"{folder}/sets"
+        spark, texts.where(F.col("doc_id") != arrays.NO_ID).mapInArrow(_sets(range(first), 1, similarity), SET_SCHEMA), f"{folder}/sets"
     )
     classes = sets.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.countDistinct("doc_id").alias("copies"), F.first("picks").alias("picks")
@@ -71,7 +74,20 @@ def similar_documents(
     classes = storage.write_and_read(
         spark, classes.select("set_key", F.col("first.doc_id").alias("item"), F.col("first.text_key").alias("text_key"), "copies", "picks"), f"{folder}/classes"
     )
-    members = chosen_paths(spark, classes.select("item", "picks"), large, f"{folder}/paths")
+    buckets = _sized(spark, _first_buckets(classes), f"{folder}/buckets")
+    members = buckets.where(F.col("n") <= large).select("bucket", "item")
+    crowded = classes.join(buckets.where(F.col("n") > large).select("item").distinct(), "item")
+    crowded = storage.write_and_read(spark, crowded.select(F.col("item").alias("doc_id"), "text_key"), f"{folder}/crowded")
+    if not crowded.isEmpty():
+        picks = (
+            texts.join(crowded, ["doc_id", "text_key"])
+            .mapInArrow(_sets(range(first, first + further), LEVELS, similarity), SET_SCHEMA)
+            .dropDuplicates(["doc_id", "text_key"])
+            .select(F.col("doc_id").alias("item"), "picks")
+        )
+        picks = storage.write_and_read(spark, picks, f"{folder}/picks")
+        members = members.unionByName(chosen_paths(spark, picks, large, f"{folder}/paths"))
+    members = members.distinct()
 
     def shingles_of(items: DataFrame) -> DataFrame:
         wanted = classes.join(items, "item").select(F.col("item").alias("doc_id"), "text_key", "copies")
@@ -102,14 +118,10 @@ def chosen_paths(spark: SparkSession, picks: DataFrame, large: int, folder: str)
     An item's open paths are gathered before they meet its next picks, so that
     this join has one row per item, however many paths stay open.
     """
-    open_ = (
-        picks.select("item", F.explode(_picks_at(0)).alias("pick"))
-        .select("item", "pick.run", F.xxhash64("pick.run", "pick.shingle").alias("bucket"))
-    )
+    open_ = _first_buckets(picks)
     ended = None
     for level in range(1, LEVELS + 1):
-        sizes = open_.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        sized = storage.write_and_read(spark, open_.join(sizes, "bucket"), f"{folder}/level-{level}")
+        sized = _sized(spark, open_, f"{folder}/level-{level}")
         done = (sized.where(F.col("n") <= large) if level < LEVELS else sized).select("bucket", "item")
         ended = done if ended is None else ended.unionByName(done)
         if level < LEVELS:
@@ -120,7 +132,19 @@ def chosen_paths(spark: SparkSession, picks: DataFrame, large: int, folder: str)
                 .select("item", "path", F.explode(F.filter("next", lambda pick: pick["run"] == F.col("path.run"))).alias("pick"))
                 .select("item", "path.run", F.xxhash64("path.bucket", "pick.shingle").alias("bucket"))
             )
-    return ended.distinct()
+    return ended
+
+
+def _first_buckets(picks: DataFrame) -> DataFrame:
+    return picks.select("item", F.explode(_picks_at(0)).alias("pick")).select(
+        "item", "pick.run", F.xxhash64("pick.run", "pick.shingle").alias("bucket")
+    )
+
+
+def _sized(spark: SparkSession, members: DataFrame, folder: str) -> DataFrame:
+    """The members of buckets that have more than one, with their number ``n``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return storage.write_and_read(spark, members.join(sizes, "bucket"), folder)
 
 
 def _picks_at(level: int) -> Column:
@@ -142,9 +166,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return value[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
 
 
-def _sets(runs: int, similarity: float):
-    steps = [(run, level) for run in range(runs) for level in range(LEVELS)]
-    factors = arrays.mixed(np.arange(1, len(steps) + 1, dtype=np.uint64)) | np.uint64(1)
+def _sets(runs: range, levels: int, similarity: float):
+    run_of, level_of = np.array([(run, level) for run in runs for level in range(levels)], np.int32).T
+    factors = arrays.mixed((run_of * LEVELS + level_of + 1).astype(np.uint64)) | np.uint64(1)
     pick_type = pa.struct([("run", pa.int32()), ("level", pa.int32()), ("shingle", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +187,7 @@ def _sets(runs: int, similarity: float):
                 order = np.argsort(at, kind="stable")
                 at, step = at[order], step[order]
                 values = pa.StructArray.from_arrays(
-                    [pa.array((step // LEVELS).astype(np.int32)), pa.array((step % LEVELS).astype(np.int32)), arrays.signed(shingles[at])],
+                    [pa.array(run_of[step]), pa.array(level_of[step]), arrays.signed(shingles[at])],
                     fields=list(pick_type),
                 )
                 ends = np.searchsorted(at, begin).astype(np.int32)

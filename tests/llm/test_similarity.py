@@ -57,6 +57,16 @@ def test_similar_documents_equal_brute_force(spark):
     assert all(r.kept == (r.class_id == i) for i, r in got.items())
 
 
+def test_pairs_in_large_buckets_are_found_as_surely(spark):
+    docs = []
+    for i in range(600):
+        words = [f"w{i}x{k}" for k in range(104)]
+        docs += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:84]))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = jaccard_join.similar_documents(spark, df, large=1).where("NOT kept").count()
+    assert found >= 0.995 * 600
+
+
 def test_similar_documents_odd_rows(spark):
     rows = [(1, "one two three"), (2, "one two three"), (3, None), (4, ""), (5, "other words"), (5, "other words"), (None, "one two three")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
