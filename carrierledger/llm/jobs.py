@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierledger.llm import (
+    alignment,
+    collocations,
     decontamination,
     jaccard_join,
     line_dedup,
@@ -26,6 +28,7 @@ from carrierledger.llm import (
 from carrierledger.plans import storage
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -120,3 +123,15 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_id"), batch.column("start"), lengths, pa.array(sums, pa.int64())],
             ["doc_id", "start", "n_tokens", "ids_crc32"],
         )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary align in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in (TOKENIZER, PIECE_TOKENIZER)]
+    return alignment.align_tokenizers(spark, read(spark, data_dir, "documents"), *files)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations.collocations(spark, read(spark, data_dir, "documents"))
