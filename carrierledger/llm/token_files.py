@@ -78,13 +78,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch.to_pylist():
-                ids = expand(np.array(shard["symbols"], np.int32), *_rules(shard))
-                lengths = np.array(shard["doc_lengths"], np.int64)
-                offsets = np.r_[0, np.cumsum(lengths)]
+            for shard in _rows(batch):
+                ids = expand(shard["symbols"], shard["left"], shard["right"], shard["first_rule"])
+                offsets = np.r_[0, np.cumsum(shard["doc_lengths"], dtype=np.int64)]
                 yield pa.record_batch(
                     [
-                        pa.array(shard["doc_ids"], pa.int64()),
+                        shard["doc_ids"],
                         pa.array(shard["start"] + offsets[:-1]),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())),
                     ],
@@ -102,7 +101,7 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch.to_pylist():
+            for shard in _rows(batch):
                 low, high = max(start, shard["start"]), min(stop, shard["start"] + shard["n_ids"])
                 ids = expand_range(shard, low - shard["start"], high - shard["start"])
                 yield pa.record_batch([pa.array([low]), pa.array([ids], pa.list_(pa.int32()))], ["start", "ids"])
@@ -126,7 +125,7 @@ def encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     between = encode(SEPARATOR)[0]
     step = 1 << 12
     joined = [f" {SEPARATOR} ".join(["", *plain[i : i + step]]) for i in range(0, len(plain), step)]
-    parts = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    parts = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32) for text in joined]
     flat = np.concatenate([np.empty(0, np.int32), *parts])
     starts = np.flatnonzero(flat == between)
     ids = pa.LargeListArray.from_arrays(np.r_[starts - np.arange(len(starts)), len(flat) - len(starts)], pa.array(flat[flat != between]))
@@ -247,8 +246,14 @@ def rule_lengths(left: np.ndarray, right: np.ndarray, first_rule: int) -> np.nda
         lengths = total
 
 
-def _rules(shard: dict) -> tuple[np.ndarray, np.ndarray, int]:
-    return np.array(shard["left"], np.int32), np.array(shard["right"], np.int32), shard["first_rule"]
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """One shard at a time: numbers, the list of document ids, and all other lists as numpy arrays."""
+    for i in range(len(batch)):
+        row = {name: batch.column(name)[i] for name in batch.schema.names}
+        yield {
+            name: value.as_py() if not pa.types.is_list(value.type) else value.values if name == "doc_ids" else value.values.to_numpy()
+            for name, value in row.items()
+        }
 
 
 def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first_rule: int) -> np.ndarray:
@@ -265,10 +270,9 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first_rule:
 
 def expand_range(shard: dict, low: int, high: int) -> np.ndarray:
     """The ids at positions ``low`` up to ``high`` of one shard."""
-    left, right, first_rule = _rules(shard)
-    symbols = np.array(shard["symbols"], np.int32)
-    lengths = np.r_[1, np.array(shard["rule_lengths"], np.int64)][np.maximum(symbols - first_rule + 1, 0)]
+    symbols, first_rule = shard["symbols"], shard["first_rule"]
+    lengths = np.r_[1, shard["rule_lengths"].astype(np.int64)][np.maximum(symbols - first_rule + 1, 0)]
     ends = np.cumsum(lengths)
     a, b = np.searchsorted(ends, low, "right"), np.searchsorted(ends, high) + 1
     skipped = low - (ends[a] - lengths[a])
-    return expand(symbols[a:b], left, right, first_rule)[skipped : skipped + high - low]
+    return expand(symbols[a:b], shard["left"], shard["right"], first_rule)[skipped : skipped + high - low]
