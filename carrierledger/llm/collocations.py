@@ -1,15 +1,21 @@
 """Find phrases whose words stand together more often than apart.
 
-Each task counts all windows of up to four words in a trie over word ids. Its
-leaves are hash containers that burst into further nodes when they grow too
-large. When the trie is full, whole subtrees leave it as sorted runs of phrases
-with their counts: a node's count is that of the phrase that leads to it. Runs
-are cut by a hash of the phrase and merged per partition, so that even the
-continuations of a very common word or word pair are spread over all tasks.
+Each task counts windows of words in a trie over word ids. Its leaves are hash
+containers that burst into further nodes when they grow too large. When the
+trie is full, whole subtrees leave it as sorted runs of phrases with their
+counts: a node's count is that of the phrase that leads to it. Runs are cut by
+a hash of the phrase and merged per partition, so that even the continuations
+of a very common word or word pair are spread over all tasks.
+
+Words and pairs are counted first. A longer phrase can only be frequent if all
+its pairs are, so a second pass counts windows of three and four words whose
+pairs are marked in a bitmap of fixed size. Pairs that share a bit let through
+a few more windows, never fewer.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,13 +29,15 @@ from pyspark.sql import functions as F
 from carrierledger.llm import arrays
 from carrierledger.plans import storage
 
-LONGEST = 4
+PAIR, LONGEST = 2, 4
 #: Children of a trie node, entries at which a container bursts, and entries at which subtrees are spilled.
 FANOUT = 64
 BURST = 1 << 15
-FULL = 1 << 20
+FULL = 1 << 18
 #: Distinct words at which a task starts with a new dictionary.
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 18
+#: Bits that mark the frequent pairs.
+PAIR_BITS = 1 << 26
 #: Bytes of text that are counted together.
 GROUP_BYTES = 1 << 21
 #: Partitions of runs for each shuffle partition; a task merges one at a time.
@@ -63,9 +71,7 @@ def collocations(
     A NULL language counts as ``und``; NULL and empty texts have no words.
     Repeated rows each count. Ties are ordered by occurrences, then by phrase.
     """
-    counts = storage.write_and_read(
-        spark, phrase_counts(spark, docs, least, text_col, lang_col), f"{storage.new_run_folder(spark, 'collocations')}/counts"
-    )
+    counts = phrase_counts(spark, docs, least, text_col, lang_col)
     totals = counts.where("phrase = ''").select("lang", F.col("count").alias("n"))
     phrases = counts.where("phrase != ''").withColumn("words", F.split("phrase", " "))
     candidates = phrases.where(F.size("words") > 1)
@@ -111,11 +117,29 @@ def wrapped(candidates: DataFrame) -> DataFrame:
 def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """lang, phrase and count of all phrases up to four words that stand ``least`` times; the empty phrase counts all words."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    folder = storage.new_run_folder(spark, "collocations")
     parts = RUN_PARTITIONS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = texts.mapInArrow(_runs(parts), RUN_SCHEMA).groupBy("part").applyInArrow(_merge(least), "key string, count long")
-    phrase = F.substring_index("key", "\n", -1)
-    lang = F.expr("left(key, length(key) - length(phrase) - 1)")
-    return merged.withColumn("phrase", phrase).select(lang.alias("lang"), "phrase", "count")
+
+    def merged(runs: DataFrame, name: str) -> DataFrame:
+        found = runs.groupBy("part").applyInArrow(_merge(least), "key string, count long").withColumn("phrase", F.substring_index("key", "\n", -1))
+        lang = F.expr("left(key, length(key) - length(phrase) - 1)")
+        return storage.write_and_read(spark, found.select(lang.alias("lang"), "phrase", "count"), f"{folder}/{name}")
+
+    short = merged(texts.mapInArrow(_runs(parts, PAIR, 0), RUN_SCHEMA), "short")
+    long = merged(texts.mapInArrow(_runs(parts, LONGEST, PAIR + 1, marked_pairs(short)), RUN_SCHEMA), "long")
+    return short.unionByName(long)
+
+
+def marked_pairs(counts: DataFrame) -> np.ndarray:
+    """A bit for each hash of a pair in ``counts``, packed into ``PAIR_BITS / 8`` bytes."""
+    word = lambda i: F.xxhash64(F.concat("lang", F.lit("\n"), F.col("words")[i]))
+    pairs = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") == PAIR)
+    bit = pairs.select(word(0).bitwiseXOR(F.shiftleft(word(1), 1)).bitwiseAND(PAIR_BITS - 1).alias("bit"))
+    rows = bit.groupBy(F.expr("bit DIV 32768").alias("row")).agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits")).collect()
+    marked = np.zeros((PAIR_BITS >> 15, 4096), np.uint8)
+    for row in rows:
+        marked[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return marked.ravel()
 
 
 class Dictionary:
@@ -123,6 +147,8 @@ class Dictionary:
 
     def __init__(self):
         self.words, self.langs, self.by_lang = [b"", b"\n"], [b"", b""], {}
+        #: As Spark's ``xxhash64`` of language, line feed and word.
+        self.hashes = array("Q", [0, 0])
 
     def numbers(self, lang: str) -> Numbers:
         if lang not in self.by_lang:
@@ -141,15 +167,16 @@ class Numbers(dict):
         self[word] = number = len(self.dictionary.words)
         self.dictionary.words.append(word)
         self.dictionary.langs.append(self.lang)
+        self.dictionary.hashes.append(xxhash.xxh64_intdigest(self.lang + word, 42))
         return number
 
 
 class PhraseTrie:
-    """Counts windows of word ids, given as rows of ``LONGEST`` numbers with 0 after the end of a piece."""
+    """Counts windows of word ids, given as rows of ``length`` numbers with 0 after the end of a phrase."""
 
-    def __init__(self, burst: int = BURST):
+    def __init__(self, length: int, burst: int = BURST):
         self.root: list = [Counter() for _ in range(FANOUT)]
-        self.burst = burst
+        self.length, self.burst = length, burst
 
     def add(self, windows: np.ndarray) -> None:
         self._add(self.root, windows, None, 0)
@@ -164,11 +191,11 @@ class PhraseTrie:
             if isinstance(node[slot], list):
                 self._add(node[slot], some, n, depth + 1)
                 continue
-            keys = some.view(f"V{4 * LONGEST}").ravel().tolist()
+            keys = some.view(f"V{4 * self.length}").ravel().tolist()
             node[slot].update(keys if n is None else dict(zip(keys, n.tolist())))
-            if len(node[slot]) > self.burst and depth + 1 < LONGEST:
+            if len(node[slot]) > self.burst and depth + 1 < self.length:
                 full, node[slot] = node[slot], [Counter() for _ in range(FANOUT)]
-                self._add(node[slot], *entries([full]), depth + 1)
+                self._add(node[slot], *self.entries([full]), depth + 1)
 
     def subtrees(self) -> list[list[Counter]]:
         """The hash containers below each child of the root."""
@@ -189,32 +216,48 @@ class PhraseTrie:
             out += subtrees[child]
             left -= sizes[child]
             self.root[child] = Counter()
-        return entries(out)
+        return self.entries(out)
+
+    def entries(self, containers: list[Counter]) -> tuple[np.ndarray, np.ndarray]:
+        """All windows of the containers and their counts."""
+        windows = np.frombuffer(b"".join(key for c in containers for key in c), np.uint32).reshape(-1, self.length)
+        return windows, np.fromiter((n for c in containers for n in c.values()), np.int64, len(windows))
 
     def __len__(self) -> int:
         return sum(len(leaf) for leaves in self.subtrees() for leaf in leaves)
 
 
-def entries(containers: list[Counter]) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of the containers and their counts."""
-    windows = np.frombuffer(b"".join(key for c in containers for key in c), np.uint32).reshape(-1, LONGEST)
-    return windows, np.fromiter((n for c in containers for n in c.values()), np.int64, len(windows))
-
+def windows_of(ids: np.ndarray, length: int, pair_follows: np.ndarray | None = None) -> np.ndarray:
+    """A row for each word: its id and those of the next words of its piece, then zeros.
 
-def windows_of(ids: np.ndarray) -> np.ndarray:
-    """A row for each word: its id and those of the next words of its piece, then zeros."""
-    ids = np.r_[ids[ids != EMPTY], np.full(LONGEST, PIECE_END)]
-    n = len(ids) - LONGEST
-    windows, inside = np.zeros((n, LONGEST), np.uint32), np.ones(n, bool)
-    for k in range(LONGEST):
+    With ``pair_follows``, a window also ends where a word and the next are no marked pair.
+    """
+    n = len(ids)
+    ids = np.r_[ids, np.full(length, PIECE_END)]
+    windows, inside = np.zeros((n, length), np.uint32), np.ones(n, bool)
+    for k in range(length):
         inside &= ids[k : n + k] != PIECE_END
+        if k and pair_follows is not None:
+            inside[: n - k + 1] &= pair_follows[k - 1 :]
         windows[:, k] = ids[k : n + k] * inside
-    return windows[windows[:, 0] > 0]
+    return windows
+
+
+def _runs(parts: int, length: int, shortest: int, marked: np.ndarray | None = None):
+    """Runs of all phrases of ``shortest`` to ``length`` words, or of those whose pairs are all marked."""
 
+    def windows(ids: np.ndarray, dictionary: Dictionary) -> np.ndarray:
+        ids = ids[ids != EMPTY]
+        follows = None
+        if marked is not None:
+            hashes = np.array(dictionary.hashes)[ids]
+            bit = (hashes ^ (np.r_[hashes[1:], np.uint64(0)] << np.uint64(1))) & np.uint64(PAIR_BITS - 1)
+            follows = (marked[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        found = windows_of(ids, length, follows)
+        return found[found[:, max(0, shortest - 1)] > 0]
 
-def _runs(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, dictionary = PhraseTrie(), Dictionary()
+        trie, dictionary = PhraseTrie(length), Dictionary()
         for batch in batches:
             _, offsets = arrays.utf8(batch.column("text"))
             for i, j in arrays.row_groups(offsets, GROUP_BYTES):
@@ -222,39 +265,44 @@ def _runs(parts: int):
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                     words = text.encode().translate(CLEAN).replace(b"\n", b" \n ").split(b" ")
                     ids += [np.fromiter(map(dictionary.numbers(lang).__getitem__, words), np.int64, len(words)), [PIECE_END]]
-                trie.add(windows_of(np.concatenate(ids)))
+                trie.add(windows(np.concatenate(ids), dictionary))
                 if len(dictionary.words) > MOST_WORDS:
-                    yield from sorted_runs(*trie.spill(0), dictionary, parts)
+                    yield from sorted_runs(*trie.spill(0), dictionary, parts, shortest)
                     dictionary = Dictionary()
                 elif len(trie) > FULL:
-                    yield from sorted_runs(*trie.spill(FULL // 2), dictionary, parts)
-        yield from sorted_runs(*trie.spill(0), dictionary, parts)
+                    yield from sorted_runs(*trie.spill(FULL // 2), dictionary, parts, shortest)
+        yield from sorted_runs(*trie.spill(0), dictionary, parts, shortest)
 
     return run
 
 
-def sorted_runs(windows: np.ndarray, counts: np.ndarray, dictionary: Dictionary, parts: int) -> Iterator[pa.RecordBatch]:
+def sorted_runs(windows: np.ndarray, counts: np.ndarray, dictionary: Dictionary, parts: int, shortest: int) -> Iterator[pa.RecordBatch]:
     """The phrases that lead to the nodes of the given subtrees, in order, as one run for each partition."""
     if not len(windows):
         return
     words, langs = pa.array(dictionary.words, TEXT), pa.array(dictionary.langs, TEXT)
     first_words = pc.binary_join_element_wise(langs, words, pa.scalar("", TEXT))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, first_words.to_pylist()), np.uint64, len(words))
+    hashes, length = np.array(dictionary.hashes), windows.shape[1]
     rank = np.empty(len(words), np.uint64)
     rank[pc.sort_indices(first_words).to_numpy()] = np.arange(len(words), dtype=np.uint64)
-    pairs = [rank[windows[:, k]] << np.uint64(32) | rank[windows[:, k + 1]] for k in range(0, LONGEST, 2)]
+    pairs = [rank[windows[:, k]] << np.uint64(32) | rank[windows[:, k + 1]] for k in range(0, length, 2)]
     order = np.lexsort(pairs[::-1])
     windows, counts = windows[order], counts[order]
 
-    lang = langs.dictionary_encode()
-    totals = np.bincount(lang.indices.to_numpy()[windows[:, 0]], counts).astype(np.int64)
-    seen = np.flatnonzero(totals)
-    phrases, uses = [lang.dictionary.take(pa.array(seen))], [totals[seen]]
-    hashed = [np.fromiter(map(xxhash.xxh64_intdigest, phrases[0].to_pylist()), np.uint64, len(seen))]
+    phrases, uses, hashed = [], [], []
+    if shortest == 0:
+        lang = langs.dictionary_encode()
+        totals = np.bincount(lang.indices.to_numpy()[windows[:, 0]], counts).astype(np.int64)
+        seen = np.flatnonzero(totals)
+        phrases.append(lang.dictionary.take(pa.array(seen)))
+        uses.append(totals[seen])
+        hashed.append(np.fromiter(map(xxhash.xxh64_intdigest, phrases[0].to_pylist()), np.uint64, len(seen)))
     new, value = np.r_[True, np.zeros(len(windows) - 1, bool)], np.zeros(len(windows), np.uint64)
-    for k in range(LONGEST):
+    for k in range(length):
         new[1:] |= windows[1:, k] != windows[:-1, k]
         value = arrays.mixed(value * arrays.BASE + hashes[windows[:, k]])
+        if k + 1 < shortest:
+            continue
         begins = np.flatnonzero(new)
         whole = windows[begins, k] > 0
         node = windows[begins[whole]]

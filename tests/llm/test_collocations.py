@@ -52,7 +52,7 @@ def test_phrases_equal_plain_counting(spark):
 
 def test_full_tries_burst_and_spill_without_loss():
     rng = np.random.default_rng(3)
-    trie, want, got = collocations.PhraseTrie(burst=20), Counter(), Counter()
+    trie, want, got = collocations.PhraseTrie(4, burst=20), Counter(), Counter()
     for _ in range(30):
         windows = rng.zipf(1.4, (400, 4)).clip(max=3000).astype(np.uint32)
         windows[windows[:, 2] % 3 == 0, 3] = 0
