@@ -20,19 +20,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carrierledger.llm import arrays
+from carrierledger.llm import arrays, tokenization
 from carrierledger.plans import storage
 
 #: Ids in a shard, except that no document is divided.
 SHARD_IDS = 1 << 18
 #: Bytes of text that are encoded together.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 #: A rule must replace this many pairs.
 LEAST_USES = 4
 #: Rounds end when one shortens the sequence by less than this share.
 LEAST_GAIN = 0.02
-#: Stands between words that are encoded together.
-SEPARATOR = "\0"
+#: Words that the tokenizer takes at once.
+ENCODED_TOGETHER = 1 << 10
+#: The sign that stands for each byte in the vocabulary.
+BYTE_SIGNS = {byte: sign for sign, byte in tokenization.printable_bytes().items()}
+#: Counters that tell rare pairs from others before those are counted exactly.
+COUNTERS = 1 << 20
 SHARD_SCHEMA = (
     "first long, n_ids long, doc_ids array<long>, doc_lengths array<int>, first_rule int, "
     "symbols array<int>, left array<int>, right array<int>, rule_lengths array<int>"
@@ -113,33 +117,35 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 def encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row and how many each has, for a vocabulary that drops white space.
 
-    Such a vocabulary never merges across a space, so each distinct word of the
-    texts is encoded once. Many words go through the tokenizer together, with a
-    separator between them; words that hold the separator go alone.
+    Such a vocabulary never merges across white space, nor between letters and
+    signs. So texts are cut there, and each distinct word is encoded once.
     """
-    words = pc.split_pattern(texts.cast(pa.large_string()), " ")
+    apart = pc.replace_substring_regex(texts.cast(pa.large_string()), r"(\pL)([.,])(\s|$)", r"\1 \2\3")
+    words = pc.ascii_split_whitespace(apart)
     codes = words.flatten().dictionary_encode()
-    distinct = codes.dictionary.to_pylist()
-    plain = [w if SEPARATOR not in w else "" for w in distinct]
-    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    between = encode(SEPARATOR)[0]
-    step = 1 << 12
-    joined = [f" {SEPARATOR} ".join(["", *plain[i : i + step]]) for i in range(0, len(plain), step)]
-    parts = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32) for text in joined]
-    flat = np.concatenate([np.empty(0, np.int32), *parts])
-    starts = np.flatnonzero(flat == between)
-    ids = pa.LargeListArray.from_arrays(np.r_[starts - np.arange(len(starts)), len(flat) - len(starts)], pa.array(flat[flat != between]))
-    alone = [i for i, w in enumerate(distinct) if SEPARATOR in w]
-    if alone:
-        ids = pa.concat_arrays([ids, pa.array([encode(distinct[i]) for i in alone], ids.type)])
-        place = np.arange(len(distinct))
-        place[alone] = len(distinct) + np.arange(len(alone))
-        ids = ids.take(pa.array(place))
+    ids = pa.array(_distinct_ids(tokenizer, codes.dictionary.to_pylist()), pa.large_list(pa.int32()))
     found = ids.take(codes.indices)
     ends = np.r_[0, np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))]
     return found.flatten().to_numpy(), np.diff(ends[words.offsets.to_numpy()])
 
 
+def _distinct_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """The ids of each word. Words of Latin letters alone need no normalising or splitting and go straight to the merges."""
+    merge, ids, others = tokenizer.model.tokenize, [], []
+    for i, word in enumerate(words):
+        lower = word.lower()
+        if lower.isalpha() and (lower.isascii() or max(lower) <= "ÿ"):
+            ids.append([token.id for token in merge(lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_SIGNS))])
+        else:
+            ids.append(None)
+            others.append(i)
+    for k in range(0, len(others), ENCODED_TOGETHER):
+        some = others[k : k + ENCODED_TOGETHER]
+        for i, encoded in zip(some, tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
+            ids[i] = encoded.ids
+    return ids
+
+
 def _shards(vocabulary: str, end_id: int, shard_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary)
@@ -195,8 +201,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
     while len(symbols) > 1:
-        inner = np.flatnonzero(~last[:-1])
-        pairs = pa.array(symbols[inner] << 32 | symbols[inner + 1]).dictionary_encode()
+        keys = symbols[:-1] << 32 | symbols[1:]
+        counter = (symbols[:-1] * 0x9E3B1 ^ symbols[1:]) & (COUNTERS - 1)
+        inner = np.flatnonzero((np.bincount(counter, minlength=COUNTERS)[counter] >= LEAST_USES) & ~last[:-1])
+        pairs = pa.array(keys[inner]).dictionary_encode()
         codes, values = pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
         counts = np.bincount(codes, minlength=len(values))
         by_count = np.argsort(counts, kind="stable")
