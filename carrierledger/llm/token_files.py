@@ -11,6 +11,7 @@ expands only the symbols that it needs.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,6 +115,15 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     return stored_shards(spark, folder).drop("part", "part_start", "doc_ids", "doc_lengths").where(inside).mapInArrow(run, "start long, ids array<int>")
 
 
+@functools.lru_cache(maxsize=1)
+def load(vocabulary: str) -> Tokenizer:
+    """The tokenizer of a file's content, made once per process."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row and how many each has, for a vocabulary that drops white space.
 
@@ -148,9 +158,7 @@ def _distinct_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
 
 def _shards(vocabulary: str, end_id: int, shard_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load(vocabulary)
         first_rule = max(end_id, tokenizer.get_vocab_size() - 1) + 1
         first, waiting, n_waiting = 0, [], 0
         for doc_ids, ids, lengths in _encoded(tokenizer, batches, end_id):
