@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carrierledger.functions.columns import lit_date
 from carrierledger.operators import (
     assurance,
+    billing,
     calendars,
     forecasting,
     integrity,
@@ -24,7 +25,7 @@ from carrierledger.operators import (
     receivables,
     treasury,
 )
-from carrierledger.plans import storage, workflows
+from carrierledger.plans import billing_runs, storage, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.tables import RawReader
 from carrierledger.streaming import usage as usage_stream
@@ -146,6 +147,24 @@ def revenue_integrity_check(spark: SparkSession, data_dir: str, as_of: str = AS_
     return workflows.revenue_integrity_check(spark, _raw(spark, data_dir).all(), target, as_of, months)
 
 
+# Billing runs.
+def catch_up_billing(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
+    """Draft invoices for usage that no invoice covers; runs over one ``target`` bill each record once."""
+    store = target or storage.new_run_folder(spark, "catch_up_billing")
+    return billing_runs.catch_up_billing(spark, _raw(spark, data_dir), store, as_of)
+
+
+def billing_corrections(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
+    """Credit and debit notes for lines that differ from usage; runs over one ``target`` correct each difference once."""
+    store = target or storage.new_run_folder(spark, "billing_corrections")
+    return billing_runs.billing_corrections(spark, _raw(spark, data_dir), store, as_of)
+
+
+def dispute_triage(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return billing.dispute_triage(raw.disputes, raw.invoices, raw.invoice_lines, raw.cdr_aggregates, raw.payments, as_of)
+
+
 # Receivables.
 def open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
