@@ -93,6 +93,21 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, parent
     return values.join(parents, "missing_value", "left_anti")
 
 
+def with_reject_reasons(df: DataFrame, required: list[str], parents: dict[str, DataFrame]) -> DataFrame:
+    """``df`` with ``reasons``: its empty required columns, and references that lead nowhere.
+
+    ``parents`` gives for each referring column a table of one column, the
+    keys that exist. An empty reference is no fault by itself.
+    """
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in required]
+    for i, (column, keys) in enumerate(parents.items()):
+        known = keys.toDF(column).distinct().withColumn(f"_known_{i}", F.lit(True))
+        df = df.join(known, column, "left")
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_known_{i}").isNull(), F.lit(f"{column} is unknown")))
+    listed = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
+    return df.withColumn("reasons", listed).drop(*[f"_known_{i}" for i in range(len(parents))])
+
+
 def check_references(tables: dict[str, DataFrame], relations=REFERENCES) -> DataFrame:
     """Dangling foreign keys over all documented relations."""
     frames = [

@@ -102,6 +102,12 @@ def publish_marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target
     return workflows.publish_marts(spark, _raw(spark, data_dir).all(), target, as_of)
 
 
+def publish_valid_marts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
+    """As ``publish_marts``, but rows with missing values or references go to quarantine."""
+    target = target or f"{storage.new_run_folder(spark, 'publish_valid_marts')}/marts"
+    return workflows.publish_valid_marts(spark, _raw(spark, data_dir), target, as_of)
+
+
 def mart_key_checks(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
     """Publish the marts for ``as_of``, then check their keys as stored."""
     target = target or f"{storage.new_run_folder(spark, 'mart_key_checks')}/marts"

@@ -13,11 +13,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierledger.plans.storage import write_table
+from carrierledger.plans.storage import read_if_written, write_table
 
 _COMMITTED = "version string, committed_at timestamp"
 
@@ -37,12 +36,7 @@ def commit(spark: SparkSession, folder: str) -> None:
 
 def committed(spark: SparkSession, target: str) -> list[str]:
     """The folders of all committed runs under ``target``, oldest first; one row per run comes to the driver."""
-    try:
-        rows = spark.read.schema(_COMMITTED).parquet(f"{target.rstrip('/')}/committed").orderBy("committed_at", "version").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = []
+    rows = read_if_written(spark, f"{target.rstrip('/')}/committed", _COMMITTED).orderBy("committed_at", "version").collect()
     return [f"{target.rstrip('/')}/versions/{row.version}" for row in rows]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carrierledger.operators import integrity, marts, quality, receivables
+from carrierledger.plans import versions
 from carrierledger.plans.storage import new_run_folder, read_table, write_and_read, write_table
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, MART_SCHEMAS, RAW_SCHEMAS
 from carrierledger.sources.tables import RawTables
@@ -33,6 +34,20 @@ MART_ORDER = [
 ]
 
 
+#: Columns without which a row is not published, and references that must lead to a published row: column -> (mart, its key).
+MART_REQUIRED = {
+    "fact_invoice_ar": ["invoice_number", "issue_date", "due_date", "invoice_amount"],
+    "fact_usage_daily": ["usage_date", "partner_id", "service_type", "traffic_dir"],
+}
+_PARTNER, _INVOICE = ("dim_partner", "partner_id"), ("fact_invoice_ar", "invoice_id")
+MART_REFERENCES = {
+    "fact_invoice_ar": {"partner_id": _PARTNER},
+    "fact_invoice_ar_line": {"invoice_id": _INVOICE},
+    "fact_usage_daily": {"partner_id": _PARTNER, "usage_date": ("dim_time", "date_id")},
+    "fact_payment_ar": {"partner_id": _PARTNER, "invoice_id": _INVOICE},
+}
+
+
 def run_concurrently(steps: list[Callable[[], object]]) -> list[object]:
     """Run independent steps that each submit Spark jobs from their own driver thread.
 
@@ -46,25 +61,26 @@ def run_concurrently(steps: list[Callable[[], object]]) -> list[object]:
 
 
 def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str) -> DataFrame:
-    """Build the seven marts for ``as_of`` and fully replace them under ``target``.
+    """Build the seven marts for ``as_of`` and replace those published under ``target``, all at once.
 
-    ``target`` is the namespace folder; it is created when absent. Each mart
-    overwrites its own folder, so no row of an earlier run survives, and a run
-    stopped part-way and started again leaves the same marts. Returns
-    (mart, row_count) counted from the stored marts as read back.
+    ``target`` is the namespace folder; it is created when absent. The marts
+    become visible together when the last is complete (see ``versions``), so a
+    reader never sees a mix, and a run that is stopped leaves the earlier marts
+    in place. Returns (mart, row_count) counted from the stored marts as read back.
     """
+    folder = versions.new_version(target)
     stored: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         schema = MART_SCHEMAS[name]
         conformed = marts.conform(df, schema)
-        path = f"{target}/{name}"
+        path = f"{folder}/{name}"
         if partition is None:
-            write_table(conformed, path, mode="overwrite")
+            write_table(conformed, path)
         else:
             # The snapshot is partitioned by day, so one day can be replaced; rebalancing
             # lets adaptive execution even out file sizes however skewed the days are.
-            write_table(conformed.hint("rebalance", partition), path, mode="overwrite", partition_by=[partition])
+            write_table(conformed.hint("rebalance", partition), path, partition_by=[partition])
         stored[name] = read_table(spark, path).select(*schema.fieldNames())
         return stored[name]
 
@@ -112,6 +128,7 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
             ),
         ]
     )
+    versions.commit(spark, folder)
     counts = [
         stored[name].agg(F.count(F.lit(1)).cast(T.LongType()).alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count"
@@ -121,15 +138,94 @@ def publish_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str)
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def publish_valid_marts(spark: SparkSession, raw: RawTables, target: str, as_of: str) -> DataFrame:
+    """Publish the seven marts for ``as_of`` with only the rows that keep their required columns and references.
+
+    A row lacking a required value, or naming a partner, invoice or day that is
+    not published, is kept aside with its reasons (see ``rejected_rows``); so a
+    rejected invoice takes its lines and payments with it. The receivables
+    snapshot is computed from published rows. Like ``publish_marts``, all marts
+    become visible together. Returns (mart, published_rows, rejected_rows).
+    """
+    folder = versions.new_version(target)
+    read = lambda name: _stored_mart(spark, folder, name)
+
+    def publish(name: str, candidates: DataFrame, order: str | None = None) -> None:
+        parents = {column: read(parent).select(key) for column, (parent, key) in MART_REFERENCES.get(name, {}).items()}
+        checked = quality.with_reject_reasons(marts.conform(candidates, MART_SCHEMAS[name]), MART_REQUIRED.get(name, []), parents)
+        if order:
+            checked = checked.repartitionByRange(order)
+        write_table(checked.withColumn("rejected", F.size("reasons") > 0), f"{folder}/{name}", partition_by=["rejected"])
+
+    # Parents go before the marts that refer to them; usage is read once, as in ``publish_marts``.
+    usage_path = f"{new_run_folder(spark, 'publish_valid_marts')}/usage_daily_grain"
+    run_concurrently(
+        [
+            lambda: write_table(marts.usage_daily_grain(raw.cdr_aggregates), usage_path),
+            lambda: publish("dim_partner", marts.dim_partner(raw.partners)),
+            lambda: publish("dim_time", marts.dim_time(spark, as_of)),
+        ]
+    )
+    publish("fact_invoice_ar", marts.fact_invoice_ar(raw.invoices))
+    grain = read_table(spark, usage_path)
+    usage = integrity.usage_by_partner_service_day_from_grain(grain)
+    run_concurrently(
+        [
+            lambda: publish("fact_invoice_ar_line", integrity.fact_invoice_ar_line(raw.invoice_lines, raw.invoices, None, usage=usage)),
+            lambda: publish("fact_usage_daily", marts.fact_usage_daily_from_grain(grain), order="usage_date"),
+            lambda: publish("fact_payment_ar", marts.fact_payment_ar(raw.payments)),
+        ]
+    )
+    position = receivables.fact_ar_position_daily(read("fact_invoice_ar"), read("fact_payment_ar"), read("dim_partner"), as_of)
+    conformed = marts.conform(position, MART_SCHEMAS["fact_ar_position_daily"])
+    write_table(conformed.hint("rebalance", "date_id"), f"{folder}/fact_ar_position_daily", partition_by=["date_id"])
+    versions.commit(spark, folder)
+    counts = [
+        _stored_mart(spark, folder, name, None).agg(
+            F.lit(name).alias("mart"), F.count_if(~F.col("rejected")).alias("published_rows"), F.count_if("rejected").alias("rejected_rows")
+        )
+        for name in MART_ORDER
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _stored_mart(spark: SparkSession, folder: str, name: str, rejected: bool | None = False) -> DataFrame:
+    """The published rows of a mart with its declared columns, or its rejected or all rows with their reasons.
+
+    Marts published without checks have no rejected rows.
+    """
+    schema = MART_SCHEMAS[name]
+    extra = "reasons array<string>, rejected boolean"
+    table = read_table(spark, f"{folder}/{name}", T.StructType(schema.fields + T.StructType.fromDDL(extra).fields))
+    is_rejected = F.coalesce(F.col("rejected"), F.lit(False))
+    if rejected is None:
+        return table.withColumn("rejected", is_rejected)
+    return table.filter(is_rejected == rejected).select(*schema.fieldNames(), *(["reasons"] if rejected else []))
+
+
+def _current(spark: SparkSession, target: str) -> str:
+    published = versions.committed(spark, target)
+    if not published:
+        raise FileNotFoundError(f"no marts are published under {target}")
+    return published[-1]
+
+
 def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The marts published under ``target`` by ``publish_marts``, read back with their declared columns.
+    """The marts last published under ``target``, read back with their declared columns.
 
     The metric layer can take these in place of marts computed from the raw
     tables: a question then reads the stored marts, a few rows per partner and
     day, instead of aggregating the usage records again. Filters on the
-    usage date or the snapshot day skip files.
+    usage date or the snapshot day skip files. All seven come from one run.
     """
-    return {name: marts.conform(read_table(spark, f"{target}/{name}"), MART_SCHEMAS[name]) for name in MART_ORDER}
+    folder = _current(spark, target)
+    return {name: _stored_mart(spark, folder, name) for name in MART_ORDER}
+
+
+def rejected_rows(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Per mart, the rows that the last run of ``publish_valid_marts`` kept aside, each with its ``reasons``."""
+    folder = _current(spark, target)
+    return {name: _stored_mart(spark, folder, name, True) for name in MART_ORDER}
 
 
 def mart_key_checks(spark: SparkSession, target: str) -> DataFrame:
@@ -319,3 +415,51 @@ PUBLISH_MARTS_SQL = " UNION ALL ".join(
         _count_sql("fact_ar_position_daily", receivables.FACT_AR_POSITION_DAILY_SQL),
     ]
 )
+
+_CHECKED_MARTS_SQL = f"""
+checked_invoices AS (
+    SELECT *, invoice_number IS NULL OR issue_date IS NULL OR due_date IS NULL OR invoice_amount IS NULL
+           OR COALESCE(partner_id NOT IN (SELECT partner_id FROM partners), FALSE) AS rejected
+    FROM ({marts.FACT_INVOICE_AR_SQL})
+),
+valid_invoices AS (SELECT invoice_id FROM checked_invoices WHERE NOT rejected),
+checked_payments AS (
+    SELECT *, COALESCE(partner_id NOT IN (SELECT partner_id FROM partners), FALSE)
+           OR COALESCE(invoice_id NOT IN (SELECT invoice_id FROM valid_invoices), FALSE) AS rejected
+    FROM ({marts.FACT_PAYMENT_AR_SQL})
+),
+checked_lines AS (
+    SELECT COALESCE(invoice_id NOT IN (SELECT invoice_id FROM valid_invoices), FALSE) AS rejected
+    FROM ({integrity.FACT_INVOICE_AR_LINE_SQL})
+),
+checked_usage AS (
+    SELECT usage_date IS NULL OR partner_id IS NULL OR service_type IS NULL OR traffic_dir IS NULL
+           OR partner_id NOT IN (SELECT partner_id FROM partners)
+           OR usage_date NOT IN (SELECT date_id FROM ({marts.DIM_TIME_SQL})) AS rejected
+    FROM ({marts.FACT_USAGE_DAILY_SQL})
+)
+"""
+_POSITION_ROWS_SQL = f"""
+WITH valid_payments AS (SELECT payment_id FROM checked_payments WHERE NOT rejected),
+invoices AS (SELECT * FROM main.invoices WHERE invoice_id IN (SELECT invoice_id FROM valid_invoices)),
+payments AS (SELECT * FROM main.payments WHERE payment_id IN (SELECT payment_id FROM valid_payments))
+SELECT FALSE AS rejected FROM ({receivables.FACT_AR_POSITION_DAILY_SQL})
+"""
+
+
+def _checked_sql(name: str, rows: str) -> str:
+    return f"SELECT '{name}' AS mart, COUNT(*) FILTER (NOT rejected) AS published_rows, COUNT(*) FILTER (rejected) AS rejected_rows FROM ({rows}) t"
+
+
+# Reference SQL (DuckDB): published and rejected rows of each mart for the default as-of date.
+PUBLISH_VALID_MARTS_SQL = f"WITH {_CHECKED_MARTS_SQL}" + " UNION ALL ".join(
+    [
+        _checked_sql("dim_partner", f"SELECT FALSE AS rejected FROM ({marts.DIM_PARTNER_SQL})"),
+        _checked_sql("dim_time", f"SELECT FALSE AS rejected FROM ({marts.DIM_TIME_SQL})"),
+        _checked_sql("fact_invoice_ar", "SELECT rejected FROM checked_invoices"),
+        _checked_sql("fact_invoice_ar_line", "SELECT rejected FROM checked_lines"),
+        _checked_sql("fact_usage_daily", "SELECT rejected FROM checked_usage"),
+        _checked_sql("fact_payment_ar", "SELECT rejected FROM checked_payments"),
+        _checked_sql("fact_ar_position_daily", _POSITION_ROWS_SQL),
+    ]
+)

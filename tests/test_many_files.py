@@ -8,7 +8,9 @@ import pytest
 
 from carrierledger.operators import marts
 from carrierledger.plans import jobs, storage
+from carrierledger.sources import tables
 from carrierledger.sources.tables import SchemaMismatch, read_raw
+from tests.builders import frame, usage
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +55,20 @@ def test_replacing_a_table_leaves_no_old_partition(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.day for r in spark.read.parquet(f"{tmp_path}/t").collect()] == [3]
+
+
+def test_only_new_files_are_checked_again(spark, tmp_path, monkeypatch):
+    checked, schema_of = [], tables.file_schema
+    monkeypatch.setattr(tables, "file_schema", lambda spark, file: checked.append(file) or schema_of(spark, file))
+    path = str(tmp_path / "cdr_aggregates.parquet")
+    cdr = frame(spark, "cdr_aggregates", [usage(i, "2024-01-01", 5) for i in range(40)])
+    cdr.repartition(5).write.parquet(path)
+    read = lambda: tables.read_raw(spark, str(tmp_path), "cdr_aggregates").count()
+    assert (read(), len(checked)) == (40, 5)
+    assert (read(), len(checked)) == (40, 5)
+    cdr.coalesce(1).write.mode("append").parquet(path)
+    assert (read(), len(checked)) == (80, 6)
+    cdr.drop("currency").coalesce(1).write.mode("append").parquet(path)
+    for _ in range(2):
+        with pytest.raises(tables.SchemaMismatch, match="missing column currency"):
+            read()

@@ -5,17 +5,18 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from carrierledger.operators import assurance, integrity, marts, quality, rating, receivables, treasury
-from carrierledger.plans import jobs, workflows
+from carrierledger.plans import jobs, versions, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
 from carrierledger.sources.tables import RawReader, SchemaMismatch, read_raw
 from carrierledger.streaming import usage as usage_stream
-from tests.builders import D, frame, payment, usage
+from tests.builders import D, frame, invoice, line, partner, payment, usage
 
 
 def rows_of(df):
@@ -60,10 +61,11 @@ def test_publish_marts_replaces_and_reruns_identically(spark, sf001, tmp_path):
     raw = RawReader(spark, sf001).all()
     target = str(tmp_path / "marts")
     first = {r.mart: r.row_count for r in workflows.publish_marts(spark, raw, target, "2024-12-31").collect()}
-    snapshot = rows_of(spark.read.parquet(f"{target}/fact_ar_position_daily"))
+    position = lambda: rows_of(workflows.stored_marts(spark, target)["fact_ar_position_daily"])
+    snapshot = position()
     second = {r.mart: r.row_count for r in workflows.publish_marts(spark, raw, target, "2024-12-31").collect()}
     assert first == second and len(first) == 7
-    assert rows_of(spark.read.parquet(f"{target}/fact_ar_position_daily")) == snapshot
+    assert position() == snapshot
     assert first["fact_invoice_ar"] == raw.invoices.count()
     assert first["dim_time"] == 731
 
@@ -84,16 +86,57 @@ def test_metrics_over_stored_marts_equal_metrics_over_computed_marts(spark, sf00
         assert rows_of(metrics.metric_query(stored, names, by)) == rows_of(metrics.metric_query(computed, names, by))
 
 
-def test_publish_after_a_stopped_run_equals_a_clean_run(spark, sf001, tmp_path):
-    raw = RawReader(spark, sf001).all()
-    clean, resumed = str(tmp_path / "clean"), str(tmp_path / "resumed")
-    workflows.publish_marts(spark, raw, clean, "2024-12-31").collect()
-    # A stopped run left a stale partner mart (duplicated rows) and nothing else.
-    stale = marts.dim_partner(raw.partners)
-    stale.unionByName(stale).write.parquet(f"{resumed}/dim_partner")
-    workflows.publish_marts(spark, raw, resumed, "2024-12-31").collect()
-    for name in workflows.MART_ORDER:
-        assert rows_of(spark.read.parquet(f"{resumed}/{name}")) == rows_of(spark.read.parquet(f"{clean}/{name}")), name
+@pytest.mark.parametrize("publish", [workflows.publish_marts, workflows.publish_valid_marts])
+def test_readers_see_all_old_or_all_new_marts(spark, sf001, tmp_path, monkeypatch, publish):
+    raw, target = RawReader(spark, sf001).all(), str(tmp_path / "marts")
+    last_day = lambda: {str(workflows.stored_marts(spark, target)[name].agg(F.max("date_id")).first()[0]) for name in ("dim_time", "fact_ar_position_daily")}
+    with pytest.raises(FileNotFoundError):
+        workflows.stored_marts(spark, target)
+    publish(spark, raw, target, "2024-06-30")
+    seen, write = [], workflows.write_table
+
+    def stop_at_the_last_mart(df, path, *args, **kwargs):
+        seen.append(last_day())
+        if path.endswith("/fact_ar_position_daily"):
+            raise RuntimeError("stopped")
+        write(df, path, *args, **kwargs)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(workflows, "write_table", stop_at_the_last_mart)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish(spark, raw, target, "2024-12-31")
+    assert len(seen) >= 7 and all(days == {"2024-06-30"} for days in [*seen, last_day()])
+
+
+def test_rejected_invoices_take_their_lines_and_payments_along(spark, tmp_path):
+    raw = SimpleNamespace(
+        partners=frame(spark, "partners", [partner(1)]),
+        invoices=frame(spark, "invoices", [invoice(1), invoice(2, due=None), invoice(3, partner_id=9, issue=None)]),
+        invoice_lines=frame(spark, "invoice_lines", [line(1, 1, 5), line(2, 2, 5), line(3, 99, 5)]),
+        payments=frame(spark, "payments", [payment(1, 1, 30), payment(2, 2, 5), payment(3, None, 5), payment(4, 1, 5, partner_id=9)]),
+        cdr_aggregates=frame(spark, "cdr_aggregates", [usage(1, "2024-01-10", 5), usage(2, "2022-01-10", 5, traffic_direction=None), usage(3, None, 5)]),
+    )
+    target = str(tmp_path / "marts")
+    counts = {r.mart: (r.published_rows, r.rejected_rows) for r in workflows.publish_valid_marts(spark, raw, target, "2024-01-31").collect()}
+    reasons = {name: [tuple(r.reasons) for r in rows.orderBy(rows.columns[0]).collect()] for name, rows in workflows.rejected_rows(spark, target).items()}
+    assert reasons == {
+        "dim_partner": [],
+        "dim_time": [],
+        "fact_invoice_ar": [("due_date is missing",), ("issue_date is missing", "partner_id is unknown")],
+        "fact_invoice_ar_line": [("invoice_id is unknown",)] * 2,
+        "fact_usage_daily": [("usage_date is missing",), ("traffic_dir is missing", "usage_date is unknown")],
+        "fact_payment_ar": [("invoice_id is unknown",), ("partner_id is unknown",)],
+        "fact_ar_position_daily": [],
+    }
+    assert {name: n for name, (n, _) in counts.items() if name.startswith("fact")} == {
+        "fact_invoice_ar": 1,
+        "fact_invoice_ar_line": 1,
+        "fact_usage_daily": 1,
+        "fact_payment_ar": 2,
+        "fact_ar_position_daily": 27,
+    }
+    last = workflows.stored_marts(spark, target)["fact_ar_position_daily"].orderBy(F.desc("date_id")).first()
+    assert last.total_open_ar == 70
 
 
 def test_position_refresh_replaces_only_its_day(spark, sf001, tmp_path):
@@ -194,10 +237,11 @@ def test_key_checks_find_what_is_planted_in_stored_marts(spark, sf001, tmp_path)
     target = str(tmp_path / "marts")
     before = {r.check_name: r.violations for r in jobs.mart_key_checks(spark, sf001, target=target).collect()}
     assert len(before) == 22 and before["unique_fact_invoice_ar"] == before["not_null_dim_partner"] == 0
-    stored = spark.read.parquet(f"{target}/fact_invoice_ar")
+    path = f"{versions.committed(spark, target)[-1]}/fact_invoice_ar"
+    stored = spark.read.parquet(path)
     one = stored.limit(1)
     planted = one.unionByName(one.withColumn("invoice_id", F.lit(None).cast("long")))
-    spark.createDataFrame(planted.collect(), stored.schema).write.mode("append").parquet(f"{target}/fact_invoice_ar")
+    spark.createDataFrame(planted.collect(), stored.schema).write.mode("append").parquet(path)
     after = {r.check_name: r.violations for r in workflows.mart_key_checks(spark, target).collect()}
     assert after["unique_fact_invoice_ar"] == 1 and after["not_null_fact_invoice_ar"] == 1
 
@@ -212,7 +256,6 @@ def test_publishing_an_earlier_date_leaves_only_that_date(spark, sf001, tmp_path
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     stored = workflows.stored_marts(spark, target)
     assert str(stored["fact_ar_position_daily"].agg(F.max("date_id")).first()[0]) == "2024-06-30"
-    assert spark.read.parquet(f"{target}/fact_usage_daily").columns == stored["fact_usage_daily"].columns
 
 
 def test_payments_without_double_loads_and_double_loads_are_all_payments(spark, tmp_path):
