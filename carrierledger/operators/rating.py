@@ -195,68 +195,62 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
     )
 
 
+def rate_pieces(rate_cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The card history of each partner and service, cut into pieces during which the same cards are in force.
+
+    Returns the days on which pieces begin, as one sorted ``begins`` array per
+    partner and service, and per piece (``begin``) the lowest and highest rate
+    of each kind. The arrays are bounded by the days of the history. Days without
+    any card in force have no piece.
+    """
+    key = ["partner_id", "service_type"]
+    kinds = {"peak": "peak_rate", "offpeak": "offpeak_rate", "base": "rate_per_unit"}
+    bounds = [f(F.col(rate)).alias(f"{kind}_{name}") for kind, rate in kinds.items() for name, f in (("min", F.min), ("max", F.max))]
+    intervals = rate_cards.groupBy(*key, "effective_from", "effective_to").agg(*bounds)
+    changes = intervals.select(*key, F.explode(F.array("effective_from", F.date_add("effective_to", 1))).alias("day"))
+    begins = changes.groupBy(*key).agg(F.array_sort(F.collect_set("day")).alias("begins"))
+    in_force = lambda day: _in_force(day, F.col("effective_from"), F.col("effective_to"))
+    covered = intervals.join(begins, key).withColumn("begin", F.explode(F.filter("begins", in_force)))
+    lowest_highest = [getattr(F, name)(f"{kind}_{name}").alias(f"{kind}_{name}") for kind in kinds for name in ("min", "max")]
+    return begins, covered.groupBy(*key, "begin").agg(*lowest_highest)
+
+
 def line_rate_audit(lines: DataFrame, invoices: DataFrame, rate_cards: DataFrame) -> DataFrame:
     """Test each usage line's applied rate against the min-max of cards in force at its start.
 
     The rate compared depends on the line's rating basis: peak, off-peak or
-    the base rate. Cards are first reduced to one row per (partner, service,
-    validity interval) with the min and max of each rate kind, so a line meets
-    a few intervals rather than every destination's card.
+    the base rate. A line looks up the one piece of its partner's card history
+    that holds its first day, however long that history is.
     """
-    intervals = rate_cards.groupBy("partner_id", "service_type", "effective_from", "effective_to").agg(
-        F.min("peak_rate").alias("peak_min"),
-        F.max("peak_rate").alias("peak_max"),
-        F.min("offpeak_rate").alias("offpeak_min"),
-        F.max("offpeak_rate").alias("offpeak_max"),
-        F.min("rate_per_unit").alias("base_min"),
-        F.max("rate_per_unit").alias("base_max"),
-    )
+    begins, pieces = rate_pieces(rate_cards)
     usage_lines = (
         lines.filter(F.col("service_type") != "FEE")
         .select("invoice_line_id", "invoice_id", "service_type", "rating_basis", "usage_start_date", "rate_applied")
         .join(invoices.select("invoice_id", "partner_id"), "invoice_id", "left")
     )
-    matched = usage_lines.alias("l").join(
-        intervals.alias("c"),
-        (F.col("l.partner_id") == F.col("c.partner_id"))
-        & (F.col("l.service_type") == F.col("c.service_type"))
-        & _in_force(F.col("l.usage_start_date"), F.col("c.effective_from"), F.col("c.effective_to")),
-        "left",
+    last_begin = F.array_max(F.filter("begins", lambda day: day <= F.col("usage_start_date")))
+    matched = (
+        usage_lines.join(begins, ["partner_id", "service_type"], "left")
+        .withColumn("begin", last_begin)
+        .drop("begins")
+        .join(pieces, ["partner_id", "service_type", "begin"], "left")
+    )
+    basis, applied = F.col("rating_basis"), F.col("rate_applied")
+    low, high = (
+        F.when(basis == "PEAK", F.col(f"peak_{end}")).when(basis == "OFFPEAK", F.col(f"offpeak_{end}")).otherwise(F.col(f"base_{end}"))
+        for end in ("min", "max")
     )
-    basis = F.col("l.rating_basis")
-
-    def pick(kind: str) -> Column:
-        return (
-            F.when(basis == "PEAK", F.col(f"c.peak_{kind}"))
-            .when(basis == "OFFPEAK", F.col(f"c.offpeak_{kind}"))
-            .otherwise(F.col(f"c.base_{kind}"))
-        )
-
-    bounds = matched.groupBy(
-        F.col("l.invoice_line_id").alias("invoice_line_id"),
-        F.col("l.rating_basis").alias("rating_basis"),
-        F.col("l.rate_applied").alias("rate_applied"),
-        F.col("l.partner_id").alias("partner_id"),
-        F.col("l.usage_start_date").alias("usage_start_date"),
-    ).agg(F.min(pick("min")).alias("min_rate"), F.max(pick("max")).alias("max_rate"))
-    applied = F.col("rate_applied")
     status = (
-        F.when(
-            F.col("partner_id").isNull()
-            | F.col("usage_start_date").isNull()
-            | F.col("min_rate").isNull()
-            | applied.isNull(),
-            F.lit("NO_RATE"),
-        )
-        .when((applied >= F.col("min_rate")) & (applied <= F.col("max_rate")), F.lit("IN_RANGE"))
+        F.when(low.isNull() | applied.isNull(), F.lit("NO_RATE"))
+        .when(applied.between(low, high), F.lit("IN_RANGE"))
         .otherwise(F.lit("OUT_OF_RANGE"))
     )
-    return bounds.select(
+    return matched.select(
         "invoice_line_id",
         "rating_basis",
-        F.col("rate_applied").cast(RATE),
-        F.col("min_rate").cast(RATE),
-        F.col("max_rate").cast(RATE),
+        applied.cast(RATE).alias("rate_applied"),
+        low.cast(RATE).alias("min_rate"),
+        high.cast(RATE).alias("max_rate"),
         status.alias("audit_status"),
     )
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from carrierledger.operators import billing
+from carrierledger.operators import billing, rating
 from carrierledger.plans import billing_runs, versions
 from tests.builders import D, day, frame, invoice, line, partner, usage
 
@@ -142,3 +142,31 @@ def test_disputes_are_held_against_usage(spark):
         6: (28, D(0), D(0), None),
         8: (28, D(0), D(0), None),
     }
+
+
+def test_lines_are_held_against_the_cards_of_their_first_day(spark):
+    card = lambda i, start, end, rate, **extra: dict(
+        rate_card_id=i, partner_id=1, service_type="VOICE", destination_prefix="+44", effective_from=start, effective_to=end, rate_per_unit=rate, **extra
+    )
+    cards = [
+        card(1, "2024-01-01", "2024-01-31", 1),
+        card(2, "2024-01-10", "2024-02-10", 3, peak_rate=9),
+        card(3, "2024-03-01", None, 5),
+        card(4, "2024-03-05", "2024-03-04", 8),
+    ]
+    cases = {
+        1: ("2023-12-31", 1, None, None, "NO_RATE"),
+        2: ("2024-01-01", 2, 1, 1, "OUT_OF_RANGE"),
+        3: ("2024-01-10", 2, 1, 3, "IN_RANGE"),
+        4: ("2024-01-31", 3, 1, 3, "IN_RANGE"),
+        5: ("2024-02-01", 1, 3, 3, "OUT_OF_RANGE"),
+        6: ("2024-02-11", 3, None, None, "NO_RATE"),
+        7: ("2030-01-01", 5, 5, 5, "IN_RANGE"),
+        8: ("2024-03-05", None, 5, 5, "NO_RATE"),
+        9: (None, 5, None, None, "NO_RATE"),
+    }
+    lines = [line(i, 1, 1, start=start, rating_basis="BUNDLE", rate_applied=rate) for i, (start, rate, *_) in cases.items()]
+    lines += [line(10, 1, 1, start="2024-01-10", rate_applied=9), line(11, 99, 1, start="2024-01-10", rate_applied=9)]
+    rows = rating.line_rate_audit(frame(spark, "invoice_lines", lines), frame(spark, "invoices", [invoice(1)]), frame(spark, "rate_cards", cards)).collect()
+    got = {r.invoice_line_id: (r.min_rate, r.max_rate, r.audit_status) for r in rows}
+    assert got == {i: case[2:] for i, case in cases.items()} | {10: (9, 9, "IN_RANGE"), 11: (None, None, "NO_RATE")}
