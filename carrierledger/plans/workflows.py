@@ -13,7 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -326,13 +326,19 @@ _STORED_FACT = T.StructType(FACT_USAGE_DAILY.fields + [T.StructField(_MONTH, T.D
 _STORED_BATCH = T.StructType(_STORED_FACT.fields + [T.StructField("arrived_on", T.DateType(), True)])
 
 
+def _is_one_of(column: str, days: list[dt.date | None]) -> Column:
+    """Whether the column holds one of ``days``, NULL among them."""
+    found = F.coalesce(F.col(column).isin([d for d in days if d is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in days else found
+
+
 def merge_usage_days(spark: SparkSession, arrivals: DataFrame, store: str) -> None:
     """Merge usage that arrived on some days into the daily fact kept under ``store``.
 
     ``arrivals`` holds every usage row of those arrival days that has come in
-    so far. The sums of each arrival day are a partition of their own, which
-    this replaces; then the usage months that these days touch are added up
-    again from the sums of all arrival days. Both writes give the same files
+    so far. The sums of each arrival day and usage month are a partition of
+    their own, which this replaces; then the usage months that these days touch
+    are added up again from the arrival days that touch them. Both writes give the same files
     when repeated, so a merge that stopped anywhere is simply run again, a day
     merged before its last rows came in is merged again, and nothing counts
     twice. Other months keep their files.
@@ -353,19 +359,17 @@ def merge_usage_days(spark: SparkSession, arrivals: DataFrame, store: str) -> No
         "arrived_on",
     )
     write_table(
-        marts.conform(batches, _STORED_BATCH).hint("rebalance", "arrived_on"),
+        marts.conform(batches, _STORED_BATCH).hint("rebalance", _MONTH, "arrived_on"),
         f"{store}/arrivals",
         mode="overwrite",
-        partition_by=["arrived_on"],
+        partition_by=[_MONTH, "arrived_on"],
         only_partitions=True,
     )
+    # The folders say which months the merged days touch, and only the days that touch those months are read again.
     stored = read_table(spark, f"{store}/arrivals", _STORED_BATCH)
-    merged_days = arrivals.select(F.to_date("created_at").alias("arrived_on")).distinct()
-    # One row per calendar month at most.
-    months = [r[0] for r in stored.join(F.broadcast(merged_days), "arrived_on", "left_semi").select(_MONTH).distinct().collect()]
-    touched = F.col(_MONTH).isin([m for m in months if m is not None])
-    if None in months:
-        touched = F.coalesce(touched, F.lit(True))
+    merged_days = [r[0] for r in arrivals.select(F.to_date("created_at")).distinct().collect()]
+    months = [r[0] for r in stored.filter(_is_one_of("arrived_on", merged_days)).select(_MONTH).distinct().collect()]
+    touched = _is_one_of(_MONTH, months)
     fact = stored.filter(touched).groupBy(*USAGE_FACT_KEYS, _MONTH).agg(
         *[F.sum(c).alias(c) for c in ("total_events", "total_units", "rated_revenue")]
     )
@@ -382,10 +386,14 @@ def upsert_usage(spark: SparkSession, feed: DataFrame, store: str, days_per_merg
     """Merge the arrival days of ``feed`` into the stored daily fact, oldest first, and return the fact.
 
     Give it the raw usage table, or all rows of the days that are new or have
-    grown. A backlog is merged in steps of ``days_per_merge`` arrival days.
+    grown. A backlog is merged in steps of ``days_per_merge`` arrival days. Rows
+    without an arrival time are merged together, as if they had a day of their own.
     """
     arrived_on = F.to_date("created_at")
     days = [r[0] for r in feed.select(arrived_on.alias("day")).distinct().orderBy("day").collect()]
+    if None in days:
+        merge_usage_days(spark, feed.filter(F.col("created_at").isNull()), store)
+        days.remove(None)
     for at in range(0, len(days), days_per_merge):
         step = days[at : at + days_per_merge]
         start, end = (dt.datetime.combine(d, dt.time()) for d in (step[0], step[-1] + dt.timedelta(days=1)))

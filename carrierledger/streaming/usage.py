@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carrierledger.operators.marts import USAGE_DAILY_KEYS, conform, shape_usage_daily, usage_daily_sums
+from carrierledger.plans import versions
+from carrierledger.plans.storage import read_table, write_table
 from carrierledger.sources.schemas import CDR_AGGREGATES, FACT_USAGE_DAILY
 
 LATE_COLUMNS = ["record_id", "partner_id", "cdr_date", "cdr_source", "cdr_age_hours", "rated_amount", "created_at"]
@@ -36,15 +38,17 @@ def read_usage_stream(
     )
 
 
-def _write_batch(path: str):
+def _write_batch(path: str, fold_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if batch_id and batch_id % fold_every == 0:
+            fold_changes(batch.sparkSession, path, batch_id - 1)
 
     return write
 
 
 def start_usage_daily(
-    stream: DataFrame, checkpoint_dir: str, changes_dir: str, available_now: bool = True
+    stream: DataFrame, checkpoint_dir: str, changes_dir: str, available_now: bool = True, fold_every: int = 100
 ) -> StreamingQuery:
     """Maintain the daily usage sums from a usage stream.
 
@@ -53,25 +57,56 @@ def start_usage_daily(
     their day: no watermark, hence nothing dropped for lateness; the state is
     one row per group of the daily fact. Each micro-batch emits only the groups
     it changed, with their new totals, into its own folder of ``changes_dir``.
+    Every ``fold_every`` batches the changes before are folded into a base, so
+    a reader never goes through more than that many.
     """
     sums = stream.groupBy(*USAGE_DAILY_KEYS).agg(*usage_daily_sums())
     writer = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_batch(changes_dir))
+        .foreachBatch(_write_batch(changes_dir, fold_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _base_dir(changes_dir: str) -> str:
+    return f"{changes_dir.rstrip('/')}_base"
+
+
+def _changes_on_base(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The last base with the changes since: each group's totals and the batch that set them."""
+    changes = spark.read.parquet(changes_dir)
+    bases = versions.committed(spark, _base_dir(changes_dir))
+    if not bases:
+        return changes
+    base = read_table(spark, f"{bases[-1]}/usage_daily", changes.schema)
+    folded = base.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    return base.unionByName(changes.filter(F.col("batch_id") > folded))
+
+
+def _latest_totals(changes: DataFrame) -> DataFrame:
+    totals = F.struct("total_events", "total_units", "rated_revenue", "batch_id")
+    latest = changes.groupBy(*USAGE_DAILY_KEYS).agg(F.max_by(totals, F.col("batch_id")).alias("v"))
+    return latest.select(*USAGE_DAILY_KEYS, "v.*")
+
+
+def fold_changes(spark: SparkSession, changes_dir: str, last_batch: int) -> None:
+    """Fold the changes up to ``last_batch`` into a new base beside ``changes_dir``.
+
+    That batch must be complete: the newest one may still be written again
+    after a failure. Readers go over to the new base in one step. The folders
+    of folded batches are no longer read and may be removed by their owner.
+    """
+    folder = versions.new_version(_base_dir(changes_dir))
+    write_table(_latest_totals(_changes_on_base(spark, changes_dir).filter(F.col("batch_id") <= last_batch)), f"{folder}/usage_daily")
+    versions.commit(spark, folder)
+
+
 def current_usage_daily(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The daily usage fact as of the last completed micro-batch: each group's latest totals."""
-    changes = spark.read.parquet(changes_dir)
-    latest = changes.groupBy(*USAGE_DAILY_KEYS).agg(
-        F.max_by(F.struct("total_events", "total_units", "rated_revenue"), F.col("batch_id")).alias("v")
-    )
-    flat = latest.select(*USAGE_DAILY_KEYS, "v.total_events", "v.total_units", "v.rated_revenue")
-    return conform(shape_usage_daily(flat), FACT_USAGE_DAILY)
+    latest = _latest_totals(_changes_on_base(spark, changes_dir)).drop("batch_id")
+    return conform(shape_usage_daily(latest), FACT_USAGE_DAILY)
 
 
 def _write_new_alerts(path: str):

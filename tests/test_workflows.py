@@ -216,6 +216,12 @@ def test_upsert_counts_rows_that_come_later_on_a_merged_day_and_leaves_other_mon
     assert {p: p.stat().st_mtime_ns for p in (tmp_path / "store/fact/usage_month=2024-01-01").iterdir()} == untouched
 
 
+def test_upsert_keeps_usage_without_an_arrival_time(spark, tmp_path):
+    feed = _feed(spark).unionByName(frame(spark, "cdr_aggregates", [usage(90, "2024-01-01", 7, created_at=None), usage(91, None, 8, created_at=None)]))
+    for _ in range(2):
+        assert rows_of(workflows.upsert_usage(spark, feed, str(tmp_path / "store"))) == rows_of(marts.fact_usage_daily(feed))
+
+
 def test_merge_repeated_after_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
     feed = _feed(spark)
@@ -292,6 +298,20 @@ def test_streams_absorb_late_rows_restart_and_alert_once(spark, tmp_path):
     assert len(usage_stream.emitted_late_records(spark, f"{state}/alerts").collect()) == 1
 
 
+def test_changes_are_folded_while_the_stream_goes_on(spark, tmp_path):
+    feed, src, state = _feed(spark), str(tmp_path / "src"), str(tmp_path / "state")
+    days = [r[0] for r in feed.select(F.to_date("created_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in [*days, *days]:
+        feed.filter(F.to_date("created_at") == F.lit(day)).coalesce(1).write.mode("append").parquet(src)
+    stream = usage_stream.read_usage_stream(spark, src)
+    usage_stream.start_usage_daily(stream, f"{state}/ckpt", f"{state}/changes", fold_every=2).awaitTermination()
+    daily = usage_stream.current_usage_daily(spark, f"{state}/changes")
+    assert rows_of(daily) == rows_of(marts.fact_usage_daily(feed.unionByName(feed)))
+    bases = versions.committed(spark, f"{state}/changes_base")
+    folded = [spark.read.parquet(f"{base}/usage_daily").agg(F.max("batch_id")).first()[0] for base in bases]
+    assert len(days) == 3 and folded == [1, 3]
+
+
 def test_allocation_conserves_cash(spark, sf001):
     raw = RawReader(spark, sf001)
     alloc = treasury.allocate_unapplied_cash(raw.invoices, raw.payments, "2024-12-31")
