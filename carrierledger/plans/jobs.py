@@ -16,6 +16,7 @@ from carrierledger.operators import (
     assurance,
     billing,
     calendars,
+    closing,
     forecasting,
     integrity,
     marts,
@@ -171,6 +172,21 @@ def dispute_triage(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     return billing.dispute_triage(raw.disputes, raw.invoices, raw.invoice_lines, raw.cdr_aggregates, raw.payments, as_of)
 
 
+# Closing a month.
+def revenue_accrual(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return closing.revenue_accrual(raw.cdr_aggregates, raw.invoice_lines, raw.invoices, as_of)
+
+
+def credit_loss_provision(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return closing.credit_loss_provision(raw.invoices, raw.payments, raw.partners, as_of)
+
+
+def revenue_flash(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return closing.revenue_flash(_raw(spark, data_dir).cdr_aggregates, as_of)
+
+
 # Receivables.
 def open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
