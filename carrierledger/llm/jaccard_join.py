@@ -27,7 +27,7 @@ from carrierledger.plans import storage
 
 SHINGLE_WORDS = 5
 #: A path is followed this far at most; what is still together then is compared in tiles.
-LEVELS = 2
+LEVELS = 3
 SET_SCHEMA = "doc_id long, text_key int, set_key binary, picks array<struct<run:int,level:int,shingle:long>>"
 
 
