@@ -12,6 +12,7 @@ expands only the symbols that it needs.
 from __future__ import annotations
 
 import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,7 +118,8 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 
 @functools.lru_cache(maxsize=1)
 def load(vocabulary: str) -> Tokenizer:
-    """The tokenizer of a file's content, made once per process."""
+    """The tokenizer of a file's content, made once per process. Spark runs the tasks side by side, so it needs no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
