@@ -24,12 +24,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     kept = line_dedup.remove_repeated_lines(spark, docs)
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    others = jaccard_join.similar_documents(spark, docs).where("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row for each kept id and text; rows without an id stay.
+
+    Only rows whose id repeats are compared with each other, so the others are not shuffled for it.
+    """
+    folder = storage.new_run_folder(spark, "near_copies")
+    others = jaccard_join.similar_documents(spark, docs).where("NOT kept").select("doc_id").distinct()
+    others = storage.write_and_read(spark, others, f"{folder}/others")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeated = storage.write_and_read(spark, repeated, f"{folder}/repeated")
+    single = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(once).select(*docs.columns)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
