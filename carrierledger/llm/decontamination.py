@@ -6,8 +6,9 @@ walks along a sequence, writes down the word it stands on, and moves on or
 stays by a random choice that depends on the step and the word. After an edit
 two walks soon run in step again. Hash keys made of a few sampled places of
 the embedding then find items for item-sized windows of a text, and the walks
-are repeated until the wanted recall. Each candidate is verified by its exact
-edit distance.
+are repeated until the wanted recall. Every other walk starts at the end, so
+that edits crowded together at one end are still far from the start of half of
+the walks. Each candidate is verified by its exact edit distance.
 
 Windows are only taken where so many word triples of the items stand together
 that an item within the allowed distance is possible at all.
@@ -28,8 +29,8 @@ from carrierledger.llm import arrays
 #: Places of an embedding that make up one key.
 KEY_PLACES = 3
 KEYS_PER_WALK = 4
-#: Share of equal places in the embeddings of two sequences at the largest allowed distance.
-EQUAL_PLACES = 0.45
+#: A text is searched in pieces of this many words where no part of it can be ruled out.
+PIECE_WORDS = 1 << 12
 #: Items are matched in groups that hold at most this many bytes of text together.
 GROUP_BYTES = 8_000_000
 SCHEMA = "doc_id long, item_id long, distance int, start_word int, end_word int"
@@ -90,6 +91,14 @@ def walk(words: np.ndarray, seed: int, steps: int) -> np.ndarray:
     return out
 
 
+def equal_places(words: int) -> float:
+    """Share of equal places in two embeddings when a fifth of the words is edited, as measured on 15 to 200 words.
+
+    It falls with the length, because each edit shifts the walks a little further apart.
+    """
+    return min(0.51, 0.51 * (words / 15) ** -0.28)
+
+
 def edit_matches(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Smallest edit distance of the whole item to any stretch of the text that ends at each word."""
     places: dict[int, int] = {}
@@ -117,10 +126,10 @@ class Matcher:
         kept = [(i, w) for i, w in zip(ids, hashed) if len(w)]
         self.ids, self.items = [i for i, _ in kept], [w for _, w in kept]
         self.allowed = [int((1 - similarity) * len(w) + 1e-9) for w in self.items]
-        self.walks = math.ceil(math.log(1 - recall) / math.log(1 - EQUAL_PLACES**KEY_PLACES) / KEYS_PER_WALK)
         self.triples = np.zeros(1 << 22, bool)
         self.groups: dict[int, tuple[list[np.ndarray], list[dict[int, list[int]]]]] = {}
         self.window, self.least = 24, 24
+        self.longest = max((len(w) + d for w, d in zip(self.items, self.allowed)), default=0)
         for number, words in enumerate(self.items):
             self.triples[self._triples(words)] = True
             n, d = len(words), self.allowed[number]
@@ -130,32 +139,33 @@ class Matcher:
         self.triple_item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         spare = [len(w) - 2 - len(h) for w, h in zip(self.items, hashes)]  # triples that an item repeats
         self.needed = np.array([len(w) - 2 - 3 * d - r for w, d, r in zip(self.items, self.allowed, spare)])
-        for size in sorted({self._size(w) for w in self.items}):
+        self.sizes = np.array([len(w) for w in self.items])
+        for size in np.unique(self.sizes).tolist():
             rng = np.random.default_rng(size)
-            places = [rng.integers(0, 2 * size, (KEYS_PER_WALK, KEY_PLACES)) for _ in range(self.walks)]
-            members = [i for i, w in enumerate(self.items) if self._size(w) == size]
-            rows = np.stack([np.pad(self.items[i], (0, size))[: 2 * size] for i in members])
+            walks = math.ceil(math.log(1 - recall) / math.log(1 - equal_places(size) ** KEY_PLACES) / KEYS_PER_WALK)
+            places = [rng.integers(0, 2 * size, (KEYS_PER_WALK, KEY_PLACES)) for _ in range(walks)]
+            members = np.flatnonzero(self.sizes == size).tolist()
+            rows = np.stack([self.items[i] for i in members])
+            both = [np.pad(x, ((0, 0), (0, size))) for x in (rows, rows[:, ::-1])]
             tables: list[dict[int, list[int]]] = []
-            for keys in self._keys(rows, size, places):
+            for keys in self._keys(both, places):
                 table: dict[int, list[int]] = {}
                 for key, i in zip(keys.tolist(), members):
                     table.setdefault(key, []).append(i)
                 tables.append(table)
             self.groups[size] = (places, tables)
 
-    @staticmethod
-    def _size(words: np.ndarray) -> int:
-        """Items are grouped by length, to a power of two below it."""
-        return 1 << (len(words).bit_length() - 1)
-
     @staticmethod
     def _triples(words: np.ndarray) -> np.ndarray:
         """A 22-bit hash of every three consecutive words; an edit changes three of them at most."""
         return (arrays.mixed((words[:-2] * arrays.BASE + words[1:-1]) * arrays.BASE + words[2:]) >> np.uint64(42)).astype(np.int64)
 
-    def _keys(self, rows: np.ndarray, size: int, places: list[np.ndarray]) -> Iterator[np.ndarray]:
+    @staticmethod
+    def _keys(both: list[np.ndarray], places: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Keys of the rows of word sequences, which are given forwards and backwards."""
         for seed, chosen in enumerate(places):
-            embedded = walk(rows, seed, 2 * size)
+            rows = both[seed % 2]
+            embedded = walk(rows, seed, rows.shape[1])
             for key in chosen:
                 value = np.zeros(len(rows), np.uint64)
                 for place in key:
@@ -165,7 +175,8 @@ class Matcher:
     def stretches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(row, start, end) of the stretches of words in which an item can stand."""
         if self.least <= 0:
-            yield from ((row, a, b) for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if b > a)
+            for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                yield from ((row, at, min(b, at + PIECE_WORDS + self.longest)) for at in range(a, b, PIECE_WORDS))
             return
         if len(words) < 3:
             return
@@ -175,7 +186,7 @@ class Matcher:
         dense = np.flatnonzero(total[ends] - total[:-1] >= self.least)
         if not len(dense):
             return
-        reach = max(len(w) + d for w, d in zip(self.items, self.allowed)) + self.window
+        reach = self.longest + self.window
         row = np.searchsorted(bounds, dense, "right") - 1
         new = np.r_[True, (np.diff(dense) > reach) | (np.diff(row) > 0)]
         lasts = dense[np.r_[new[1:], True]]
@@ -191,12 +202,11 @@ class Matcher:
         seen = self._triples(words)
         near = np.bincount(self.triple_item[np.isin(self.triple_hash, seen)], minlength=len(self.items))
         possible = np.flatnonzero(near >= self.needed)
-        for size, (places, tables) in self.groups.items():
-            waiting = {i for i in possible.tolist() if self._size(self.items[i]) == size}
-            if not waiting:
-                continue
-            rows = np.lib.stride_tricks.sliding_window_view(np.pad(words, (0, 2 * size)), 2 * size)[: len(words)]
-            for keys, table in zip(self._keys(rows, size, places), tables):
+        for size in np.unique(self.sizes[possible]).tolist():
+            places, tables = self.groups[size]
+            waiting = set(possible[self.sizes[possible] == size].tolist())
+            both = [np.lib.stride_tricks.sliding_window_view(np.pad(x, (0, 2 * size)), 2 * size)[: len(x)] for x in (words, words[::-1])]
+            for keys, table in zip(self._keys(both, places), tables):
                 candidates = {i for key in set(keys.tolist()) & table.keys() for i in table[key]} & waiting
                 for i in sorted(candidates):
                     distance = edit_matches(self.items[i], words)

@@ -26,7 +26,7 @@ def assign_shards(
     docs: DataFrame,
     shards: int = 24,
     overhead: int = 8,
-    whole_group: float = 0.005,
+    whole_group: float = 0.05,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -34,7 +34,8 @@ def assign_shards(
 
     A document's size is its UTF-8 bytes (NULL: none) plus ``overhead``. Equal
     texts stay in one shard as long as the group is below ``whole_group`` of a
-    shard's size; larger groups are divided where the sizes ask for it. Rows
+    shard's size, which is how far a group at a boundary can move it; larger
+    groups are divided where the sizes ask for it. Rows
     that repeat, or have no id, are placed like any other. The splitters take
     ``SAMPLES`` keys a range to the driver, whatever the size of the input.
     """
@@ -48,7 +49,7 @@ def assign_shards(
     )
     ranges = max(64 * shards, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     total = rows.agg(F.sum("size")).first()[0] or 1
-    bounds = splitters(rows, total, ranges)
+    bounds = splitters(rows, total, ranges, 2 * whole_group / shards)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series) -> pd.Series:
@@ -85,18 +86,20 @@ def assign_shards(
     )
 
 
-def splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
+def splitters(rows: DataFrame, total: int, ranges: int, large_group: float) -> np.ndarray:
     """Keys that divide the bytes into about equal ranges, from a sample weighted by size.
 
     A splitter moves to the start of its group of equal texts, unless the
-    group is so large that several splitters fall into it.
+    group holds more than ``large_group`` of the sample.
     """
     wanted = SAMPLES * ranges
     chance = F.pmod(F.xxhash64("doc_id", "key", F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = rows.where(chance < F.col("size") * F.lit(wanted / total)).select("key").toPandas()["key"].to_numpy(np.int64)
     if not len(sample):
         return np.empty(0, np.int64)
-    cuts = np.sort(sample)[:: max(1, len(sample) // ranges)][1:]
+    sample = np.sort(sample)
+    cuts = sample[:: max(1, len(sample) // ranges)][1:]
+    groups, sizes = np.unique(sample >> ID_BITS, return_counts=True)
     starts = cuts >> ID_BITS
-    crowded = np.r_[False, starts[1:] == starts[:-1]]
-    return np.unique(np.where(crowded, cuts, starts << ID_BITS))
+    large = sizes[np.searchsorted(groups, starts)] > large_group * len(sample)
+    return np.unique(np.where(large, cuts, starts << ID_BITS))

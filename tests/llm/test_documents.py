@@ -54,6 +54,28 @@ def test_edited_items_are_found_and_clean_documents_are_not(spark):
     assert decontamination.benchmark_matches(df.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length", [15, 31, 59, 63, 120])
+def test_items_edited_at_one_end_or_throughout_are_found_as_by_brute_force(spark, length):
+    rng = random.Random(length)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    items = [[word() for _ in range(length)] for _ in range(60)]
+    docs = []
+    for i, item in enumerate(items):
+        copy, half = list(item), length // 2
+        low, high = [(0, half), (half, length), (0, length)][i % 3]
+        for _ in range(length // 5 + i % 2):
+            place = min(rng.randrange(low, high), len(copy) - 1)
+            copy[place : place + 1] = rng.choice([[], [word()], [copy[place], word()]])
+        docs.append([word() for _ in range(30)] + copy + [word() for _ in range(30)])
+    hashes = {w: n for n, w in enumerate({w for x in items + docs for w in x}, 1)}
+    ids = lambda words: np.array([hashes[w] for w in words], np.uint64)
+    want = {(i, i) for i in range(60) if decontamination.edit_matches(ids(items[i]), ids(docs[i])).min() <= length // 5}
+    tables = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(*tables).collect()}
+    assert found <= want and len(want) >= 30
+    assert len(found) >= 0.98 * len(want)
+
+
 def test_edit_distance_to_any_stretch():
     rng = np.random.default_rng(3)
     for _ in range(50):
@@ -80,6 +102,17 @@ def test_shards_are_even_complete_and_gapless(spark):
     assert sharding.assign_shards(spark, df.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_are_too_many(spark):
+    texts = [f"text {i} " * (1 + i % 40) for i in range(2000)]
+    docs = [(3 * i + k, text) for i, text in enumerate(texts) for k in range(1 + i % 3)] + [(10_000 + i, "many copies " * 40) for i in range(3000)]
+    rows = sharding.assign_shards(spark, spark.createDataFrame(docs, "doc_id long, text string"), shards=24).collect()
+    where = defaultdict(set)
+    for r in rows:
+        where[r.text_crc32, r.size].add(r.shard)
+    assert sum(len(s) > 1 for s in where.values()) == 1
+    assert len(where[zlib.crc32(("many copies " * 40).encode()), 488]) > 1
+
+
 def test_network_tells_held_out_texts_apart(spark):
     rng = random.Random(8)
     text = lambda: " ".join("".join(rng.choices("aeiounst", k=rng.randint(1, 8))) for _ in range(rng.randint(20, 200)))
