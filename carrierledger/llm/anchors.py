@@ -16,14 +16,18 @@ PLACE = ["doc_id", "text_key", "first", "last", "anchor"]
 BLOCK_SCHEMA = "gram long, content long, doc_id long, text_key int, first int, last int, anchor int"
 
 
-def shared_blocks(blocks: DataFrame) -> DataFrame:
+def shared_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
     """The blocks whose gram occurs in another block, with gram and content together as ``block``.
 
-    Later steps group and join by ``block``, so that the rows of a frequent
-    gram are dealt out anew and do not stay in one task.
+    Blocks of the ``frequent`` grams, a bounded list, are known to be shared and
+    need no shuffle by gram. Later steps group and join by ``block``, so that the
+    rows of a frequent gram are dealt out anew and do not stay in one task.
     """
-    grams = blocks.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    return blocks.join(grams, "gram", "left_semi").select(F.struct("gram", "content").alias("block"), *PLACE)
+    frequent = F.broadcast(frequent)
+    others = blocks.join(frequent, "gram", "left_anti")
+    grams = others.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    shared = others.join(grams, "gram", "left_semi").unionByName(blocks.join(frequent, "gram", "left_semi"))
+    return shared.select(F.struct("gram", "content").alias("block"), *PLACE)
 
 
 def block_classes(shared: DataFrame) -> DataFrame:
@@ -36,8 +40,8 @@ def block_classes(shared: DataFrame) -> DataFrame:
 def frequent_grams(sampled_blocks: DataFrame, most: int = 10_000, least: int = 2_000) -> DataFrame:
     """The grams seen most often in a sample, ``most`` at the most.
 
-    Any other gram either has a small share of all blocks or so few that one
-    task handles them easily.
+    Any other gram has so few blocks that one task handles them easily, or, as
+    ``most`` grams have more than it, less than one in ``most`` of all blocks.
     """
     counts = sampled_blocks.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     rows = counts.orderBy(F.desc("n"), "gram").limit(most).select("gram").collect()

@@ -39,7 +39,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that stand more than once."""
     found = suffix_dedup.remove_repeated_bytes(spark, read(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,10 @@ def remove_repeated_bytes(
     blocks = storage.write_and_read(
         spark, texts.mapInArrow(_blocks(window), anchors.BLOCK_SCHEMA), f"{folder}/blocks"
     )
-    shared = anchors.shared_blocks(blocks)
-    classes = anchors.block_classes(shared).select("block.*", "n", "place.*")
     sample = blocks.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SAMPLE)) == 0)
     frequent = anchors.frequent_grams(sample)
+    shared = anchors.shared_blocks(blocks, frequent)
+    classes = anchors.block_classes(shared).select("block.*", "n", "place.*")
     counted = None
     if not frequent.isEmpty():
         counted = _counted_windows(spark, texts, classes.join(F.broadcast(frequent), "gram", "left_semi"), window, folder)
