@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from carrierledger.llm import jaccard_join, vector_dedup
+from carrierledger.llm import bucket_join, jaccard_join, vector_dedup
 from carrierledger.llm.components import connected_components
 
 
@@ -108,3 +108,30 @@ def test_components_of_long_chains(spark):
     df = spark.createDataFrame(links, "a long, b long")
     got = {r.node: r.component for r in connected_components(spark, df).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 150: 150, 200: 150, 300: 150}
+
+
+def test_sketches_miss_no_similar_pair():
+    rng = np.random.default_rng(8)
+    bases = rng.normal(size=(300, 48)) * rng.choice([1, 0.01], (300, 48))
+    unit = vector_dedup.units(np.r_[bases, bases + rng.normal(size=(300, 48)) * 0.3])
+    possible = vector_dedup.may_reach(vector_dedup.sketches(unit), 0.9)
+    assert not ((unit @ unit.T >= 0.9) & ~possible).any()
+    assert not ((unit @ unit.T < 0.85) & possible).any()
+
+
+def test_vectors_are_fetched_only_for_possible_partners(spark):
+    """1,200 directions in one bucket, three of which have a close second vector."""
+    unit = vector_dedup.units(np.random.default_rng(9).normal(size=(1200, 64)))
+    unit = np.r_[unit, unit[:3] * 2 + unit[3:6] * 0.1]
+    unit = vector_dedup.units(unit)
+    rows = [(1, i, bytearray(s.tobytes())) for i, s in enumerate(vector_dedup.sketches(unit))]
+    members = spark.createDataFrame(rows, "bucket long, item long, sketch binary")
+    data = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(unit)], "item long, copies long, vector array<double>")
+    fetched = []
+
+    def data_of(items):
+        fetched.extend(r.item for r in items.collect())
+        return data.join(items, "item")
+
+    links = bucket_join.linked_by_sketch(spark, members, data_of, vector_dedup._may_reach(0.9), vector_dedup._cosine(0.9))
+    assert sorted(r.item for r in links.collect()) == sorted(fetched) == [0, 1, 2, 1200, 1201, 1202]
