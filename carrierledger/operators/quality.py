@@ -220,20 +220,27 @@ def raw_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(per_table + refs)
 
 
-def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def repeated_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per raw table, the ids that several of its rows carry."""
+    return {name: check_unique(tables[name].select(id_col), [id_col]).select(id_col) for name, id_col in TABLE_IDS.items()}
+
+
+def quarantine_rows(tables: dict[str, DataFrame], repeats: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Per raw table, its rows that fail any audit check, tagged with the check's name.
 
     A row failing several checks appears once per check. Each table is read
     once: the checks become flags on its rows (repeated ids and dangling
     references by left joins to one row per key), and each row is then
     repeated once per failed check.
+
+    ``repeats`` may give the ``repeated_ids`` as stored tables. Spark then knows
+    before it reads the rows how few they are, and need not shuffle whole rows.
     """
+    repeats = repeats or repeated_ids(tables)
     out: dict[str, DataFrame] = {}
     for name, id_col in TABLE_IDS.items():
         df = tables[name]
-        repeated = check_unique(df.select(id_col), [id_col]).select(
-            F.col(id_col).alias("_repeated_id"), F.lit(True).alias("_repeated")
-        )
+        repeated = repeats[name].select(F.col(id_col).alias("_repeated_id"), F.lit(True).alias("_repeated"))
         flagged = df.join(repeated, df[id_col] == repeated["_repeated_id"], "left")
         checks = [
             (f"unique_{name}", F.coalesce(F.col("_repeated"), F.lit(False))),

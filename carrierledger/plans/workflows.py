@@ -302,12 +302,17 @@ def run_quality_audit(spark: SparkSession, raw: RawTables, target: str) -> DataF
     """Run every check over the whole raw input, write the audit and the offending rows.
 
     Offending rows go to one quarantine table per raw table, tagged with the
-    failed check; each raw table is read once for it. The audit counts are
+    failed check. Repeated ids are stored first, so that marking their rows
+    takes no shuffle of whole rows while they are few. The audit counts are
     then taken from the stored quarantine tables, which hold only offending
     rows. Returns the audit table as stored.
     """
     tables = {name: getattr(raw, name) for name in RAW_SCHEMAS}
-    quarantine = quality.quarantine_rows(tables)
+    ids = quality.repeated_ids(tables)
+    stored_ids = run_concurrently(
+        [(lambda name=name, rows=rows: write_and_read(spark, rows, f"{target}/repeated_ids/{name}")) for name, rows in ids.items()]
+    )
+    quarantine = quality.quarantine_rows(tables, dict(zip(ids, stored_ids)))
     run_concurrently(
         [
             (lambda name=name, rows=rows: write_table(rows, f"{target}/quarantine/{name}"))

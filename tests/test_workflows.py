@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrierledger.operators import assurance, integrity, marts, quality, rating, receivables, treasury
-from carrierledger.plans import jobs, versions, workflows
+from carrierledger.plans import jobs, storage, versions, workflows
 from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
 from carrierledger.sources.tables import RawReader, SchemaMismatch, read_raw
@@ -470,3 +470,21 @@ def test_late_records_of_many_days_are_stored_in_few_files_and_once(spark, tmp_p
     alerts = usage_stream.emitted_late_records(spark, f"{state}/alerts")
     assert sorted(r.record_id for r in alerts.collect()) == list(range(60))
     assert len(list((tmp_path / "state/alerts").rglob("*.parquet"))) <= 16
+
+
+def test_audit_shuffles_no_whole_rows_for_few_repeated_ids(spark, tmp_path):
+    one = frame(spark, "cdr_aggregates", [usage(7, "2024-01-01", 5)])
+    many = one.drop("record_id").crossJoin(spark.range(200_000).withColumnRenamed("id", "record_id"))
+    storage.write_table(many.unionByName(one), str(tmp_path / "cdr"))
+    empty = {name: frame(spark, name, []) for name in quality.TABLE_IDS}
+    tables = empty | {"cdr_aggregates": spark.read.parquet(str(tmp_path / "cdr"))}
+    ids = {name: storage.write_and_read(spark, df, str(tmp_path / name)) for name, df in quality.repeated_ids(tables).items()}
+    plan = lambda repeats: quality.quarantine_rows(tables, repeats)["cdr_aggregates"]._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        assert "SortMergeJoin [record_id" in plan(None)
+        assert "SortMergeJoin [record_id" not in plan(ids)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    marked = quality.quarantine_rows(tables, ids)["cdr_aggregates"].where("check_name = 'unique_cdr_aggregates'")
+    assert [r.record_id for r in marked.collect()] == [7, 7]
