@@ -291,14 +291,17 @@ def audit_from_quarantine(quarantined: dict[str, DataFrame]) -> DataFrame:
     return _union_all(per_table)
 
 
-def dedupe_records(cdr: DataFrame) -> DataFrame:
+def dedupe_records(cdr: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per distinct record_id; repeated deliveries are identical rows, so ``distinct`` keeps one.
 
-    A hash aggregation over the whole row with partial (map-side) combine: a
-    record delivered many times is reduced before the shuffle, and no column
-    is carried in an aggregation buffer.
+    ``copies`` is the stored result of ``repeated_copies``. Only the rows it
+    names are aggregated as a whole; all others are unique and pass through, so
+    no task holds all rows of its input in memory. A record delivered many
+    times is reduced before the shuffle.
     """
-    return cdr.distinct()
+    repeated = copies.select(F.col("record_id").alias("_repeated_id"))
+    is_repeated = cdr["record_id"].eqNullSafe(repeated["_repeated_id"])
+    return cdr.join(repeated, is_repeated, "left_anti").unionAll(cdr.join(repeated, is_repeated, "left_semi").distinct())
 
 
 def repeated_copies(cdr: DataFrame) -> DataFrame:

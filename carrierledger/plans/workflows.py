@@ -283,8 +283,8 @@ def dedupe_usage_feed(spark: SparkSession, cdr: DataFrame, target: str) -> DataF
 
     Returns the de-duplicated table as stored.
     """
-    write_table(quality.repeated_copies(cdr), f"{target}/quarantine_repeated_copies")
-    deduped = write_and_read(spark, quality.dedupe_records(cdr), f"{target}/cdr_deduplicated")
+    copies = write_and_read(spark, quality.repeated_copies(cdr), f"{target}/quarantine_repeated_copies")
+    deduped = write_and_read(spark, quality.dedupe_records(cdr, copies), f"{target}/cdr_deduplicated")
     return deduped.select(*[f.name for f in RAW_SCHEMAS["cdr_aggregates"].fields])
 
 

@@ -166,6 +166,15 @@ def test_dedupe_law_and_quarantine(spark, odd, tmp_path):
     assert deduped.select("record_id").distinct().count() == distinct_ids
 
 
+def test_only_usage_rows_with_copies_are_aggregated(spark):
+    cdr = frame(spark, "cdr_aggregates", [usage(1, "2024-01-01", 10), usage(2, "2024-01-01", 5), usage(2, "2024-01-01", 5)])
+    copies = quality.repeated_copies(cdr)
+    assert [tuple(r) for r in copies.collect()] == [(2, 1)]
+    assert sorted(r.record_id for r in quality.dedupe_records(cdr, copies).collect()) == [1, 2]
+    # Rows that are not named as copies pass through as they are.
+    assert quality.dedupe_records(cdr, copies.limit(0)).count() == 3
+
+
 def test_quality_audit_writes_every_check(spark, odd, tmp_path):
     raw = RawReader(spark, odd).all()
     audit = {r.check_name: r.violations for r in workflows.run_quality_audit(spark, raw, str(tmp_path / "q")).collect()}
