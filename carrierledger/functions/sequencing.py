@@ -89,18 +89,12 @@ def running_total_before(
     value_col: str,
     out_col: str,
     width: int = DEFAULT_WIDTH,
-    block_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over the group's rows ordered before each row.
 
     Rows are ordered by ``coarse_order_cols`` then ``id_col`` (unique, non-NULL)
     within each group of ``group_cols``; NULL group values form groups of their
     own. The sum excludes the row itself and is 0 for the first row.
-
-    The result is partitioned and sorted by each row's block, then ``id_col``.
-    Given ``block_col``, the block is kept in that column, so a later
-    aggregation grouped by (block, id) can reuse this layout instead of
-    shuffling and sorting the rows again.
     """
     key_cols = group_cols + coarse_order_cols + [_BLOCK]
     keyed = df.withColumn(_BLOCK, F.floor(F.col(id_col) / F.lit(width))).withColumn(
@@ -110,7 +104,4 @@ def running_total_before(
     offsets = _offsets(block_sums, group_cols, coarse_order_cols)
     in_block = Window.partitionBy(_KEY).orderBy(F.col(id_col)).rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(value_col).over(in_block), F.lit(0))
-    result = keyed.join(offsets, _KEY).withColumn(out_col, F.col("_offset") + within).drop(_BLOCK, "_offset")
-    if block_col is None:
-        return result.drop(_KEY)
-    return result.withColumnRenamed(_KEY, block_col)
+    return keyed.join(offsets, _KEY).withColumn(out_col, F.col("_offset") + within).drop(_BLOCK, _KEY, "_offset")

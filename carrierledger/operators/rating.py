@@ -27,60 +27,62 @@ def _in_force(on: Column, start: Column, end: Column) -> Column:
 
 
 RECORD_COLUMNS = ["record_id", "cdr_date", "partner_id", "service_type", "total_units"]
+VOLUME_GROUP = ["partner_id", "service_type", "usage_month"]
 
 
-def tier_slices(
-    cdr: DataFrame,
-    bands=TIER_BANDS,
-    keep: list[str] | None = None,
-    width: int = DEFAULT_WIDTH,
-    block_col: str | None = None,
-) -> DataFrame:
-    """Usage records split over commitment bands by month-to-date volume.
+def _rated_usage(cdr: DataFrame) -> DataFrame:
+    """The usage that counts towards commitments: with a partner, a date and positive units."""
+    return cdr.filter(F.col("partner_id").isNotNull() & F.col("cdr_date").isNotNull() & (F.col("total_units") > 0))
 
-    Records are distinct record_ids with a partner, a date and positive units.
-    Within (partner, service, month), ordered by date then record_id, a record
-    covers [units before it, units before it + its units); each band receives
-    the overlap. The running volume is computed block-wise, so one partner's
-    month of traffic is never sorted in a single task. ``keep`` names further
-    record columns to carry along; ``block_col`` keeps each record's block (see
-    ``running_total_before``), under which all slices of a record sit together.
 
-    Repeated deliveries are identical rows, so ``distinct`` over the needed
-    columns removes them: a hash aggregation that collapses copies on the map
-    side, even when one record is delivered very many times.
+def _with_units_before(records: DataFrame, width: int) -> DataFrame:
+    """Distinct records with ``units_before``: the month's volume ahead of each, by date, then record_id.
+
+    The running volume is computed block-wise, so one partner's month of
+    traffic is never sorted in a single task.
     """
-    columns = RECORD_COLUMNS + [c for c in (keep or []) if c not in RECORD_COLUMNS]
-    records = (
-        cdr.filter(F.col("partner_id").isNotNull() & F.col("cdr_date").isNotNull() & (F.col("total_units") > 0))
-        .select(*columns)
-        .distinct()
-    )
-    records = records.withColumn("usage_month", month_start("cdr_date"))
-    ordered = running_total_before(
+    return running_total_before(
         records,
-        group_cols=["partner_id", "service_type", "usage_month"],
+        group_cols=VOLUME_GROUP,
         coarse_order_cols=["cdr_date"],
         id_col="record_id",
         value_col="total_units",
         out_col="units_before",
         width=width,
-        block_col=block_col,
     )
-    lo, hi = F.col("units_before"), F.col("units_before") + F.col("total_units")
+
+
+def _units_in_band(before: Column, units: Column, lower: int, upper: int | None) -> Column:
+    """How much of [before, before + units) lies in a band; zero or less if they do not meet."""
+    end = before + units
+    return (F.least(end, F.lit(upper)) if upper is not None else end) - F.greatest(before, F.lit(lower))
+
+
+def tier_slices(cdr: DataFrame, bands=TIER_BANDS, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Usage records split over commitment bands by month-to-date volume.
+
+    Records are distinct record_ids with a partner, a date and positive units.
+    Within (partner, service, month), ordered by date then record_id, a record
+    covers [units before it, units before it + its units); each band receives
+    the overlap.
+
+    Repeated deliveries are identical rows, so ``distinct`` over the needed
+    columns removes them: a hash aggregation that collapses copies on the map
+    side, even when one record is delivered very many times.
+    """
+    records = _rated_usage(cdr).select(*RECORD_COLUMNS).distinct().withColumn("usage_month", month_start("cdr_date"))
     slices = F.array(
         *[
             F.struct(
                 F.lit(name).alias("commitment_tier"),
-                (
-                    (F.least(hi, F.lit(upper)) if upper is not None else hi) - F.greatest(lo, F.lit(lower))
-                ).alias("tier_units"),
+                _units_in_band(F.col("units_before"), F.col("total_units"), lower, upper).alias("tier_units"),
             )
             for name, lower, upper in bands
         ]
     )
     return (
-        ordered.withColumn("slice", F.explode(slices))
+        _with_units_before(records, width)
+        .withColumn("slice", F.explode(slices))
         .select("*", "slice.commitment_tier", F.col("slice.tier_units").cast(UNITS).alias("tier_units"))
         .drop("slice")
         .filter(F.col("tier_units") > 0)
@@ -92,7 +94,37 @@ def commitment_tiers(cdr: DataFrame) -> DataFrame:
     return tier_slices(cdr).select("record_id", "commitment_tier", "tier_units")
 
 
-def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
+def band_changes(cdr: DataFrame, bands=TIER_BANDS, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Per partner and service, the records whose units reach the upper end of a commitment band.
+
+    There are at most two a month, and with them the bands of all other records
+    are known: a record lies in the band that the last change before it opened.
+    ``changes`` holds (cdr_date, record_id, units_before, reached), where
+    ``reached`` is the highest bound that the record reaches. Months whose volume
+    stays below the first bound are left out before anything is ordered; copies
+    can only raise that volume, so no month is missed.
+    """
+    bounds = [upper for _, _, upper in bands if upper is not None]
+    usage = _rated_usage(cdr).select(*RECORD_COLUMNS, month_start("cdr_date").alias("usage_month"))
+    busy = usage.groupBy(*VOLUME_GROUP).agg(F.sum("total_units").alias("volume")).filter(F.col("volume") >= min(bounds))
+    ordered = _with_units_before(usage.join(busy, VOLUME_GROUP, "left_semi").distinct(), width)
+    before, end = F.col("units_before"), F.col("units_before") + F.col("total_units")
+    reached = F.array_max(F.array(*[F.when((before < bound) & (end >= bound), F.lit(bound)) for bound in bounds]))
+    change = F.struct("cdr_date", "record_id", "units_before", "reached")
+    return (
+        ordered.withColumn("reached", reached)
+        .filter(F.col("reached").isNotNull())
+        .groupBy("partner_id", "service_type")
+        .agg(F.collect_list(change).alias("changes"))
+    )
+
+
+def _preferred_card(tier: str) -> Column:
+    """The best of ``cards`` for a tier: cards begin with the fields that order them."""
+    return F.array_max(F.filter("cards", lambda card: card["commitment_tier"] == tier))
+
+
+def rerate_usage(cdr: DataFrame, rate_cards: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Re-price each record's tier slices from the cards in force and compare with its rated amount.
 
     Candidate cards match partner, service, country, currency and tier exactly
@@ -101,66 +133,60 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
     start, then highest id. expected = sum of slice units x rate, rounded half
     away from zero to 6 decimals; NULL and status NO_RATE when a slice has no
     card; VERSION_MISMATCH when a chosen card's version differs from the
-    record's. The card side per key is a handful of versions and prefixes;
-    adaptive execution splits a skewed usage key across tasks.
+    record's.
 
-    The per-record aggregation groups by (block, record_id): when the cards are
-    broadcast, the slices still sit partitioned and sorted that way from the
-    running volume, so the aggregation needs neither a shuffle nor a sort.
+    Whole usage rows are shuffled once, to the cards of their key: a handful of
+    versions and prefixes, kept as one array beside the changes of band.
+    Adaptive execution splits a skewed usage key across tasks. Repeated
+    deliveries are removed from the short result rows.
     """
-    carried = ["destination_country", "currency", "destination_prefix", "rating_version", "rated_amount"]
-    slices = tier_slices(cdr, keep=carried, block_col="block").select(
-        "block",
-        "record_id",
-        "partner_id",
-        "service_type",
-        "cdr_date",
-        *carried,
-        "commitment_tier",
-        "tier_units",
-    )
-    cards = rate_cards.select(
-        "partner_id",
-        "service_type",
-        "destination_country",
-        "currency",
-        "commitment_tier",
-        F.col("destination_prefix").alias("card_prefix"),
+    keys = ["partner_id", "service_type", "destination_country", "currency"]
+    # The first three fields are the order of preference (see _preferred_card).
+    card = F.struct(
+        F.length("destination_prefix").alias("prefix_length"),
         "effective_from",
-        "effective_to",
         "rate_card_id",
-        "rate_per_unit",
-        F.col("rate_version").alias("card_version"),
+        "destination_prefix",
+        "effective_to",
+        "commitment_tier",
+        F.col("rate_per_unit").alias("rate"),
+        F.col("rate_version").alias("version"),
     )
-    keys = ["partner_id", "service_type", "destination_country", "currency", "commitment_tier"]
-    s, c = slices.alias("s"), cards.alias("c")
-    candidates = s.join(
-        c,
-        [F.col(f"s.{k}") == F.col(f"c.{k}") for k in keys]
-        + [
-            _in_force(F.col("s.cdr_date"), F.col("c.effective_from"), F.col("c.effective_to")),
-            F.col("s.destination_prefix").startswith(F.col("c.card_prefix")),
-        ],
-        "left",
+    cards = rate_cards.filter(F.col("rate_card_id").isNotNull()).groupBy(*keys).agg(F.collect_list(card).alias("cards"))
+    prices = cards.join(band_changes(cdr, width=width), ["partner_id", "service_type"], "left")
+    usage = _rated_usage(cdr).select(*RECORD_COLUMNS, *keys[2:], "destination_prefix", "rating_version", "rated_amount")
+
+    position = F.struct("cdr_date", "record_id")
+    last_change = F.array_max(F.filter("changes", lambda c: F.struct(c["cdr_date"], c["record_id"]) <= position))
+    in_force = F.filter(
+        "cards",
+        lambda c: _in_force(F.col("cdr_date"), c["effective_from"], c["effective_to"])
+        & F.col("destination_prefix").startswith(c["destination_prefix"]),
+    )
+    priced = usage.join(prices, keys, "left").select(
+        "record_id",
+        "total_units",
+        "rated_amount",
+        "rating_version",
+        in_force.alias("cards"),
+        month_start("cdr_date").alias("usage_month"),
+        last_change.alias("change"),
+    )
+    # Exact for a record that changes the band; for others, the start of their band serves as well.
+    change = F.col("change")
+    before = (
+        F.when(change.isNull() | (month_start(change["cdr_date"]) != F.col("usage_month")), F.lit(0))
+        .when(change["record_id"] == F.col("record_id"), change["units_before"])
+        .otherwise(change["reached"])
     )
-    # One group per record: for each band, the preferred card among that band's candidates.
-    preference = F.struct(F.length("c.card_prefix"), F.col("c.effective_from"), F.col("c.rate_card_id"))
-    card = F.struct(F.col("c.rate_per_unit").alias("rate"), F.col("c.card_version").alias("version"))
     per_band = []
-    for name, _, _ in TIER_BANDS:
-        in_band = F.col("s.commitment_tier") == F.lit(name)
+    for name, lower, upper in TIER_BANDS:
+        units = _units_in_band(F.col("units_before"), F.col("total_units"), lower, upper)
         per_band += [
-            F.max(F.when(in_band, F.col("s.tier_units"))).alias(f"{name}_units"),
-            F.max_by(F.when(in_band, card), F.when(in_band & F.col("c.rate_card_id").isNotNull(), preference)).alias(
-                f"{name}_card"
-            ),
+            F.when(units > 0, units.cast(UNITS)).alias(f"{name}_units"),
+            _preferred_card(name).alias(f"{name}_card"),
         ]
-    # rated_amount and rating_version are the record's own, the same on each of its slices.
-    grouped = candidates.groupBy(F.col("s.block").alias("block"), F.col("s.record_id").alias("record_id")).agg(
-        F.max("s.rated_amount").alias("rated_amount"),
-        F.max("s.rating_version").alias("rating_version"),
-        *per_band,
-    )
+    chosen_cards = priced.withColumn("units_before", before).select("record_id", "rated_amount", "rating_version", *per_band)
     exact_terms, missing_terms, mismatch_terms = [], [], []
     for name, _, _ in TIER_BANDS:
         units, chosen = F.col(f"{name}_units"), F.col(f"{name}_card")
@@ -175,14 +201,14 @@ def rerate_usage(cdr: DataFrame, rate_cards: DataFrame) -> DataFrame:
         )
         mismatch_terms.append(present & chosen.isNotNull() & differs)
     exact_sum = reduce(lambda a, b: a + b, exact_terms)
-    per_record = grouped.select(
+    per_record = chosen_cards.select(
         "record_id",
         "rated_amount",
-        exact_sum.alias("exact_expected"),
+        F.round(exact_sum, 6).cast(T.DecimalType(38, 6)).alias("priced_amount"),
         F.coalesce(*[F.when(t, F.lit(True)) for t in missing_terms], F.lit(False)).alias("missing_rate"),
         F.coalesce(*[F.when(t, F.lit(True)) for t in mismatch_terms], F.lit(False)).alias("version_mismatch"),
-    )
-    expected = F.when(~F.col("missing_rate"), F.round("exact_expected", 6)).cast(T.DecimalType(38, 6))
+    ).distinct()
+    expected = F.when(~F.col("missing_rate"), F.col("priced_amount"))
     return per_record.select(
         "record_id",
         F.col("rated_amount").cast(MONEY),

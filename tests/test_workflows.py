@@ -16,7 +16,7 @@ from carrierledger.sources import staging
 from carrierledger.sources.schemas import FACT_USAGE_DAILY, RAW_SCHEMAS
 from carrierledger.sources.tables import RawReader, SchemaMismatch, read_raw
 from carrierledger.streaming import usage as usage_stream
-from tests.builders import D, frame, invoice, line, partner, payment, usage
+from tests.builders import D, day, frame, invoice, line, partner, payment, usage
 
 
 def rows_of(df):
@@ -497,3 +497,48 @@ def test_audit_shuffles_no_whole_rows_for_few_repeated_ids(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     marked = quality.quarantine_rows(tables, ids)["cdr_aggregates"].where("check_name = 'unique_cdr_aggregates'")
     assert [r.record_id for r in marked.collect()] == [7, 7]
+
+
+def _rerate_case(spark):
+    place = dict(destination_country="FR", destination_prefix="+337", rating_version="V1")
+    records = [(1, "2024-01-01", 400_000), (2, "2024-01-02", 100_000), (3, "2024-01-02", 700_000), (4, "2024-01-03", 10), (5, "2024-02-01", 10)]
+    rows = [usage(i, date, 0, total_units=units, **place) for i, date, units in records]
+    rows.append(dict(rows[2]))  # a repeated delivery
+    rows.append(usage(6, "2024-01-01", 0, partner_id=2, total_units=1_200_000, **place))
+    rates = {"TIER_3_UNDER_500K": 1, "TIER_2_500K_1M": 2, "TIER_1_1M_PLUS": 3}
+    cards = [
+        dict(rate_card_id=10 * partner_id + rate, partner_id=partner_id, service_type="VOICE", destination_country="FR",
+             destination_prefix="+33", currency="USD", commitment_tier=tier, rate_per_unit=rate, rate_version="V1",
+             effective_from=day("2024-01-01"))
+        for partner_id in (1, 2)
+        for tier, rate in rates.items()
+    ]
+    return frame(spark, "cdr_aggregates", rows), frame(spark, "rate_cards", cards)
+
+
+@pytest.mark.parametrize("width", [1, 1 << 16])
+def test_records_that_reach_a_bound_open_the_next_band(spark, width):
+    found = rating.rerate_usage(*_rerate_case(spark), width=width).collect()
+    assert sorted((r.record_id, int(r.expected_amount), r.rerate_status) for r in found) == [
+        (1, 400_000, "RATED"),
+        (2, 100_000, "RATED"),
+        (3, 500_000 * 2 + 200_000 * 3, "RATED"),
+        (4, 30, "RATED"),
+        (5, 10, "RATED"),
+        (6, 500_000 + 500_000 * 2 + 200_000 * 3, "RATED"),
+    ]
+
+
+def test_rerating_shuffles_whole_usage_rows_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = rating.rerate_usage(*_rerate_case(spark))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set(threshold, before)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert exchanges
+    assert len([e for e in exchanges if "rating_version#" in e]) == 1
