@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carrierledger.llm import token_files
+from carrierledger.llm import jobs, token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = ["the ", "The", "a ", " ", "\n", "'s", '"', "!!", "12", "é", "É ", "́", "漢字", "🙂", "　", "<|endoftext|>", "\0", "ing ", " \0 "]
@@ -43,6 +45,33 @@ def test_files_give_back_every_id_in_order(spark, tmp_path, expected):
         assert [t for part in parts for t in part.ids] == flat[low:high]
 
 
+def test_stored_ids_are_read_by_one_python_step(spark, tmp_path, expected, capsys):
+    """A second step would keep another process with a tokenizer beside each task."""
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.stored_token_ids(spark, str(tmp_path), os.path.dirname(FILE))
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    rows = sorted(found.collect())
+    assert [r.n_tokens for r in rows] == [len(want) for want in expected]
+    assert [r.start for r in rows] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(np.array(want, "<u4").tobytes()) for want in expected]
+
+
+def test_words_met_before_are_not_encoded_again(monkeypatch):
+    reference = Tokenizer.from_file(FILE)
+    encode, asked = token_files._distinct_ids, []
+    monkeypatch.setattr(token_files, "_distinct_ids", lambda tokenizer, words: asked.extend(words) or encode(tokenizer, words))
+    groups = [["the", "É", "it's"], ["new", "the"], ["it's", "x" * 500, "the"], ["the", "new"], []]
+    for limit, times in ((1 << 20, 5), (0, 7)):
+        known = token_files.KnownWords(reference, limit)
+        asked.clear()
+        for words in groups:
+            found = known.encode(pa.array(words, pa.large_string()))
+            assert found.to_pylist() == [reference.encode(w, add_special_tokens=False).ids for w in words]
+        assert len(asked) == times
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([(None, "b"), (None, "a"), (4, "c"), (4, "c"), (4, None)], "doc_id long, text string")
     token_files.write_token_files(spark, docs, FILE, str(tmp_path / "files"))
