@@ -67,6 +67,25 @@ def test_pairs_in_large_buckets_are_found_as_surely(spark):
     assert found >= 0.995 * 600
 
 
+def test_members_of_a_large_family_join_few_buckets(spark, monkeypatch):
+    """200 near copies share most buckets; the rows that get a bucket's size stay few for each of them."""
+    words = [f"w{k}" for k in range(150)]
+    docs = [(i, " ".join(words[:i % 140] + [f"new{i}"] + words[i % 140 + 1 :])) for i in range(200)]
+    sized, write_and_read = [], jaccard_join.storage.write_and_read
+
+    def counted(spark, df, path, *args, **kwargs):
+        stored = write_and_read(spark, df, path, *args, **kwargs)
+        if {"bucket", "n"} <= set(stored.columns):
+            sized.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(jaccard_join.storage, "write_and_read", counted)
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = jaccard_join.similar_documents(spark, df, large=20).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 199)}
+    assert sum(sized) <= 60 * len(docs)
+
+
 def test_similar_documents_odd_rows(spark):
     rows = [(1, "one two three"), (2, "one two three"), (3, None), (4, ""), (5, "other words"), (5, "other words"), (None, "one two three")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
@@ -76,6 +95,14 @@ def test_similar_documents_odd_rows(spark):
     assert jaccard_join.similar_documents(spark, df.limit(0)).count() == 0
 
 
+def test_repeated_rows_add_no_links(spark):
+    words = [f"w{k}" for k in range(150)]
+    first, second = " ".join(words), " ".join(words[:-1])
+    df = spark.createDataFrame([(1, first), (1, first), (2, second)], "doc_id long, text string")
+    got = sorted(tuple(r) for r in jaccard_join.similar_documents(spark, df).collect())
+    assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     bases = rng.normal(size=(150, 64))
